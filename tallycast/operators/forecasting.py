@@ -133,6 +133,20 @@ def roll_up(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(provinces: DataFrame, totals: DataFrame) -> DataFrame:
+    """Set each day of a country's own forecast beside the sum of its provinces' forecasts."""
+    key = ["metric", "country", "date"]
+    summed = provinces.groupBy(*key).agg(
+        F.count("*").alias("n_provinces"), F.sum("forecast").alias("province_sum")
+    )
+    return (
+        totals.select(*key, "step", F.col("forecast").alias("country_forecast"))
+        .join(summed, key, "left")
+        .fillna(0)
+        .withColumn("difference", F.col("country_forecast") - F.col("province_sum"))
+    )
+
+
 def forecast_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two country forecasts by date: each is added, removed, changed or the same."""
     key = ["metric", "country", "date"]

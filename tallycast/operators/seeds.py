@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import LAGS, N_LAGS
 from tallycast.operators.countries import keep_listed
 from tallycast.operators.histories import ARRAYS, date_at, last_index, value_at
+from tallycast.operators.lookups import Lookup
 
 _STATE = ("province", "seed_date", "region_enc", *LAGS)
 
@@ -40,3 +41,19 @@ def country_seeds(seeds: DataFrame, countries: DataFrame) -> DataFrame:
     last = F.max_by(F.struct(*_STATE), F.struct("province", "seed_date"))
     per_country = seeds.groupBy("country", "metric").agg(last.alias("seed"))
     return keep_listed(per_country, countries).select("metric", "country", "seed.*")
+
+
+def seed_share(histories: DataFrame, countries: DataFrame) -> DataFrame:
+    """How much of its country's total on the seed date each of the country seeds stands for."""
+    key = ("metric", "country")
+    seeds = country_seeds(latest_seeds(histories), countries).select(
+        *key, F.col("province").alias("seed_province"), "seed_date", F.col("lag_1").alias("seed_value")
+    )
+    value_that_day = value_at(F.array_position("dates", F.col("seed_date")).cast("int") - 1)
+    return (
+        Lookup.measure(seeds, key)
+        .join(histories, "inner", spread_by=["province"])
+        .groupBy(*seeds.columns)
+        .agg(F.count("*").alias("n_provinces"), F.sum(value_that_day).alias("country_value"))
+        .withColumn("share", F.col("seed_value") / F.col("country_value"))
+    )

@@ -62,6 +62,31 @@ def decreases(histories: DataFrame) -> DataFrame:
     return rows_where(histories, lambda index: value_at(index) < value_at(index - 1), decrease)
 
 
+def spikes(histories: DataFrame, factor: float) -> DataFrame:
+    """The rows at least ``factor`` times as high as both neighbours, as after a slipped digit.
+
+    ``n_later_rows`` counts the rows that carry the spike among their lags.
+    """
+
+    def neighbour(index: Column) -> Column:
+        return F.greatest(value_at(index - 1), value_at(index + 1))
+
+    def is_spike(index: Column) -> Column:
+        is_inside = (index > 0) & (index < last_index())
+        return is_inside & (value_at(index) >= factor * neighbour(index))
+
+    def spike(index: Column) -> dict[str, Column]:
+        return {
+            "date": date_at(index),
+            "value": value_at(index),
+            "value_before": value_at(index - 1),
+            "value_after": value_at(index + 1),
+            "n_later_rows": F.least(last_index() - index, F.lit(N_LAGS)),
+        }
+
+    return rows_where(histories, is_spike, spike)
+
+
 def plateaus(histories: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
     """The runs of at least ``n_lags`` equal values, and the training rows that each one costs."""
     starts = indexes_where(lambda index: value_at(index) != value_at(index - 1))

@@ -3,7 +3,6 @@
 Every merge here gives the same table when it is repeated, so a retried job or batch is harmless.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import METRICS, PLACE_DAY, SERIES
 from tallycast.operators.cleaning import unkeyed_reports
+from tallycast.operators.concurrency import union_all
 from tallycast.operators.features import feature_rows
 from tallycast.operators.histories import series_histories
 from tallycast.operators.labels import CODE_KEY, count_days, count_rows, country_codes, with_codes
@@ -109,4 +109,4 @@ def _touched_histories(totals: DataFrame, changes: DataFrame, grain: Grain) -> D
         spread_by = () if "province" in place else ("province",)
         touched = Lookup.of_keys(changes, place).join(totals, "left_semi", spread_by)
         parts.append(series_histories(touched, {m: p for m, p in grain.items() if p == place}))
-    return functools.reduce(DataFrame.unionByName, parts)
+    return union_all(parts)

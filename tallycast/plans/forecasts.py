@@ -16,14 +16,16 @@ from tallycast.operators.forecasting import (
     compare_layouts,
     falling_paths,
     fastest_growing,
+    forecast,
     forecast_day,
     path_rows,
+    reconcile,
     roll_up,
     with_path,
 )
 from tallycast.operators.reports import document_lines, nest_forecasts
-from tallycast.operators.seeds import country_seeds, latest_seeds
-from tallycast.operators.totals import COUNTRY_GRAIN, PROVINCE_GRAIN
+from tallycast.operators.seeds import country_seeds, latest_seeds, seed_share
+from tallycast.operators.totals import COUNTRY_GRAIN, PER_PROVINCE, PROVINCE_GRAIN
 from tallycast.plans.steps import (
     country_total_forecast,
     forecast_stored_features,
@@ -131,6 +133,15 @@ def forecast_rollup(spark: SparkSession, data_dir: str, horizon: int = HORIZON)
     return roll_up(path_rows(_province_paths(Inputs(spark, data_dir), horizon)))
 
 
+def reconcile_forecasts(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Show how far each country's own forecast lies from the sum of its provinces' forecasts."""
+    inputs = Inputs(spark, data_dir)
+    models, countries = load_models(inputs), load_country_list(inputs)
+    provinces = forecast(latest_seeds(load_histories(inputs, PROVINCE_GRAIN)), models, horizon)
+    histories = load_histories(inputs, COUNTRY_GRAIN)
+    return reconcile(provinces, country_total_forecast(histories, countries, models, horizon))
+
+
 def top_forecast_growth(
     spark: SparkSession, data_dir: str, top: int = 10, horizon: int = HORIZON
 ) -> DataFrame:
@@ -153,6 +164,13 @@ def calendar_slot_impact(spark: SparkSession, data_dir: str, horizon: int = HORI
     )
 
 
+def seed_province_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of a country's confirmed count its published forecast actually starts from."""
+    inputs = Inputs(spark, data_dir)
+    histories = load_histories(inputs, {"confirmed": PER_PROVINCE})
+    return seed_share(histories, load_country_list(inputs)).drop("metric")
+
+
 def _country_seeds(inputs: Inputs) -> DataFrame:
     return country_seeds(latest_seeds(load_histories(inputs)), load_country_list(inputs))
 

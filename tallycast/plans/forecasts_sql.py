@@ -173,3 +173,22 @@ FROM (
 GROUP BY metric, country, province, last_value
 HAVING bool_or(falls)
 """
+
+RECONCILE_FORECASTS_SQL = f"""
+SELECT metric, country, date, total.step, total.forecast AS country_forecast,
+       count(province) AS n_provinces,
+       CAST(coalesce(sum(part.forecast), 0) AS BIGINT) AS province_sum,
+       country_forecast - province_sum AS difference
+FROM ({FORECAST_COUNTRY_TOTALS_SQL}) total
+LEFT JOIN ({FORECAST_PROVINCES_SQL}) part USING (metric, country, date)
+GROUP BY metric, country, date, total.step, total.forecast
+"""
+
+SEED_PROVINCE_SHARE_SQL = f"""
+SELECT country, seed.province AS seed_province, seed_date, seed.lag_1 AS seed_value,
+       count(DISTINCT day.province) AS n_provinces,
+       sum(value) FILTER (date = seed_date) AS country_value, seed_value / country_value AS share
+FROM ({FORECAST_SEEDS_SQL}) seed JOIN ({BUILD_FEATURES_SQL}) AS day USING (metric, country)
+WHERE metric = 'confirmed'
+GROUP BY country, seed.province, seed_date, seed.lag_1
+"""

@@ -13,7 +13,12 @@ from tallycast.operators.cleaning import (
 from tallycast.operators.countries import country_list
 from tallycast.operators.deliveries import accepted_records, parse_deliveries, refused_lines
 from tallycast.operators.ordering import with_position
-from tallycast.sources.csv_files import read_countries_csv, write_countries_csv
+from tallycast.sources.csv_files import (
+    read_countries_csv,
+    read_reports_csv,
+    write_countries_csv,
+    write_reports_csv,
+)
 from tallycast.sources.formats import LOSSLESS_CSV
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
@@ -48,6 +53,15 @@ def sort_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.replace(numbered.drop("delivered_country")).select("position", "row_id", *PLACE_DAY)
 
 
+def reload_observation_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the raw reports as CSV in the reporters' layout, and return what a run reads of it."""
+    path = Outputs(spark, out_dir).new_export("daily reports.csv")
+    write_reports_csv(Inputs(spark, data_dir).observations(), path)
+    return read_reports_csv(spark, path, LOSSLESS_CSV)
+
+
 def store_deliveries(files: DataFrame, outputs: Outputs, stamp: str | None = None) -> DataFrame:
     """Parse files once into the tables ``refused_lines`` and ``records``; return the records."""
     with cached(parse_deliveries(files)) as parsed:

@@ -1,6 +1,11 @@
 """The ingest jobs, restated in DuckDB SQL over views named after the input tables."""
 
 
+def is_missing_sql(count: str) -> str:
+    """Whether a count is null or NaN. DuckDB folds ``isnan`` to false on Parquet statistics."""
+    return f"coalesce(CAST({count} AS VARCHAR) LIKE '%nan', true)"
+
+
 def dated_sql(reports: str) -> str:
     """A query's raw reports with their parsed ``date``."""
     return rf"""
@@ -32,9 +37,9 @@ def cleaned_sql(reports: str) -> str:
             WHEN 'Hong Kong SAR, China' THEN 'Hong Kong'
             ELSE country
         END AS country,
-        CASE WHEN NOT isnan(confirmed) THEN confirmed ELSE 0 END AS confirmed,
-        CASE WHEN NOT isnan(deaths) THEN deaths ELSE 0 END AS deaths,
-        CASE WHEN NOT isnan(recovered) THEN recovered ELSE 0 END AS recovered
+        if({is_missing_sql("confirmed")}, 0, confirmed) AS confirmed,
+        if({is_missing_sql("deaths")}, 0, deaths) AS deaths,
+        if({is_missing_sql("recovered")}, 0, recovered) AS recovered
     ), 'COVID_2019' AS outbreak, dated.country AS delivered_country
     FROM ({dated_sql(reports)}) dated
     WHERE observation_date IS NULL OR date IS NOT NULL
@@ -61,6 +66,10 @@ SELECT row_number() OVER (ORDER BY delivered_country NULLS LAST, province, date
 FROM ({CLEANED_REPORTS_SQL})
 """
 
+RELOAD_OBSERVATION_FILES_SQL = """
+SELECT observation_date, province, country, confirmed, deaths, recovered FROM observations
+"""
+
 LOAD_COUNTRIES_SQL = r"""
 SELECT name AS dim_country, line_no, region, population, area, density, income,
        count(*) OVER (PARTITION BY name) AS times_listed

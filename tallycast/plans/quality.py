@@ -15,7 +15,7 @@ from tallycast.operators.quality import (
     report_issues,
     unlisted_names,
 )
-from tallycast.operators.series_checks import decreases, gaps, plateaus, profiles
+from tallycast.operators.series_checks import decreases, gaps, plateaus, profiles, spikes
 from tallycast.operators.totals import MIXED_GRAIN, positive_values, series_totals
 from tallycast.plans.steps import load_country_list, load_reports
 from tallycast.sources.inputs import Inputs
@@ -84,6 +84,11 @@ def count_decreases(spark: SparkSession, data_dir: str) -> DataFrame:
     return decreases(_histories(spark, data_dir))
 
 
+def count_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Find single days far above both neighbours, which dominate a fit under squared error."""
+    return spikes(_histories(spark, data_dir), factor)
+
+
 def plateau_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a series stood still long enough to lose training rows."""
     return plateaus(_histories(spark, data_dir))

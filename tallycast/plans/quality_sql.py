@@ -11,6 +11,7 @@ from tallycast.plans.ingest_sql import (
     KEYED_REPORTS_SQL,
     LOAD_COUNTRIES_SQL,
     dated_sql,
+    is_missing_sql,
 )
 
 VALIDATE_OBSERVATIONS_SQL = f"""
@@ -25,7 +26,7 @@ FROM (
                CASE WHEN country IS NULL THEN 'missing_country' END,
                CASE WHEN province IS NULL THEN 'missing_province' END
            ] || [
-               CASE WHEN n IS NULL OR isnan(n) THEN 'missing_count'
+               CASE WHEN {is_missing_sql("n")} THEN 'missing_count'
                     WHEN n < 0 THEN 'negative_count' END
                FOR n IN [confirmed, deaths, recovered]
            ]) AS issue
@@ -104,6 +105,15 @@ FROM ({NEIGHBOURING_VALUES_SQL})
 WHERE value < previous_value
 """
 
+COUNT_SPIKES_SQL = f"""
+SELECT *, lag(value) OVER series AS value_before, lead(value) OVER series AS value_after,
+       CAST(count(*) OVER (series ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS INTEGER)
+           AS n_later_rows
+FROM ({SERIES_VALUES_SQL})
+WINDOW series AS (PARTITION BY metric, country, province ORDER BY date)
+QUALIFY value >= 5 * value_before AND value >= 5 * value_after
+"""
+
 PLATEAU_RUNS_SQL = f"""
 SELECT metric, country, province, min(date) AS start_date, max(date) AS end_date, value,
        count(*) AS n_rows, count(*) - if(bool_or(ends_series), 5, 4) AS n_untrainable

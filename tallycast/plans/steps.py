@@ -11,9 +11,16 @@ from tallycast.operators.cleaning import keyed_reports
 from tallycast.operators.countries import country_list, keep_listed
 from tallycast.operators.features import coded_histories, feature_rows, trainable
 from tallycast.operators.forecasting import COUNTRY_FORECAST_COLUMNS, forecast
+from tallycast.operators.lookups import Lookup
 from tallycast.operators.scoring import Layout, Models
 from tallycast.operators.seeds import country_seeds, feature_seeds, latest_seeds
 from tallycast.operators.totals import MIXED_GRAIN, Grain
+from tallycast.operators.updates import (
+    merge_updates,
+    quarantine_updates,
+    starting_totals,
+    winners_of,
+)
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.registry import ModelRegistry
@@ -48,6 +55,11 @@ def load_country_list(inputs: Inputs) -> DataFrame:
     return country_list(inputs.countries())
 
 
+def load_winners(inputs: Inputs) -> Lookup:
+    """The winning update of each place and day."""
+    return winners_of(keyed_reports(inputs.updates()))
+
+
 def load_histories(inputs: Inputs, grain: Grain = MIXED_GRAIN) -> DataFrame:
     """One row per series, with its history, its country's facts and its codes."""
     return coded_histories(load_reports(inputs), load_country_list(inputs), grain)
@@ -70,6 +82,22 @@ def store_features(table: Table, histories: DataFrame, stamp: str | None = None)
     return table.replace(features.select(*FEATURE_COLUMNS, *facts), stamp)
 
 
+def open_totals(inputs: Inputs, outputs: Outputs) -> Table:
+    """The stored daily totals, started from the observations if there are none yet."""
+    totals = outputs.daily_totals()
+    if not totals.exists():
+        totals.replace(starting_totals(load_reports(inputs)))
+    return totals
+
+
+def merge_feed(raw_updates: DataFrame, outputs: Outputs) -> Lookup:
+    """Merge updates into the stored totals, quarantining the unusable; return the winners."""
+    winners = winners_of(keyed_reports(raw_updates))
+    quarantine_updates(outputs.table("unkeyed_updates"), raw_updates)
+    merge_updates(outputs.daily_totals(), winners)
+    return winners
+
+
 def open_features(inputs: Inputs, outputs: Outputs) -> Table:
     """The stored feature tables, built from the observations if there are none yet."""
     features = outputs.features()

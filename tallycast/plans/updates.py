@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import FEATURE_COLUMNS
-from tallycast.operators.cleaning import keyed_reports
 from tallycast.operators.features import coded_histories
 from tallycast.operators.forecasting import HORIZON, forecast_changes
 from tallycast.operators.labels import code_changes, count_rows, country_codes, dictionaries
@@ -14,37 +13,23 @@ from tallycast.operators.totals import MIXED_GRAIN, positive_values
 from tallycast.operators.updates import (
     TOTALS_COLUMNS,
     apply_updates,
-    merge_updates,
-    quarantine_updates,
     refreshed_features,
     replace_keys,
     starting_totals,
-    winners_of,
 )
 from tallycast.plans.steps import (
     load_country_list,
     load_models,
     load_reports,
+    load_winners,
+    merge_feed,
+    open_features,
+    open_totals,
     published_forecast,
-    store_features,
 )
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.scratch import materialize
-from tallycast.sources.table import Table
-
-
-def open_totals(inputs: Inputs, outputs: Outputs) -> Table:
-    """The stored daily totals, started from the observations if there are none yet."""
-    totals = outputs.daily_totals()
-    if not totals.exists():
-        totals.replace(starting_totals(load_reports(inputs)))
-    return totals
-
-
-def load_winners(inputs: Inputs) -> Lookup:
-    """The winning update of each place and day."""
-    return winners_of(keyed_reports(inputs.updates()))
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,21 +40,18 @@ def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     totals = open_totals(inputs, outputs)
-    quarantine_updates(outputs.table("unkeyed_updates"), inputs.updates())
-    merge_updates(totals, load_winners(inputs))
+    merge_feed(inputs.updates(), outputs)
     return totals.read().select(*TOTALS_COLUMNS)
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored feature tables up to date, including the later lags and codes affected."""
-    inputs, features = Inputs(spark, data_dir), Outputs(spark, out_dir).features()
-    countries, winners = load_country_list(inputs), load_winners(inputs)
-    before = materialize(starting_totals(load_reports(inputs)))
-    if not features.exists():
-        store_features(features, coded_histories(before, countries, MIXED_GRAIN))
-
-    after = apply_updates(before, winners)
-    refreshed = refreshed_features(features.read(), after, winners.rows, countries, MIXED_GRAIN)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    totals, features = open_totals(inputs, outputs), open_features(inputs, outputs)
+    winners = merge_feed(inputs.updates(), outputs)
+    refreshed = refreshed_features(
+        features.read(), totals.read(), winners.rows, load_country_list(inputs), MIXED_GRAIN
+    )
     return features.replace(refreshed).select(*FEATURE_COLUMNS)
 
 

@@ -2,7 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Jobs checkpoint intermediate results, which a long-running stream must not pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def create_session(app_name: str = "tallycast") -> SparkSession:
     """Return the running session or start one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

@@ -52,4 +52,5 @@ class ModelRegistry:
             self.read_release(release, name).where(F.col("metric").isin(metrics))
             for release, metrics in metrics_of.items()
         )
-        return functools.reduce(DataFrame.unionByName, parts)
+        # Trees that were fitted elsewhere come without the gains of their splits.
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

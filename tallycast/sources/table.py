@@ -16,6 +16,7 @@ from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import PARQUET, FileFormat
 from tallycast.sources.journal import Journal
 
+_DATA_PREFIX = "data-"
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
@@ -80,7 +81,8 @@ class Table:
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may clear."""
         in_use = {path.partition("/")[0] for path in self._parts()}
-        return [str(self.folder / name) for name in self.folder.names() if name not in in_use]
+        written = (name for name in self.folder.names() if name.startswith(_DATA_PREFIX))
+        return [str(self.folder / name) for name in written if name not in in_use]
 
     def _parts(self) -> dict[str, str]:
         return self._journal.latest().get("parts", {})
@@ -98,7 +100,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new subfolder; return the partition that each new path holds."""
-        name = f"data-{uuid.uuid4().hex}"
+        name = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
         target = self.folder / name
         if self._partition is None:
             self._format.writer(rows).save(target.path)

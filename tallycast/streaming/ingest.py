@@ -3,25 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallycast.operators.cleaning import (
-    CLEAN_COLUMNS,
-    clean_reports,
-    keyed_reports,
-    unreadable_reports,
-)
+from tallycast.operators.cleaning import CLEAN_COLUMNS, clean_reports, unreadable_reports
 from tallycast.operators.deliveries import (
     LINE_KEY,
     accepted_records,
     parse_deliveries,
     refused_lines,
 )
-from tallycast.operators.updates import (
-    TOTALS_COLUMNS,
-    merge_updates,
-    quarantine_updates,
-    winners_of,
-)
-from tallycast.plans.updates import open_totals
+from tallycast.operators.updates import TOTALS_COLUMNS
+from tallycast.plans.steps import merge_feed, open_totals
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.scratch import cached
@@ -53,8 +43,7 @@ def maintain_daily_totals(updates: DataFrame, outputs: Outputs) -> DataStreamWri
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        quarantine_updates(outputs.table("unkeyed_updates"), batch)
-        merge_updates(outputs.daily_totals(), winners_of(keyed_reports(batch)))
+        merge_feed(batch, outputs)
 
     return batch_writer(updates, outputs, "daily_totals", merge)
 

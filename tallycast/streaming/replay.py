@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallycast.sources.filesystem import Folder
+from tallycast.sources.journal import Journal
 from tallycast.sources.scratch import scratch_folder
 
 BATCHES = 3
@@ -21,18 +22,20 @@ def replay(
     """Deliver all rows to ``landing`` in batches, and wait until the job has handled each.
 
     Rows are dealt to batches by a hash, so they arrive far out of order. The job is stopped after
-    the first batch and resumes from its checkpoint. A batch that an earlier replay has already
-    delivered to the same folder is not delivered again.
+    the first batch and resumes from its checkpoint. A second replay to the same folder deals the
+    rows as the first did, and delivers only the batches that are still missing.
     """
     spark = rows.sparkSession
-    staging = scratch_folder(spark, "replay")
-    batch = F.pmod(F.xxhash64(rows.columns[0]), F.lit(batches))
+    staging, dealing = scratch_folder(spark, "replay"), Journal(landing / "_journal")
+    if not dealing.latest():
+        dealing.add({"batches": batches})
+    batch = F.pmod(F.xxhash64(rows.columns[0]), F.lit(dealing.latest()["batches"]))
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(staging.path)
     if not staging.names():
         # Without rows the job still gets one batch, in which it creates its tables.
         rows.write.parquet(str(staging / "batch=0"))
 
-    delivered = landing.create().names()
+    delivered = landing.names()
     pending = [name for name in staging.names() if name not in delivered]
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for names in (pending[:1], pending[1:]):

@@ -27,6 +27,13 @@ from tallycast.streaming.replay import BATCHES, replay
 from tallycast.streaming.sinks import batch_writer
 
 _RECENT = (*LAGS, "value")
+_STATE = {"days": "binary", "totals": "binary"}
+_OUTPUT = {
+    **dict.fromkeys(SERIES, "string"),
+    "last_day": "int",
+    **dict.fromkeys(_RECENT, "double"),
+    "n_days": "bigint",
+}
 _ARROW_BATCHES_PER_SUM = 50
 
 
@@ -55,24 +62,18 @@ def series_states(raw: DataFrame, grain: Grain = MIXED_GRAIN) -> DataFrame:
         positive = np.flatnonzero(totals > 0)
         last_day = days[positive[-1]] if len(positive) else 0
         recent = np.append(np.zeros(len(_RECENT)), totals[positive])[-len(_RECENT) :]
-        yield pd.DataFrame([(*series, last_day, *recent, len(positive))])
+        yield pd.DataFrame([(*series, last_day, *recent, len(positive))], columns=list(_OUTPUT))
 
     additions = (
         as_series_rows(keyed_reports(raw), grain)
         .where(F.col("value") != 0)
         .select(*SERIES, F.unix_date("date").alias("day"), "value")
     )
-    series_types = ddl(dict.fromkeys(SERIES, "string"))
-    recent_types = ddl(dict.fromkeys(_RECENT, "double"))
     states = (
-        additions.mapInArrow(sum_in_task, f"{series_types}, day int, value double")
+        additions.mapInArrow(sum_in_task, additions.schema)
         .groupBy(*SERIES)
         .applyInPandasWithState(
-            advance,
-            f"{series_types}, last_day int, {recent_types}, n_days bigint",
-            "days binary, totals binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
+            advance, ddl(_OUTPUT), ddl(_STATE), "update", GroupStateTimeout.NoTimeout
         )
     )
     last_date = F.date_from_unix_date("last_day").alias("last_date")

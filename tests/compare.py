@@ -41,3 +41,9 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some columns of them, as sorted tuples with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
