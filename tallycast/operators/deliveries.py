@@ -24,9 +24,7 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     lines = _lines(files.where(~is_large)).unionByName(
         _lines(files.where(is_large)).repartition(*LINE_KEY)
     )
-    texts = {
-        name: unquote(F.get("fields", F.col("layout")[name])) for name in REPORT_HEADERS
-    }
+    texts = {name: unquote(F.get("fields", F.col("layout")[name])) for name in REPORT_HEADERS}
     return (
         lines.withColumn("fields", evaluated_once(csv_fields(F.col("raw_line"))))
         .withColumns(texts)
@@ -55,12 +53,12 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     """The lines to judge, each with its file's ``layout``. Of an unusable file, only the first."""
-    text = F.col("csv_text")
+    text = F.when(F.col("csv_text") != "", F.col("csv_text"))
     header = F.transform(csv_fields(F.get("lines", 0)), unquote)
     is_usable = F.col("layout").isNotNull()
     is_record = (F.col("index") > 0) & (F.col("raw_line") != "")
     return (
-        files.select("file_id", evaluated_once(split_lines(F.when(text != "", text))).alias("lines"))
+        files.select("file_id", evaluated_once(split_lines(text)).alias("lines"))
         .withColumn("header", evaluated_once(header))
         .withColumn("layout", evaluated_once(_layout(F.col("header"))))
         .select(

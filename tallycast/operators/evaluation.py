@@ -44,13 +44,13 @@ def early_stopping(
     return (
         curve.withColumn("best", F.min(F.struct("mae", "iteration")).over(so_far))
         .groupBy(*by)
-        .agg(F.coalesce(first_stop, F.max(point)).alias("stop"), first_stop.isNotNull().alias("early"))
+        .agg(first_stop.alias("early_stop"), F.coalesce(first_stop, F.max(point)).alias("stop"))
         .select(
             *by,
             F.col("stop.best.iteration").alias("best_iteration"),
             F.col("stop.best.mae").alias("best_mae"),
             F.col("stop.iteration").alias("stop_iteration"),
-            F.col("early").alias("stopped_early"),
+            F.col("early_stop").isNotNull().alias("stopped_early"),
         )
     )
 
@@ -121,8 +121,8 @@ def with_bands(
     relative_error = (F.col("actual") - F.col("forecast")) / F.col("last_value")
     sketch = F.percentile_approx(relative_error, list(shares), QUANTILE_ACCURACY)
     # One row per metric and step, whatever the size of the data.
-    quantiles = pairs.groupBy("metric", "step").agg(
-        sketch[0].alias("q_low"), sketch[1].alias("q_high")
+    quantiles = materialize(
+        pairs.groupBy("metric", "step").agg(sketch[0].alias("q_low"), sketch[1].alias("q_high"))
     )
     return forecasts.join(F.broadcast(quantiles), ["metric", "step"], "left").withColumns(
         {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import LAGS, N_LAGS, SERIES_DAY, lag_names
 from tallycast.functions.dates import calendar_fields
 from tallycast.functions.numbers import SCALE_BOUNDS, not_all_equal, random_flag, scale
-from tallycast.operators.histories import lagged_rows, series_histories
+from tallycast.operators.histories import date_at, lagged_rows, last_index, series_histories
 from tallycast.operators.labels import count_days, country_codes, with_codes
 from tallycast.operators.totals import Grain
 from tallycast.sources.scratch import materialize
@@ -28,17 +28,21 @@ def coded_histories(reports: DataFrame, countries: DataFrame, grain: Grain) -> D
 def feature_rows(
     histories: DataFrame, n_lags: int = N_LAGS, bounds: tuple[float, float] = SCALE_BOUNDS
 ) -> DataFrame:
-    """One row per series and day, with calendar fields, lags and their scaled copies."""
+    """One row per series and day, with calendar fields, lags and their scaled copies.
+
+    ``is_latest`` marks the last row of each series, so that a forecast finds it with a filter.
+    """
     return (
-        lagged_rows(histories, n_lags)
-        .drop("previous_date")
+        lagged_rows(histories.withColumn("last_date", date_at(last_index())), n_lags)
         .withColumns(
             {
                 "value_scaled": scale(F.col("value"), bounds),
                 **calendar_fields("date"),
                 **{f"scaled_{lag}": scale(F.col(lag), bounds) for lag in lag_names(n_lags)},
+                "is_latest": F.col("date") == F.col("last_date"),
             }
         )
+        .drop("previous_date", "last_date")
     )
 
 

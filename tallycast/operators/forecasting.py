@@ -35,10 +35,10 @@ def with_path(
 
 def path_rows(paths: DataFrame) -> DataFrame:
     """One row per ``step`` of each path, with its ``date``, ``raw`` and rounded-up ``forecast``."""
-    step = F.col("index") + 1
     return (
         paths.select("*", F.posexplode("path").alias("index", "raw"))
-        .withColumns({"step": step, "date": F.date_add("seed_date", step), "forecast": F.ceil("raw")})
+        .withColumn("step", F.col("index") + 1)
+        .withColumns({"date": F.date_add("seed_date", "step"), "forecast": F.ceil("raw")})
         .drop("path", "index")
     )
 
@@ -74,7 +74,7 @@ def compare_layouts(seeds: DataFrame, models: Models, horizon: int = HORIZON) ->
 def falling_paths(paths: DataFrame) -> DataFrame:
     """The series whose rounded-up forecast falls at some step, which a running total cannot."""
 
-    def step_if_falling(value, index):
+    def step_if_falling(value: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("rounded", index - 1), F.col("last_value"))
         return F.when(value < previous, index + 1)
 
@@ -99,18 +99,15 @@ def fastest_growing(paths: DataFrame, top: int) -> DataFrame:
     Spark trims every partition to its own top rows before the shuffle, so a region's task
     receives few rows however many provinces the region has.
     """
-    ranking = Window.partitionBy("metric", "region").orderBy(
-        F.desc("increase"), "country", "province"
-    )
+    group = ("metric", "region")
+    ranking = Window.partitionBy(*group).orderBy(F.desc("increase"), *PLACE)
     return (
         paths.where(F.size("path") > 0)
         .withColumn("forecast", F.ceil(F.element_at("path", -1)))
         .withColumn("increase", F.col("forecast") - F.col("last_value"))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
-        .select(
-            "metric", "region", "position", *PLACE, "seed_date", "last_value", "forecast", "increase"
-        )
+        .select(*group, "position", *PLACE, "seed_date", "last_value", "forecast", "increase")
     )
 
 

@@ -18,19 +18,19 @@ ARRAYS = ("dates", "values")
 
 def series_histories(reports: DataFrame, grain: Grain) -> DataFrame:
     """One row per series that has a positive day. Missing days are not filled in."""
-    days = (
-        F.sort_array(
-            F.collect_list(F.when(F.col(metric) > 0, F.struct("date", F.col(metric).alias("value"))))
-        ).alias(metric)
-        for metric in grain
-    )
+
+    def positive_days(metric: str) -> Column:
+        day = F.struct("date", F.col(metric).alias("value"))
+        return F.sort_array(F.collect_list(F.when(F.col(metric) > 0, day))).alias(metric)
+
+    finest_place = max(grain.values(), key=len)
     # Partial lists would be no smaller than their rows, so the totals are moved as they are.
-    # Province leads the key because Spark sorts on a prefix of the first grouping column.
+    # Spark sorts to build lists, and sorts much faster when a number leads the key.
     return (
         totals_at_grain(reports, grain)
-        .repartition(*PLACE)
-        .groupBy("province", "country")
-        .agg(*days)
+        .repartition(*finest_place)
+        .groupBy(F.xxhash64(*PLACE), *PLACE)
+        .agg(*map(positive_days, grain))
         .unpivot(list(PLACE), list(grain), "metric", "days")
         .where(F.size("days") > 0)
         .select(*SERIES, F.col("days.date").alias("dates"), F.col("days.value").alias("values"))

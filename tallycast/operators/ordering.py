@@ -1,29 +1,34 @@
 """Numbering rows in a total order without bringing them into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.sources.scratch import materialize
 
+# monotonically_increasing_id counts a partition's rows in this many bits, below the partition id.
+_ROW_BITS = 33
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+
+def with_position(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Sort the rows and add ``position``, from 1 and without gaps. ``order`` must have no ties.
 
     The sort splits the rows into ranges that are numbered on their own; a range's offset is the
-    number of rows in the ranges before it. The checkpoint fixes the ranges, so that a retried task
-    cannot number against other bounds than were counted.
+    number of rows in the ranges before it. ``store`` writes the sorted rows, with an ascending
+    ``sort_key``, and reads them back. That fixes the ranges, so a retried task cannot number
+    against other bounds than were counted.
     """
-    ranges = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    stored = store(rows.orderBy(*order).withColumn("sort_key", F.monotonically_increasing_id()))
+    ranged = stored.withColumn("range", F.shiftright("sort_key", _ROW_BITS))
     # One row per shuffle partition, whatever the size of the data.
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    rows_before = F.sum("n").over(Window.orderBy("_range")) - F.col("n")
-    shifts = sizes.select("_range", (rows_before - F.col("first") + 1).alias("_shift"))
-    return ranges.join(F.broadcast(shifts), "_range").select(
-        (F.col("_serial") + F.col("_shift")).alias("position"), *rows.columns
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("n"), F.min("sort_key").alias("first"))
+    rows_before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    shifts = sizes.select("range", (rows_before - F.col("first") + 1).alias("shift"))
+    return ranged.join(F.broadcast(shifts), "range").select(
+        (F.col("sort_key") + F.col("shift")).alias("position"), *rows.columns
     )

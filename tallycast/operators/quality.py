@@ -24,8 +24,8 @@ def report_issues(raw: DataFrame, id_column: str) -> DataFrame:
         "province": F.when(F.col("province").isNull(), "missing_province"),
     }
     for metric in METRICS:
-        count = F.col(metric)
-        issues[metric] = F.when(is_missing(count), "missing_count").when(count < 0, "negative_count")
+        missing = F.when(is_missing(F.col(metric)), "missing_count")
+        issues[metric] = missing.when(F.col(metric) < 0, "negative_count")
     return (
         with_date(raw)
         .withColumns(issues)

@@ -47,7 +47,10 @@ def seed_share(histories: DataFrame, countries: DataFrame) -> DataFrame:
     """How much of its country's total on the seed date each of the country seeds stands for."""
     key = ("metric", "country")
     seeds = country_seeds(latest_seeds(histories), countries).select(
-        *key, F.col("province").alias("seed_province"), "seed_date", F.col("lag_1").alias("seed_value")
+        *key,
+        F.col("province").alias("seed_province"),
+        "seed_date",
+        F.col("lag_1").alias("seed_value"),
     )
     value_that_day = value_at(F.array_position("dates", F.col("seed_date")).cast("int") - 1)
     return (

@@ -39,7 +39,8 @@ def weekly_increase(histories: DataFrame) -> DataFrame:
 
 def value_quantiles(values: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of ``value`` per metric and region, and the rows that scale above 1."""
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    sketch = F.percentile_approx("value", shares, QUANTILE_ACCURACY)
     return values.groupBy("metric", "region").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("value") > SCALE_BOUNDS[1]).alias("n_above_bound"),

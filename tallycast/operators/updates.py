@@ -33,8 +33,9 @@ def starting_totals(reports: DataFrame) -> DataFrame:
 
 def winning_versions(versions: DataFrame) -> DataFrame:
     """The winning row of each place and day. Also works on a stream."""
+    # Spark sorts to compare structs, and sorts much faster when a number leads the key.
     return (
-        versions.groupBy("province", "date", "country")
+        versions.groupBy(F.xxhash64(*PLACE_DAY), *PLACE_DAY)
         .agg(F.max_by(F.struct(*METRICS, *VERSION), F.struct(*VERSION)).alias("winner"))
         .select(*PLACE_DAY, "winner.*")
     )

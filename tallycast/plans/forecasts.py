@@ -165,7 +165,7 @@ def calendar_slot_impact(spark: SparkSession, data_dir: str, horizon: int = HORI
 
 
 def seed_province_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of a country's confirmed count its published forecast actually starts from."""
+    """Show what share of a country's confirmed count its published forecast starts from."""
     inputs = Inputs(spark, data_dir)
     histories = load_histories(inputs, {"confirmed": PER_PROVINCE})
     return seed_share(histories, load_country_list(inputs)).drop("metric")

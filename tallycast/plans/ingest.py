@@ -48,9 +48,9 @@ def sort_observations(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     reports = clean_reports(Inputs(spark, data_dir).observations())
     order = [F.asc_nulls_last(name) for name in ("delivered_country", "province", "date", "row_id")]
-    numbered = with_position(reports.select("row_id", "delivered_country", *CLEAN_COLUMNS), order)
     table = Outputs(spark, out_dir).table("sorted_reports")
-    return table.replace(numbered.drop("delivered_country")).select("position", "row_id", *PLACE_DAY)
+    rows = reports.select("row_id", "delivered_country", *CLEAN_COLUMNS)
+    return with_position(rows, order, table.replace).select("position", "row_id", *PLACE_DAY)
 
 
 def reload_observation_files(

@@ -25,7 +25,7 @@ from tallycast.sources.outputs import Outputs
 def validate_observations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List, in ``report_issues``, every report that is dropped, filled in or has a negative count."""
+    """List in ``report_issues`` each report that is dropped, filled in or has a negative count."""
     issues = report_issues(Inputs(spark, data_dir).observations(), "row_id")
     return Outputs(spark, out_dir).table("report_issues").replace(issues)
 

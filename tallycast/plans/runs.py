@@ -134,7 +134,7 @@ def resume_forecast_run(
     horizon: int = HORIZON,
     stop_after: int = 2,
 ) -> DataFrame:
-    """Run from delivered files to a stored forecast in stages, finishing what an earlier start left.
+    """Run from delivered files to a stored forecast in stages, with a stop and a restart.
 
     The first start is abandoned after ``stop_after`` stages, by default when the features are
     complete. The second knows of it only through the output folder, as it would after a crash.

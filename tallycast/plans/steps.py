@@ -16,6 +16,7 @@ from tallycast.operators.scoring import Layout, Models
 from tallycast.operators.seeds import country_seeds, feature_seeds, latest_seeds
 from tallycast.operators.totals import MIXED_GRAIN, Grain
 from tallycast.operators.updates import (
+    apply_updates,
     merge_updates,
     quarantine_updates,
     starting_totals,
@@ -55,11 +56,6 @@ def load_country_list(inputs: Inputs) -> DataFrame:
     return country_list(inputs.countries())
 
 
-def load_winners(inputs: Inputs) -> Lookup:
-    """The winning update of each place and day."""
-    return winners_of(keyed_reports(inputs.updates()))
-
-
 def load_histories(inputs: Inputs, grain: Grain = MIXED_GRAIN) -> DataFrame:
     """One row per series, with its history, its country's facts and its codes."""
     return coded_histories(load_reports(inputs), load_country_list(inputs), grain)
@@ -78,8 +74,8 @@ def load_models(inputs: Inputs) -> Models:
 def store_features(table: Table, histories: DataFrame, stamp: str | None = None) -> DataFrame:
     """Replace the stored feature tables, the country list's other columns included."""
     features = feature_rows(histories)
-    facts = (name for name in features.columns if name not in FEATURE_COLUMNS)
-    return table.replace(features.select(*FEATURE_COLUMNS, *facts), stamp)
+    others = (name for name in features.columns if name not in FEATURE_COLUMNS)
+    return table.replace(features.select(*FEATURE_COLUMNS, *others), stamp)
 
 
 def open_totals(inputs: Inputs, outputs: Outputs) -> Table:
@@ -90,6 +86,15 @@ def open_totals(inputs: Inputs, outputs: Outputs) -> Table:
     return totals
 
 
+def updated_totals(inputs: Inputs, outputs: Outputs | None = None) -> DataFrame:
+    """The stored totals, or else those of the observations, as the updates would leave them."""
+    if outputs is not None and outputs.daily_totals().exists():
+        totals = outputs.daily_totals().read()
+    else:
+        totals = starting_totals(load_reports(inputs))
+    return apply_updates(totals, winners_of(keyed_reports(inputs.updates())))
+
+
 def merge_feed(raw_updates: DataFrame, outputs: Outputs) -> Lookup:
     """Merge updates into the stored totals, quarantining the unusable; return the winners."""
     winners = winners_of(keyed_reports(raw_updates))
@@ -126,7 +131,8 @@ def forecast_stored_features(
     features: Table, countries: DataFrame, models: Models, horizon: int
 ) -> DataFrame:
     """The published forecast, from stored feature tables."""
-    return published_forecast(feature_seeds(features.read(models.names)), countries, models, horizon)
+    seeds = feature_seeds(features.read().where("is_latest"))
+    return published_forecast(seeds, countries, models, horizon)
 
 
 def country_total_forecast(

@@ -10,29 +10,25 @@ from tallycast.operators.labels import code_changes, count_rows, country_codes,
 from tallycast.operators.lookups import Lookup
 from tallycast.operators.seeds import latest_seeds
 from tallycast.operators.totals import MIXED_GRAIN, positive_values
-from tallycast.operators.updates import (
-    TOTALS_COLUMNS,
-    apply_updates,
-    refreshed_features,
-    replace_keys,
-    starting_totals,
-)
+from tallycast.operators.updates import TOTALS_COLUMNS, refreshed_features, replace_keys
 from tallycast.plans.steps import (
     load_country_list,
     load_models,
     load_reports,
-    load_winners,
     merge_feed,
     open_features,
     open_totals,
     published_forecast,
+    updated_totals,
 )
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.scratch import materialize
 
 
-def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_observations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge new days, late reports and corrections into the stored ``daily_totals``.
 
     The latest version of a place and day replaces its counts. Updates without a usable country or
@@ -59,15 +55,15 @@ def refresh_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """Replace the published ``forecasts`` after updates, and report how each number moved."""
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, out_dir).forecasts()
-    models, countries, reports = load_models(inputs), load_country_list(inputs), load_reports(inputs)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    models, countries, table = load_models(inputs), load_country_list(inputs), outputs.forecasts()
 
     def forecast_of(rows: DataFrame) -> DataFrame:
         seeds = latest_seeds(coded_histories(rows, countries, MIXED_GRAIN))
         return published_forecast(seeds, countries, models, horizon)
 
-    old = table.read() if table.exists() else table.replace(forecast_of(reports))
-    new = materialize(forecast_of(apply_updates(starting_totals(reports), load_winners(inputs))))
+    old = table.read() if table.exists() else table.replace(forecast_of(load_reports(inputs)))
+    new = materialize(forecast_of(updated_totals(inputs, outputs)))
     moved = Lookup.of_keys(old.exceptAll(new).union(new.exceptAll(old)), ["metric", "country"])
     replace_keys(table, moved, moved.join(new, "left_semi"))
     return forecast_changes(old, table.read())
@@ -76,11 +72,11 @@ def refresh_forecasts(
 def label_code_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect when updates renumber codes, so that saved models would read them differently."""
     inputs = Inputs(spark, data_dir)
-    countries, reports = load_country_list(inputs), load_reports(inputs)
+    countries = load_country_list(inputs)
 
     def dictionaries_of(rows: DataFrame) -> DataFrame:
         codes = country_codes(count_rows(positive_values(rows, MIXED_GRAIN)), countries)
         return dictionaries(codes.rows).where(F.col("field") != "outbreak")
 
-    after = apply_updates(starting_totals(reports), load_winners(inputs))
-    return code_changes(dictionaries_of(reports), dictionaries_of(after))
+    before, after = load_reports(inputs), updated_totals(inputs)
+    return code_changes(dictionaries_of(before), dictionaries_of(after))

@@ -24,6 +24,14 @@ class FileFormat:
         return rows.write.format(self.name).options(**self.write_options)
 
 
+class _Parquet(FileFormat):
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Counts take too many different values for a dictionary to repay the time it costs."""
+        counts = (name for name, kind in rows.dtypes if kind == "double")
+        options = {f"parquet.enable.dictionary#{name}": False for name in counts}
+        return super().writer(rows).options(**options)
+
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,7 +39,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-PARQUET = FileFormat("parquet")
+PARQUET = _Parquet("parquet")
 JSON_LINES = FileFormat("json", read_options={"mode": "FAILFAST"})
 TEXT = FileFormat("text")
 

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +12,10 @@ from tallycast.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that this process has made for itself in each shared root.
+_own_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,7 +32,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused path in the shared folder. What is written there lasts until the exit."""
-    return _application_folder(spark, shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    root = shared_root(spark)
+    with _lock:
+        if root not in _own_folders:
+            _own_folders[root] = Folder(spark, root).create_temporary("tallycast").path
+    return Folder(spark, _own_folders[root]) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,8 +53,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@functools.cache
-def _application_folder(spark: SparkSession, root: str) -> Folder:
-    return Folder(spark, root).create_temporary("tallycast")

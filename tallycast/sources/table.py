@@ -40,6 +40,11 @@ class Table:
         """What the last finished write was stamped with, to recognise work that is done."""
         return self._journal.latest().get("stamp")
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the stream that writes this table has already committed the batch."""
+        last_batch = self.stamp()
+        return last_batch is not None and batch_id <= last_batch
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions, in the schema they were written with."""
         entry = self._journal.latest()
@@ -57,15 +62,16 @@ class Table:
         self._commit(rows, {}, stamp)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    ) -> None:
         """Put ``rows`` in place of the given partitions, leaving the files of all others alone."""
         kept = {path: part for path, part in self._parts().items() if part not in partitions}
-        self._commit(rows, kept, None)
+        self._commit(rows, kept, batch_id)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch, unless an earlier attempt has added it already."""
-        last_batch = self.stamp()
-        if last_batch is None or batch_id > last_batch:
+        if not self.has_batch(batch_id):
             self._commit(rows, self._parts(), batch_id)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -1,93 +1,52 @@
 """Each series' latest value and lags, kept current from reports that arrive in any order.
 
 A late report can cancel any day and so bring an older one back among the lags. The state of a
-series is therefore its total for every day, which the calendar bounds. A batch costs as much as
-the series that it touches, not as much as the history.
+series is therefore its total for every day, which the calendar bounds. Over all series that is the
+whole history, so it is kept in the table itself and not in the executors' state stores. This also
+lets a batch be summed before its shuffle, which a custom stateful operator does not allow.
 """
 
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallycast.columns import LAGS, SERIES
+from tallycast.columns import N_LAGS, PLACE, SERIES
 from tallycast.operators.cleaning import keyed_reports
-from tallycast.operators.lookups import Lookup
-from tallycast.operators.totals import MIXED_GRAIN, Grain, as_series_rows
-from tallycast.operators.updates import replace_keys
-from tallycast.sources.inputs import Inputs, ddl
+from tallycast.operators.histories import date_at, last_index, value_at
+from tallycast.operators.totals import MIXED_GRAIN, Grain, series_totals
+from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.scratch import materialize
 from tallycast.streaming.replay import BATCHES, replay
 from tallycast.streaming.sinks import batch_writer
 
-_RECENT = (*LAGS, "value")
-_STATE = {"days": "binary", "totals": "binary"}
-_OUTPUT = {
-    **dict.fromkeys(SERIES, "string"),
-    "last_day": "int",
-    **dict.fromkeys(_RECENT, "double"),
-    "n_days": "bigint",
-}
-_ARROW_BATCHES_PER_SUM = 50
-
-
-def series_states(raw: DataFrame, grain: Grain = MIXED_GRAIN) -> DataFrame:
-    """Per batch, the new state of each series touched. ``n_days`` is 0 if no day is positive."""
-
-    # Both functions are nested so that they travel with the tasks.
-    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum before the shuffle, which a custom stateful operator does not do by itself."""
-        key = [*SERIES, "day"]
-        for chunk in itertools.batched(batches, _ARROW_BATCHES_PER_SUM):
-            groups = pa.Table.from_batches(chunk).group_by(key, use_threads=False)
-            sums = groups.aggregate([("value", "sum")]).select([*key, "value_sum"])
-            yield from sums.rename_columns([*key, "value"]).to_batches()
-
-    def advance(
-        series: tuple, additions: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        packed_days, packed_totals = state.get if state.exists else (b"", b"")
-        days, totals = np.frombuffer(packed_days, "<i4"), np.frombuffer(packed_totals, "<f8")
-        for added in additions:
-            days, slots = np.unique(np.append(days, added["day"].to_numpy()), return_inverse=True)
-            totals = np.bincount(slots, np.append(totals, added["value"].to_numpy()))
-        state.update((days.astype("<i4").tobytes(), totals.astype("<f8").tobytes()))
-
-        positive = np.flatnonzero(totals > 0)
-        last_day = days[positive[-1]] if len(positive) else 0
-        recent = np.append(np.zeros(len(_RECENT)), totals[positive])[-len(_RECENT) :]
-        yield pd.DataFrame([(*series, last_day, *recent, len(positive))], columns=list(_OUTPUT))
-
-    additions = (
-        as_series_rows(keyed_reports(raw), grain)
-        .where(F.col("value") != 0)
-        .select(*SERIES, F.unix_date("date").alias("day"), "value")
-    )
-    states = (
-        additions.mapInArrow(sum_in_task, additions.schema)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            advance, ddl(_OUTPUT), ddl(_STATE), "update", GroupStateTimeout.NoTimeout
-        )
-    )
-    last_date = F.date_from_unix_date("last_day").alias("last_date")
-    return states.select(*SERIES, last_date, "value", *LAGS, "n_days")
+# A batch rewrites only the buckets of the countries in it. Fixed for the life of a table.
+_BUCKETS = 16
+
 
+def maintain_series_state(
+    raw: DataFrame, outputs: Outputs, grain: Grain = MIXED_GRAIN
+) -> DataStreamWriter:
+    """Add each batch to the table ``series_state``, exactly once."""
+    bucket = F.pmod(F.xxhash64("country"), F.lit(_BUCKETS))
+    table = outputs.table("series_state", bucket)
 
-def maintain_series_state(raw: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Keep one row in the table ``series_state`` for each series that has a positive day."""
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        totals = materialize(_totals_by_day(keyed_reports(batch), grain))
+        buckets = table.partitions_of(totals)
+        if table.exists():
+            totals = _added(table.read(buckets), totals)
+        states = _with_state(totals).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        table.replace_partitions(states.drop("bucket"), buckets, batch_id)
 
-    def store(changed: DataFrame, _: int) -> None:
-        touched = Lookup.measure(changed, SERIES)
-        replace_keys(outputs.table("series_state"), touched, touched.rows.where("n_days > 0"))
+    return batch_writer(raw, outputs, "series_state", advance)
 
-    return batch_writer(series_states(raw), outputs, "series_state", store)
+
+def read_series_state(outputs: Outputs) -> DataFrame:
+    """The current state of every series that has a positive day."""
+    return outputs.table("series_state").read().where(F.col("n_days") > 0).drop("totals")
 
 
 def stream_series_state(
@@ -101,4 +60,42 @@ def stream_series_state(
         outputs.landing("series_state"),
         batches,
     )
-    return outputs.table("series_state").read()
+    return read_series_state(outputs)
+
+
+def _totals_by_day(reports: DataFrame, grain: Grain) -> DataFrame:
+    """One row per series, with a map from each day to its total, whatever the sign."""
+    return (
+        series_totals(reports, grain)
+        .where(F.col("value") != 0)
+        .repartition(*PLACE)
+        .groupBy(F.xxhash64(*SERIES), *SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("totals"))
+        .select(*SERIES, "totals")
+    )
+
+
+def _added(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    def add(_: Column, old: Column, new: Column) -> Column:
+        return F.coalesce(old + new, old, new)
+
+    totals = F.coalesce(F.map_zip_with("totals", "added", add), "totals", "added")
+    both = stored.join(additions.withColumnRenamed("totals", "added"), list(SERIES), "full")
+    return both.select(*SERIES, totals.alias("totals"))
+
+
+def _with_state(totals: DataFrame) -> DataFrame:
+    positive = F.sort_array(F.map_entries(F.map_filter("totals", lambda _, total: total > 0)))
+    last = last_index()
+    return (
+        totals.withColumn("positive", positive)
+        .withColumns({"dates": F.col("positive.key"), "values": F.col("positive.value")})
+        .select(
+            *SERIES,
+            date_at(last).alias("last_date"),
+            value_at(last).alias("value"),
+            *(value_at(last - back).alias(f"lag_{back}") for back in range(N_LAGS, 0, -1)),
+            F.size("dates").cast("bigint").alias("n_days"),
+            "totals",
+        )
+    )

@@ -98,7 +98,7 @@ WORKED_EXAMPLE = {
     ],
 }
 
-ODD_NAMES = ["", " ", "all", "Others", "#1", '"', 'a "b", c', "two\r\nlines\n", "back\\", "￿", "𠮷"]
+ODD_NAMES = ["", " ", "all", "Others", "#1", '"', 'a "b", c', "two\r\nlines\n", "back\\", "\uffff", "𠮷"]
 _ODD_DATES = ["2/29/2020", "2/29/2021", "12/30/19", "1/1/21", "2020-1-5", " 1/5/2020", "1/5/2020\n"]
 
 ODD_ROWS = {
@@ -131,12 +131,12 @@ ODD_ROWS = {
     "observation_files": files(
         None,
         "",
-        "﻿",
+        "\ufeff",
         "\n" + HEADER,
         HEADER,
         HEADER + ",Deaths\n1/1/21,a,UK,1,2,3,4",
         HEADER + ',"open\n1/1/21,a,UK,1,2,3,4',
-        '﻿"Recovered",Deaths,Confirmed,,Country/Region,Province/State,ObservationDate\r\n'
+        '\ufeff"Recovered",Deaths,Confirmed,,Country/Region,Province/State,ObservationDate\r\n'
         '"3",NaN,-1.50,,UK,"a ""b"", c",1/1/21\r\n\r\n'
         '"","NaN",7,x,"",,\r\n'
         "1,1,1,,UK,lone\rreturn,never\r",
@@ -147,12 +147,12 @@ ODD_ROWS = {
         first_id=10**9,
     ),
     "countries": listing(
-        ("　Brieflandia ", "A REGION OF ITS OWN"),
+        ("\u3000Brieflandia ", "A REGION OF ITS OWN"),
         ("Brieflandia", "SECOND LISTING"),
         ('a "b", c', ""),
         ("two\r\nlines", " "),
         ("𠮷", "𠮷"),
-        ("￿", "￿"),
+        ("\uffff", "\uffff"),
         (" \t", "BLANK"),
         (None, None),
         first_id=10**9,

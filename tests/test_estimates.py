@@ -49,7 +49,8 @@ def test_bands_come_from_the_quantiles_of_past_errors(spark, data_dir):
     assert_same_rows(bands.select(forecast_columns), expected.select(forecast_columns))
 
     pairs = run_sql(BACKTEST_PAIRS_SQL, data_dir).to_pandas()
-    errors = ((pairs.actual - pairs.forecast) / pairs.last_value).groupby([pairs.metric, pairs.step])
+    relative = (pairs.actual - pairs.forecast) / pairs.last_value
+    errors = relative.groupby([pairs.metric, pairs.step])
     for key, rows in bands.to_pandas().groupby(["metric", "step"]):
         for side, share in (("low", 0.1), ("high", 0.9)):
             [quantile] = rows[f"q_{side}"].unique()
@@ -67,7 +68,8 @@ def edit_distance(first: str, second: str) -> int:
     for row, letter in enumerate(first, 1):
         above, costs = costs, [row]
         for column, other in enumerate(second):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            substitution = above[column] + (letter != other)
+            costs.append(min(substitution, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -69,12 +69,12 @@ def test_a_missing_column_is_refused(spark, tables):
 
 def test_sorted_reports_are_stored_in_order_over_several_files(spark, data_dir, out_dir, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    n_rows = ingest.sort_observations(spark, data_dir, out_dir).count()
+    numbered = rows_of(ingest.sort_observations(spark, data_dir, out_dir), "position", "row_id")
     [folder] = Outputs(spark, out_dir).table("sorted_reports").paths()
     parts = sorted(Path(folder).glob("*.parquet"))
-    positions = [n for part in parts for n in pq.read_table(part)["position"].to_pylist()]
+    row_ids = [row_id for part in parts for row_id in pq.read_table(part)["row_id"].to_pylist()]
     assert len(parts) > 1
-    assert positions == list(range(1, n_rows + 1))
+    assert numbered == list(enumerate(row_ids, 1))
 
 
 def test_each_line_is_accepted_or_refused_with_its_reason(spark, tables, out_dir):
@@ -117,7 +117,8 @@ def test_report_columns_are_bound_by_header_name(spark, tmp_path):
         "No.,Recovered,Country/Region,Deaths,Province/State,Confirmed,ObservationDate\r\n"
         '1,3.0,"Korea, South",,"",1, 1/5/20\r\n'
     )
-    assert rows_of(read_reports_csv(spark, str(path))) == [(" 1/5/20", None, "Korea, South", 1, None, 3)]
+    reports = read_reports_csv(spark, str(path))
+    assert rows_of(reports) == [(" 1/5/20", None, "Korea, South", 1, None, 3)]
 
 
 def test_a_csv_file_without_a_needed_header_is_refused(spark, tmp_path):

@@ -17,11 +17,10 @@ from tallycast.plans import (
     runs_sql,
     summaries,
     summaries_sql,
-    training,
     updates,
     updates_sql,
 )
-from tallycast.streaming import countries, drift, final_tables_sql, forecast_errors, series_state
+from tallycast.streaming import countries, final_tables_sql, forecast_errors, series_state
 from tallycast.streaming import ingest as streaming_ingest
 from tests.compare import assert_same_rows, run_sql
 

@@ -71,7 +71,8 @@ def test_a_negative_horizon_is_refused_before_any_work(spark, worked_dir, out_di
 
 
 def stages_with_work(inputs: Inputs, outputs: Outputs, **settings) -> list[str]:
-    return [name for name, had_work in runs.delivery_stages(inputs, outputs, **settings) if had_work]
+    stages = runs.delivery_stages(inputs, outputs, **settings)
+    return [name for name, had_work in stages if had_work]
 
 
 def test_a_restart_redoes_only_the_unfinished_stage(spark, tables, out_dir, monkeypatch):

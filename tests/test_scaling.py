@@ -37,7 +37,7 @@ def plan_of(capsys):
     ],
     ids=["codes", "country list", "updates"],
 )
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, no_broadcasts, job, sql):
+def test_results_are_the_same_without_broadcasts(spark, data_dir, no_broadcasts, job, sql):
     assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir))
 
 
@@ -68,7 +68,8 @@ def test_both_grains_share_one_pruned_scan_one_parse_and_one_shuffle(spark, data
 def test_reports_are_summed_before_a_series_is_packed(spark, data_dir, plan_of):
     plan = plan_of(quality.reporting_gaps(spark, data_dir))
     steps = re.findall(r"partial_collect_list|Exchange|partial_sum", plan)
-    assert list(dict.fromkeys(reversed(steps))) == ["partial_sum", "Exchange", "partial_collect_list"]
+    from_the_scan = list(dict.fromkeys(reversed(steps)))
+    assert from_the_scan == ["partial_sum", "Exchange", "partial_collect_list"]
     assert steps.count("Exchange") == 2
 
 
