@@ -11,6 +11,7 @@ from tallycast.functions.generators import evaluated_once
 from tallycast.functions.numbers import zero_if_missing
 from tallycast.sources.inputs import require_columns
 
+# The tag of every report, and the name for figures that belong to no province.
 OUTBREAK = "COVID_2019"
 UNNAMED_PROVINCE = "Others"
 

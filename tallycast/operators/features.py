@@ -11,6 +11,7 @@ from tallycast.operators.labels import count_days, country_codes, with_codes
 from tallycast.operators.totals import Grain
 from tallycast.sources.scratch import materialize
 
+# The share of the rows held out to choose the number of trees, and the seed that picks them.
 VALIDATION_SHARE = 0.2
 SPLIT_SEED = 231451
 

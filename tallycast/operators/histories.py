@@ -21,7 +21,8 @@ def series_histories(reports: DataFrame, grain: Grain) -> DataFrame:
 
     def positive_days(metric: str) -> Column:
         day = F.struct("date", F.col(metric).alias("value"))
-        return F.sort_array(F.collect_list(F.when(F.col(metric) > 0, day))).alias(metric)
+        days = F.sort_array(F.collect_list(F.when(F.col(metric) > 0, day)))
+        return F.struct(F.lit(metric).alias("metric"), days.alias("days"))
 
     finest_place = max(grain.values(), key=len)
     # Partial lists would be no smaller than their rows, so the totals are moved as they are.
@@ -30,8 +31,8 @@ def series_histories(reports: DataFrame, grain: Grain) -> DataFrame:
         totals_at_grain(reports, grain)
         .repartition(*finest_place)
         .groupBy(F.xxhash64(*PLACE), *PLACE)
-        .agg(*map(positive_days, grain))
-        .unpivot(list(PLACE), list(grain), "metric", "days")
+        .agg(F.array(*map(positive_days, grain)).alias("series"))
+        .select(*PLACE, F.inline("series"))
         .where(F.size("days") > 0)
         .select(*SERIES, F.col("days.date").alias("dates"), F.col("days.value").alias("values"))
     )

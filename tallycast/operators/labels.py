@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallycast.columns import PLACE
 from tallycast.operators.cleaning import OUTBREAK
 from tallycast.operators.countries import UNMATCHED, country_facts
 from tallycast.operators.lookups import Lookup
@@ -16,6 +17,8 @@ from tallycast.operators.ordering import with_position
 
 CODE_KEY = ("metric", "country")
 LABEL_KEY = ("metric", "field", "label")
+# The code of a label that did not occur when the dictionaries were made.
+UNKNOWN_CODE = -1
 
 
 def count_rows(values: DataFrame) -> DataFrame:
@@ -43,6 +46,15 @@ def with_codes(rows: DataFrame, codes: Lookup) -> DataFrame:
     return codes.join(rows, "inner", spread_by=["province"]).drop("n_rows")
 
 
+def with_stored_codes(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give rows that belong to a series the model input codes of earlier dictionaries."""
+    regions = labels.where(F.col("field") == "region").select(
+        "metric", F.col("label").alias("region"), F.col("code").alias("region_enc")
+    )
+    coded = Lookup.measure(regions, ["metric", "region"]).join(rows, "left", spread_by=PLACE)
+    return coded.fillna({"region_enc": UNKNOWN_CODE}).withColumn("outbreak_enc", F.lit(0))
+
+
 def dictionaries(coded: DataFrame) -> DataFrame:
     """One row per metric, field and label, from coded rows that each stand for ``n_rows``."""
     entries = (

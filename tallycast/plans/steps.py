@@ -111,9 +111,9 @@ def open_features(inputs: Inputs, outputs: Outputs) -> Table:
     return features
 
 
-def open_models(inputs: Inputs, outputs: Outputs) -> ModelRegistry:
-    """The model registry, with the saved models made current if it is still empty."""
-    registry = outputs.models()
+def open_models(inputs: Inputs, outputs: Outputs, name: str = "models") -> ModelRegistry:
+    """A model registry, with the saved models made current if it is still empty."""
+    registry = outputs.models(name)
     if not registry.current():
         registry.promote(registry.save(inputs.model_trees()), METRICS)
     return registry

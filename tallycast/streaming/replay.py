@@ -21,9 +21,9 @@ def replay(
 ) -> None:
     """Deliver all rows to ``landing`` in batches, and wait until the job has handled each.
 
-    Rows are dealt to batches by a hash, so they arrive far out of order. The job is stopped after
-    the first batch and resumes from its checkpoint. A second replay to the same folder deals the
-    rows as the first did, and delivers only the batches that are still missing.
+    Rows are dealt to batches by a hash of their first column, so they arrive far out of order. The
+    job is stopped after the first batch and resumes from its checkpoint. A second replay to the
+    same folder deals the rows as the first did, and delivers only the batches still missing.
     """
     spark = rows.sparkSession
     staging, dealing = scratch_folder(spark, "replay"), Journal(landing / "_journal")

@@ -12,6 +12,8 @@ from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
 
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +21,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        # Thousands of tiny jobs: quick compilation and class loading matter more than peak speed.
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -98,7 +98,8 @@ WORKED_EXAMPLE = {
     ],
 }
 
-ODD_NAMES = ["", " ", "all", "Others", "#1", '"', 'a "b", c', "two\r\nlines\n", "back\\", "\uffff", "𠮷"]
+ODD_NAMES = ["", " ", "all", "Others", "#1", '"', 'a "b", c']
+ODD_NAMES += ["two\r\nlines\n", "back\\", "\uffff", "𠮷"]
 _ODD_DATES = ["2/29/2020", "2/29/2021", "12/30/19", "1/1/21", "2020-1-5", " 1/5/2020", "1/5/2020\n"]
 
 ODD_ROWS = {
