@@ -1,6 +1,8 @@
 """The country forecast as nested JSON: country, then metric, then date, then count."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import METRICS
@@ -12,6 +14,10 @@ STATUS_KEY = "success"
 MAX_DOCUMENT_BYTES = 1 << 30
 
 
+class DocumentRefused(ValueError):
+    """The reports cannot be written as a single JSON document."""
+
+
 def nest_forecasts(forecasts: DataFrame, countries: DataFrame) -> DataFrame:
     """One ``report`` per listed country. A metric without a forecast has no key in it.
 
@@ -39,12 +45,12 @@ def document_lines(reports: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> D
     large for it are still available as one JSON record per country.
     """
     if not reports.where(F.col("country") == STATUS_KEY).isEmpty():
-        raise ValueError(f"a country named {STATUS_KEY!r} would collide with the status key")
+        raise DocumentRefused(f"a country named {STATUS_KEY!r} would collide with the status key")
     entry = F.to_json(F.create_map("country", "report"))
     member = F.concat(F.substr(entry, F.lit(2), F.length(entry) - 2), F.lit(","))
     members = reports.select(F.lit(1).alias("section"), member.alias("line"))
     if size_in_bytes(members) > max_bytes:
-        raise ValueError(f"the reports exceed {max_bytes} bytes, too much for a single document")
+        raise DocumentRefused(f"a single document holds at most {max_bytes} bytes")
 
     frame = reports.sparkSession.sql(
         "VALUES (0, :head), (2, :tail) AS frame(section, line)",
@@ -52,3 +58,9 @@ def document_lines(reports: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> D
     )
     lines = members.unionByName(frame).repartition(1)
     return lines.sortWithinPartitions("section", "line").select("line")
+
+
+def failure_lines(spark: SparkSession, reason: str) -> DataFrame:
+    """A document that holds no reports, only ``"success": false`` and the reason."""
+    text = json.dumps({STATUS_KEY: False, "error": reason})
+    return spark.range(1, numPartitions=1).select(F.lit(text).alias("line"))

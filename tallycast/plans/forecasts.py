@@ -1,6 +1,7 @@
 """Jobs that forecast from the saved models."""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,12 @@ from tallycast.operators.forecasting import (
     roll_up,
     with_path,
 )
-from tallycast.operators.reports import document_lines, nest_forecasts
+from tallycast.operators.reports import (
+    DocumentRefused,
+    document_lines,
+    failure_lines,
+    nest_forecasts,
+)
 from tallycast.operators.seeds import country_seeds, latest_seeds, seed_share
 from tallycast.operators.totals import COUNTRY_GRAIN, PER_PROVINCE, PROVINCE_GRAIN
 from tallycast.plans.steps import (
@@ -38,6 +44,8 @@ from tallycast.sources.formats import JSON_LINES, TEXT
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 
+log = logging.getLogger(__name__)
+
 TARGET_DATE = datetime.date(2021, 3, 31)
 ISSUE_CUTOFF = datetime.datetime(2020, 12, 25)
 
@@ -64,10 +72,19 @@ def forecast_countries(
 
 
 def store_report(forecasts: DataFrame, countries: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write ``report``, a JSON record per country, and ``report_document``; return the records."""
+    """Write ``report``, a JSON record per country, and ``report_document``; return the records.
+
+    If the single document is refused, a notice takes its place, so that nobody goes on reading
+    the document of an earlier run. The records are complete either way.
+    """
     records = outputs.table("report", file_format=JSON_LINES)
     reports = records.replace(nest_forecasts(forecasts, countries))
-    outputs.table("report_document", file_format=TEXT).replace(document_lines(reports))
+    try:
+        lines = document_lines(reports)
+    except DocumentRefused as refusal:
+        log.error("the single document was refused: %s", refusal)
+        lines = failure_lines(reports.sparkSession, str(refusal))
+    outputs.table("report_document", file_format=TEXT).replace(lines)
     return reports
 
 

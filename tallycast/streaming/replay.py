@@ -2,9 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.journal import Journal
@@ -12,6 +12,8 @@ from tallycast.sources.scratch import scratch_folder
 
 BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     rows: DataFrame,
@@ -39,7 +41,7 @@ def replay(
     pending = [name for name in staging.names() if name not in delivered]
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for names in (pending[:1], pending[1:]):
-        query = job(reader.parquet(landing.path)).start()
+        query = _start(spark, job(reader.parquet(landing.path)))
         try:
             for name in names:
                 (staging / name).move_to(landing / name)
@@ -47,3 +49,17 @@ def replay(
             query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with at most one shuffle partition per core.
+
+    Batch jobs can ask for many more, because Spark merges the small ones. It cannot merge state
+    partitions, and commits each of them in every batch. The stream copies the setting at its start.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -125,8 +125,8 @@ def test_both_json_forms_hold_the_returned_reports(spark, data_dir, out_dir):
 
 def test_a_country_named_success_gets_a_record_but_no_document(spark, tables, out_dir):
     folder = tables(countries=listing(("success", "ASIA")))
-    with pytest.raises(ValueError, match="success"):
-        forecasts.export_forecast_report(spark, folder, out_dir)
-    outputs = Outputs(spark, out_dir)
-    assert '{"country":"success","report":{}}' in read_lines(outputs, "report")
-    assert not outputs.table("report_document").exists()
+    forecasts.export_forecast_report(spark, tables(), out_dir)
+    returned = forecasts.export_forecast_report(spark, folder, out_dir)
+    assert rows_of(returned) == [("success", 0, "{}")]
+    document = json.loads("".join(read_lines(Outputs(spark, out_dir), "report_document")))
+    assert list(document) == ["success", "error"] and document["success"] is False
