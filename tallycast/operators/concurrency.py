@@ -11,10 +11,16 @@ MAX_THREADS = 12
 
 
 def run_concurrently(spark: SparkSession, task: Callable, items: Iterable) -> list:
-    """Run a task for every item, each in the caller's job group; return the results in order."""
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    """Run a task for every item, each in the caller's job group; return the results in order.
+
+    If a task fails, those that have not started yet are dropped.
+    """
+    pool = ThreadPoolExecutor(MAX_THREADS)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

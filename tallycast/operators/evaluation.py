@@ -58,9 +58,11 @@ def early_stopping(
 
 def cut_at_best(trees: DataFrame, stops: DataFrame) -> DataFrame:
     """The trees up to each metric's best iteration. A metric without one keeps none."""
+    iteration = F.row_number().over(Window.partitionBy("metric").orderBy("tree_no"))
     return (
-        trees.join(stops.select("metric", "best_iteration"), "metric")
-        .where(F.col("tree_no") <= F.col("best_iteration"))
+        trees.withColumn("iteration", iteration)
+        .join(stops.select("metric", "best_iteration"), "metric")
+        .where(F.col("iteration") <= F.col("best_iteration"))
         .select(*trees.columns)
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallycast.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.tallycast.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 << 20
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 _SALTS = 64
 
