@@ -54,11 +54,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file, which appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         stream = self._file_system().create(draft._hadoop_path(), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
