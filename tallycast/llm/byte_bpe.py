@@ -29,7 +29,18 @@ from tallycast.sources.workers import prepare_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-_PIECE = regex.compile(SPLIT_PATTERN)
+# Letters and numbers that were assigned after Unicode 16. Tokenizers built on that version take
+# them for other signs, and the ids must agree with theirs.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+_PIECE = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN), regex.VERSION1)
 # A space before anything but white space always starts a piece, and is far quicker to find.
 _LEADING_SPACE = re.compile(r" (?=\S)")
 _MEMO_ENTRIES = 690_000
@@ -103,13 +114,13 @@ class Vocabulary:
                 position -= len(tokens.pop())
                 continue
             token = untried[position].pop()
-            if not tokens or fitting[tokens[-1], token]:
+            if fitting[(tokens[-1], token) if tokens else (token,)]:
                 tokens.append(token)
                 position += len(token)
         return tokens
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives these two tokens."""
+    def _fits(self, pair: tuple[str, ...]) -> bool:
+        """Whether merging the bytes of one or two tokens, lowest rank first, gives them back."""
         rank_of, parts = self._ranks.get, list("".join(pair))
         ranks = [rank_of(left + right, _NO_MERGE) for left, right in itertools.pairwise(parts)]
         while ranks and (lowest := min(ranks)) != _NO_MERGE:
