@@ -61,17 +61,20 @@ def _windows(lines: Column, window: int) -> Column:
     def numbered(line: Column, number: Column) -> Column:
         return F.struct(number.alias("number"), F.btrim(line, F.lit(_WHITE_SPACE)).alias("line"))
 
-    def described(members: Column) -> Column:
+    def described(members: list[Column]) -> Column:
+        texts = [member["line"] for member in members]
         return F.struct(
             members[0]["number"].alias("start"),
-            (members[window - 1]["number"] + 1).alias("end"),
-            F.xxhash64(F.lit(0), members["line"]).alias("high"),
-            F.xxhash64(F.lit(1), members["line"]).alias("low"),
+            (members[-1]["number"] + 1).alias("end"),
+            F.xxhash64(F.lit(0), *texts).alias("high"),
+            F.xxhash64(F.lit(1), *texts).alias("low"),
         )
 
     def windows_of(filled: Column) -> Column:
         starts = F.slice(filled, 1, F.greatest(F.size(filled) - window + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: let(F.slice(filled, at + 1, window), described))
+        return F.transform(
+            starts, lambda _, at: described([F.get(filled, at + step) for step in range(window)])
+        )
 
     return let(F.filter(F.transform(lines, numbered), lambda x: x["line"] != ""), windows_of)
 
@@ -90,7 +93,11 @@ def _merged(spans: Column) -> Column:
 
 
 def _lines_outside(lines: Column, spans: Column) -> Column:
+    # A slice per span would copy all lines each time.
+    def numbers(start: Column, end: Column) -> Column:
+        return F.array_remove(F.sequence(start, end), end)
+
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.size(lines))
-    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(kept), "\n")
+    kept = F.flatten(F.zip_with(starts, ends, numbers))
+    return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
