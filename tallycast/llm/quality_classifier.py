@@ -22,7 +22,8 @@ from tallycast.sources.scratch import stored
 VIEWS = ("content", "metadata")
 
 _TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
-_CONTENT_FEATURES = 1 << 16
+# Few enough that each occurs in many labelled documents; the solver crawls on rare features.
+_CONTENT_FEATURES = 1 << 12
 _METADATA_FEATURES = 1 << 12
 _HELD_OUT_ONE_IN = 4
 _EXAMPLES_PER_TASK = 5_000
