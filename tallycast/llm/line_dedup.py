@@ -26,9 +26,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     """
     if window < 1:
         raise ValueError(f"a window needs at least one line, got {window}")
-    occurrences = stored(
-        docs.select(identity().alias("doc"), F.inline(_windows(F.split("text", "\n"), window)))
-    )
+    # Beside the generator, the text would be hashed again for every window.
+    named = docs.select(identity().alias("doc"), "text")
+    occurrences = stored(named.select("doc", F.inline(_windows(F.split("text", "\n"), window))))
     hashed, place = F.struct("high", "low"), F.struct("doc", "start")
     repeated = stored(
         occurrences.groupBy("high", "low")
