@@ -54,7 +54,12 @@ def weigh_shingles(
     n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
     shingler = _Shingler(width, n_blocks, n_texts, min_shared)
     words = texts.select("node", "text").mapInArrow(_hash_words, "node binary, words binary")
-    blocks = words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks))).groupBy("block")
+    blocks = (
+        words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)))
+        .repartition("block")
+        .dropDuplicates(["block", "node"])
+        .groupBy("block")
+    )
     questions = blocks.applyInArrow(lambda block: shingler.ask(block), _QUESTIONS_SCHEMA)
     answers = questions.groupBy("range").applyInArrow(
         lambda asked: shingler.answer(asked), _ANSWERS_SCHEMA
@@ -94,16 +99,12 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(seen) > _MAX_REMEMBERED:
             seen.clear()
-        fresh = _unseen(batch, seen)
+        places = {node: at for at, node in enumerate(batch["node"].to_pylist()) if node not in seen}
+        seen.update(places)
+        fresh = batch.take(pa.array(places.values(), pa.int64()))
         yield pa.record_batch({"node": fresh["node"], "words": word_ids(fresh["text"]).pack()})
 
 
-def _unseen[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, seen: set[bytes]) -> Rows:
-    places = {node: at for at, node in enumerate(rows["node"].to_pylist()) if node not in seen}
-    seen.update(places)
-    return rows.take(pa.array(places.values(), pa.int64()))
-
-
 @dataclass(frozen=True)
 class _Shingler:
     width: int
@@ -113,7 +114,7 @@ class _Shingler:
 
     def ask(self, block: pa.Table) -> pa.Table:
         """One row per range: the block's shingles in it, and how many of its texts hold each."""
-        words = Ragged.unpack(_unseen(block, set())["words"], np.uint32)
+        words = Ragged.unpack(block["words"], np.uint32)
         distinct, counts = np.unique(shingles_of(words, self.width)[0].values, return_counts=True)
         hash_ranges, sizes = np.unique((distinct >> 32) * self.n_ranges >> 32, return_counts=True)
         offsets = offsets_of(sizes)
@@ -130,17 +131,14 @@ class _Shingler:
     def answer(self, questions: pa.Table) -> pa.Table:
         """The inverse document frequency of every shingle that a range was asked about."""
         counts, offsets = Ragged.unpack(questions["counts"], np.uint32)
-        keys = np.zeros((len(counts), 8), np.uint8)
-        keys[:, :_SENT_BYTES] = Ragged.unpack(questions["keys"], np.uint8).values.reshape(
-            -1, _SENT_BYTES
-        )
+        sent = Ragged.unpack(questions["keys"], np.uint8).values.reshape(-1, _SENT_BYTES)
+        keys = np.pad(sent, ((0, 0), (0, 8 - _SENT_BYTES)))
         _, shingle = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        idf = self._idf(np.bincount(shingle, counts))[shingle]
-        return questions.select(["range", "asker"]).append_column("idf", Ragged(idf, offsets).pack())
+        idf = Ragged(self._idf(np.bincount(shingle, counts))[shingle], offsets)
+        return questions.select(["range", "asker"]).append_column("idf", idf.pack())
 
-    def weigh(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def weigh(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The weights of those texts of a block that share enough with other texts."""
-        texts = _unseen(block, set())
         shingles, counts = shingles_of(Ragged.unpack(texts["words"], np.uint32), self.width)
         _, asked_at = np.unique(shingles.values, return_inverse=True)
         idf = Ragged.unpack(answers.sort_by("range")["idf"], np.float32).values[asked_at]
