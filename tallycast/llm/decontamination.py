@@ -226,9 +226,10 @@ def _matches(corpus: DataFrame, benchmark: DataFrame, settings: Decontamination)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number)
         if search := _prepare_search(corpus, block.toArrow(), idf, settings):
-            search_batches = functools.partial(_search_batches, spark.sparkContext.broadcast(search))
+            shared = spark.sparkContext.broadcast(search)
+            search_batches = functools.partial(_search_batches, shared)
             found.append(stored(corpus.mapInArrow(search_batches, schema)))
-            search_batches.args[0].destroy()
+            shared.destroy()
     return union_all(found)
 
 
@@ -240,8 +241,8 @@ def _prepare_search(
         return None
     items = []
     for at, item_id in enumerate(block["item_id"].to_pylist()):
-        answer = answers.row(at) if len(answers.row(at)) else words.row(at)[-settings.answer_words :]
-        items.append(_Item(item_id, words.row(at), answer, idf))
+        answer, ending = answers.row(at), words.row(at)[-settings.answer_words :]
+        items.append(_Item(item_id, words.row(at), answer if len(answer) else ending, idf))
     queries = Passages.of(words)
     space, _ = randomised_svd(corpus, queries, idf, settings.rank, settings.power_iterations)
     return _Search(items, queries, space, settings)

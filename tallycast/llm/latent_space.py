@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged, offsets_of, ranges
 
@@ -25,6 +26,7 @@ NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 16
 _CACHED_ROWS = 256
 _SLICE_VALUES = 1 << 14
+_TASKS_PER_BRANCH = 1 << 10
 
 
 def terms_of(words: np.ndarray) -> np.ndarray:
@@ -157,7 +159,7 @@ def randomised_svd(
 def sum_over_passages(
     corpus: DataFrame, measure: Callable[[Passages], np.ndarray], size: int
 ) -> np.ndarray:
-    """The sum of a vector over all batches of the corpus. Its slices are added up in parallel."""
+    """The sum of a vector over all batches of the corpus. Its slices are added up in a tree."""
     schema = "start bigint, values binary"
     offsets = np.append(np.arange(0, size, _SLICE_VALUES), size)
 
@@ -173,7 +175,13 @@ def sum_over_passages(
             total += Ragged.unpack(batch["values"], float).values.reshape(len(batch), -1).sum(0)
         yield pa.record_batch({"start": batch["start"][:1], "values": [total.tobytes()]})
 
-    partial_sums = corpus.select("words").mapInArrow(sum_batches, schema)
+    partial_sums = (
+        corpus.select("words")
+        .mapInArrow(sum_batches, schema)
+        .withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_BRANCH))
+        .groupBy("start", "branch")
+        .applyInArrow(sum_slices, schema)
+    )
     total = np.zeros(size)
     for start, values in partial_sums.groupBy("start").applyInArrow(sum_slices, schema).collect():
         total[start : start + _SLICE_VALUES] = np.frombuffer(values)
