@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.rows import text_or_empty
-from tallycast.llm.transducers import deobfuscate
+from tallycast.llm.transducers import Rewritten, deobfuscate
 from tallycast.sources.workers import prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-)
-# The look-behinds change no match. They keep a long run from being tried from each of its positions.
+_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+_ARROW_SPANS = pa.list_(pa.struct(_FIELDS))
+# The look-behinds change no match. They keep a long run from being tried at each of its positions.
 _PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
@@ -25,6 +24,7 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _COMPILED = {kind: regex.compile(pattern) for kind, pattern in _PATTERNS.items()}
+_DIALLED = regex.compile(r"[0-9](?:[\x20()-]{0,2}[0-9])++")
 
 Span = tuple[str, int, int, bool]
 
@@ -77,6 +77,7 @@ def find_spans(text: str) -> list[Span]:
     if normalised.source is not None:
         for kind, start, end in _identifiers(normalised.text):
             spans.append((kind, *normalised.original_span(start, end), True))
+        spans += (("phone", *span, True) for span in _spelled_numbers(text, normalised))
     kept, covered = [], dict.fromkeys(KINDS, 0)
     for kind, start, end, disguised in sorted(spans, key=lambda x: (x[1], x[3])):
         if not disguised or end > covered[kind]:
@@ -92,6 +93,16 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, *match.span()
 
 
+def _spelled_numbers(text: str, normalised: Rewritten) -> Iterator[tuple[int, int]]:
+    """Ten to fifteen digits, some of them spelled, hide a phone number even without a plus."""
+    for match in _DIALLED.finditer(normalised.text):
+        start, end = normalised.original_span(*match.span())
+        has_length = 10 <= sum(map(str.isdigit, match[0])) <= 15
+        is_spelled = any(map(str.isalpha, text[start:end]))
+        if has_length and is_spelled and not _is_valid("card", match[0]):
+            yield start, end
+
+
 def _is_valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
