@@ -1,5 +1,6 @@
 """Converting legacy ARC web archives, versions 1 and 2, to WARC."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -137,6 +138,5 @@ def _header(line: str, version: int) -> dict | None:
     """The fields of a header line. They are counted from the right, as old URLs may hold spaces."""
     names = HEADER_FIELDS[version]
     header = dict(zip(names, line.rsplit(" ", len(names) - 1)))
-    numbers = ((header.get("length", ""), 1, 10), (header.get("date", ""), 4, 17))
-    is_sound = all(x.isascii() and x.isdigit() and low <= len(x) <= high for x, low, high in numbers)
-    return header if is_sound else None
+    numbers = f"{header.get('date')} {header.get('length')}"
+    return header if re.fullmatch("[0-9]{4,17} [0-9]{1,10}", numbers) else None

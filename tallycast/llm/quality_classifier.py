@@ -204,7 +204,8 @@ def pseudo_labels(log_odds: DataFrame, good_share: float, settings: CoTraining)
             is_disputed = _probability(-sign * F.col(pupil)) >= settings.confidence
             sure = log_odds.where(is_sure & ~is_disputed)
             batch = _sample(sure, F.col("doc"), int(share * settings.batch_size))
-            chosen.append(batch.select("doc", F.lit(label).alias("label"), F.lit(pupil).alias("pupil")))
+            lesson = {"label": F.lit(label), "pupil": F.lit(pupil)}
+            chosen.append(batch.select("doc").withColumns(lesson))
     return union_all(chosen)
 
 

@@ -136,7 +136,8 @@ def fit_fences(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
         levels.where("level = 0")
         .select("*", language)
         .join(by_language, "language", "left")
-        .select("lang", "source", "n_rows", F.coalesce("fences", "wider", of_corpus).alias("fences"))
+        .withColumn("fences", F.coalesce("fences", "wider", of_corpus))
+        .select("lang", "source", "n_rows", "fences")
     )
 
 

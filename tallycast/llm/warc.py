@@ -91,7 +91,7 @@ def read_warc(files: DataFrame) -> DataFrame:
 def _file_row(members: list[bytes]) -> pa.RecordBatch:
     """A file as one line for the text writer, which passes bytes through and adds a zero byte.
 
-    A gzip member ends with its length, lowest byte first, so it ends in that zero unless it is huge.
+    A gzip member ends with its length, lowest byte first, and so in that zero unless it is huge.
     """
     content = b"".join(members)
     if content[-1]:

@@ -10,8 +10,9 @@ _GAP, _LETTER, _UNSURE = 0, 1, 2
 # Spaces and punctuation beyond ASCII, by the first two bytes of their UTF-8 form, with its length:
 # U+0080 to U+00BF, U+2000 to U+207F and U+3000 to U+303F.
 _WIDE_GAPS = ((0xC280, 0xC2BF, 2), (0xE280, 0xE281, 3), (0xE380, 0xE380, 3))
+_LEAD_BYTES = {first >> 8 for first, _, _ in _WIDE_GAPS}
 _KIND_OF_BYTE = bytes(
-    _UNSURE if byte in (0xC2, 0xE2, 0xE3) else _LETTER if byte > 127 or chr(byte).isalnum() else _GAP
+    _UNSURE if byte in _LEAD_BYTES else _LETTER if byte > 127 or chr(byte).isalnum() else _GAP
     for byte in range(256)
 )
 _CHUNK = 8

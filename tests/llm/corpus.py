@@ -12,7 +12,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = ("key", "key_", "value", "doc", "node", "cuts", "cuts_key", "found", "n_rows", "a.b")
+CLASHING_NAMES = "key key_ value doc node both cuts cuts_key found n_rows a.b".split()
 
 _SYLLABLES = "ba ko mi ru te za lo pé nu vi sha gor".split()
 _WORDS = ["".join(parts) for n in (1, 2, 3, 4) for parts in itertools.product(_SYLLABLES, repeat=n)]

@@ -36,13 +36,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, out_dir):
     assert rows_of(tokens, "doc_id", "round_trip_ok") == [(row[0], True) for row in expected]
 
 
-@pytest.mark.parametrize(
-    ("name", "n_kept"),
-    [("quality_rules", 4), ("line_dedup", 6), ("near_dedup", 4), ("decontamination", 6), ("byte_bpe", 6)],
-)
-def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, n_kept):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
-    odd = [(None, None), (1, ""), (2, prose(2)), (2, prose(2)), (2, prose(3)), (None, prose(4, 30_000))]
+    odd = [(None, None), (1, ""), (2, prose(2)), (2, prose(2)), (2, prose(3))]
+    odd += [(None, prose(4, 30_000))]
+    # The rules reject both blank texts. Near dedup takes one of them, and one repeated row.
+    n_kept = 4 if name in ("quality_rules", "near_dedup") else 6
     docs = documents(spark, ((*row, None, None) for row in odd), "n_removed_lines", "token_ids")
     assert stage(spark, docs, corpus_dir).count() == n_kept
     assert stage(spark, documents(spark, []), corpus_dir).isEmpty()

@@ -32,7 +32,7 @@ def test_counts_equal_a_plain_count_on_odd_texts(spark, plan_of):
     pieces = ["a ", "b\n", "\x0b", "😀\xa0# ", "\r\n\n", "\x1c|\u2028"]
     texts = ["".join(generator.choices(pieces, [30, 20, 1, 1, 2, 1], k=n)) for n in range(90)]
     texts += [None, " \n ", "a " * 8, "a " * 9, prose(1, 50_000) * 2, "x" * 1_000_000]
-    docs = documents(spark, ((n, text, None, None) for n, text in enumerate(texts)), "kept", "words")
+    docs = documents(spark, ((*row, None, None) for row in enumerate(texts)), "kept", "words")
     expected = [(n, *brute_force(text)) for n, text in enumerate(texts)]
     assert rows_of(judge_quality(docs), "doc_id", *COUNTS, "base_failed") == expected
     plan = plan_of(measure(docs.repartition(2)))
