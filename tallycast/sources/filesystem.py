@@ -29,6 +29,18 @@ class Folder:
         self._file_system().deleteOnExit(folder._hadoop_path())
         return folder
 
+    def exists(self) -> bool:
+        """Whether there is a folder or file at the path."""
+        return self._file_system().exists(self._hadoop_path())
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._file_system().getContentSummary(self._hadoop_path()).getLength()
+
+    def remove(self) -> None:
+        """Delete with all contents. This is only for folders that this process has made."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def names(self) -> list[str]:
         """Sorted names of the entries, without the hidden ones."""
         file_system, path = self._file_system(), self._hadoop_path()

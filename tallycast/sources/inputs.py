@@ -28,6 +28,7 @@ NODE_TYPES = {
 TABLE_TYPES = {
     "observations": {"row_id": "bigint", **REPORT_TYPES},
     "observation_updates": {"update_id": "bigint", **REPORT_TYPES},
+    "live_updates": {"update_id": "bigint", **REPORT_TYPES, "received_at": "timestamp_ntz"},
     "observation_files": {
         "file_id": "bigint",
         "file_name": "string",
@@ -74,6 +75,10 @@ class Inputs:
         """Later versions of a place and day's counts."""
         return self._read("observation_updates")
 
+    def live_updates(self) -> DataFrame:
+        """A longer feed that stands in place of the updates, with the time of each arrival."""
+        return self._read("live_updates")
+
     def deliveries(self) -> DataFrame:
         """CSV files from reporting offices, one row per file."""
         return self._read("observation_files")
@@ -86,11 +91,11 @@ class Inputs:
         """The saved models, one row per tree."""
         return self._read("model_trees")
 
-    def fingerprint(self, name: str) -> str:
-        """A text that changes when a file of the table is added, removed or rewritten."""
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when a file of the tables is added, removed or rewritten."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(reader.load(self._path(name)).agg(digest).first()[0])
+        return str(reader.load([self._path(name) for name in names]).agg(digest).first()[0])
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

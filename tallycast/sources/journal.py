@@ -1,5 +1,6 @@
 """A numbered series of small JSON entries, of which the newest one counts."""
 
+import bisect
 import json
 
 from tallycast.sources.filesystem import Folder
@@ -10,14 +11,30 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._known_length = 0
 
     def latest(self) -> dict:
         """The newest entry; empty if there is none."""
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else {}
+        number = self._length()
+        return json.loads(self._folder.read_text(_name(number))) if number else {}
 
     def add(self, entry: dict) -> None:
         """Make ``entry`` the newest, in one atomic step."""
-        names = self._folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.write_text(f"{number:010d}.json", json.dumps(entry))
+        self._folder.write_text(_name(self._length() + 1), json.dumps(entry))
+
+    def _length(self) -> int:
+        """Numbers have no gaps, so the last is found in logarithmic time, without a listing."""
+
+        def is_missing(step: int) -> bool:
+            return not (self._folder / _name(self._known_length + step)).exists()
+
+        step = 1
+        while not is_missing(step):
+            step *= 2
+        first_missing = bisect.bisect_left(range(step), True, step // 2 + 1, key=is_missing)
+        self._known_length += first_missing - 1
+        return self._known_length
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -34,7 +34,7 @@ class Outputs:
         return self.table(name, F.col("metric"), file_format)
 
     def per_month(self, name: str) -> Table:
-        """A table with one folder per month, so that a merge rewrites only the months it hits."""
+        """A table with one folder per month, so that some months are read without the others."""
         return self.table(name, F.trunc("date", "month"))
 
     def features(self) -> Table:

@@ -2,7 +2,7 @@
 
 import functools
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,12 @@ class ModelRegistry:
 
     def read_current(self, name: str = "trees") -> DataFrame:
         """The trees, or a companion table, of every metric's current release."""
+        return self.read_releases(self.current(), name)
+
+    def read_releases(self, releases: Mapping[str, str], name: str = "trees") -> DataFrame:
+        """The trees, or a companion table, of the release that is given for each metric."""
         metrics_of: dict[str, list[str]] = {}
-        for metric, release in self.current().items():
+        for metric, release in releases.items():
             metrics_of.setdefault(release, []).append(metric)
         if not metrics_of:
             raise FileNotFoundError(f"no model has been promoted in {self.folder}")

@@ -1,28 +1,37 @@
 """Stored tables that a reader sees either before a change or after it, never half way.
 
 Every write goes to a new subfolder. A journal entry, added last, lists the subfolders that make up
-the table. Nothing is overwritten or removed, so a job may read a table while it replaces it, and
-a job that is stopped leaves the previous contents in force.
+the table. Nothing is overwritten, so a job may read a table while it replaces it, and a job that is
+stopped leaves the previous contents in force.
+
+A merge writes only its own rows and keys, as a delta that reading applies with an anti join. Deltas
+and appended parts are compacted now and then, so their number stays bounded.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.sources import retention
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import PARQUET, FileFormat
 from tallycast.sources.journal import Journal
 
+MAX_DELTAS = 6
+MAX_APPENDS = 16
+
+Stamp = str | int | dict | None
+
 _DATA_PREFIX = "data-"
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
 
 class Table:
-    """A table in a folder. ``partition_by`` must give few, plain values, such as months."""
+    """A table in a folder. ``partition_by`` must give few, plain values, such as metrics."""
 
     def __init__(
         self, folder: Folder, partition_by: Column | None = None, file_format: FileFormat = PARQUET
@@ -36,7 +45,7 @@ class Table:
         """Whether any write has finished."""
         return bool(self._journal.latest())
 
-    def stamp(self) -> str | int | None:
+    def stamp(self) -> Stamp:
         """What the last finished write was stamped with, to recognise work that is done."""
         return self._journal.latest().get("stamp")
 
@@ -50,67 +59,150 @@ class Table:
         entry = self._journal.latest()
         if not entry:
             raise FileNotFoundError(f"no finished table in {self.folder}")
-        schema = StructType.fromJson(entry["schema"])
-        paths = self._paths(entry, partitions)
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.folder.spark.range(0).select(*nulls)
-        return self._format.reader(self.folder.spark).schema(schema).load(paths)
+        return self._resolved(entry, partitions)
 
-    def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, stamp: Stamp = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, {}, stamp)
+        self._commit({"schema": rows.schema.jsonValue(), "parts": self._write(rows)}, stamp)
         return self.read()
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame | None = None,
+        stamp: Stamp = None,
     ) -> None:
-        """Put ``rows`` in place of the given partitions, leaving the files of all others alone."""
-        kept = {path: part for path, part in self._parts().items() if part not in partitions}
-        self._commit(rows, kept, batch_id)
+        """Put ``rows`` in place of the stored ones that have a key in ``replaced``, in one commit.
+
+        ``replaced`` defaults to the rows themselves, and must hold their keys. Keys are not null,
+        and a table always merges by the same. A table that does not exist yet is created.
+        """
+        if not self.exists():
+            self.replace(rows, stamp)
+            return
+        entry = self._journal.latest()
+        delta = self._write_delta(rows.select(*_schema(entry).names), key, replaced)
+        deltas = [*entry.get("deltas", ()), delta]
+        self._commit(entry | {"key": key, "deltas": deltas}, stamp)
+        if len(deltas) > MAX_DELTAS:
+            self._fold_deltas()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch, unless an earlier attempt has added it already."""
-        if not self.has_batch(batch_id):
-            self._commit(rows, self._parts(), batch_id)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which the given rows belong."""
-        if self._partition is None:
-            return [_UNPARTITIONED]
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+        """Add a stream's batch to a table without deltas, unless an earlier attempt did so."""
+        if self.has_batch(batch_id):
+            return
+        entry = {"parts": {}} | self._journal.latest() | {"schema": rows.schema.jsonValue()}
+        parts = entry["parts"]
+        if len(appends := _writes(parts)) >= MAX_APPENDS:
+            joined = _similar_smallest({name: self._size([name]) for name in appends})
+            parts = {path: part for path, part in parts.items() if _writes([path]) - joined}
+            earlier = self._load(entry["parts"].keys() - parts.keys(), rows.schema)
+            rows = self._clustered(earlier.unionByName(rows))
+        self._commit(entry | {"parts": parts | self._write(rows)}, batch_id)
+
+    def compact(self) -> None:
+        """Rewrite the table without deltas, if it has any."""
+        if self._journal.latest().get("deltas"):
+            self.replace(self._clustered(self.read()), self.stamp())
 
     def paths(self) -> list[str]:
         """The folders that hold the current files, for readers outside this library."""
-        return self._paths(self._journal.latest(), None)
+        entry = self._journal.latest()
+        if entry.get("deltas"):
+            raise ValueError(f"{self.folder} has deltas; compact it before reading its files")
+        return [str(self.folder / path) for path in entry.get("parts", ())]
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may clear."""
-        in_use = {path.partition("/")[0] for path in self._parts()}
+        in_use = _writes_in_use(self._journal.latest())
         written = (name for name in self.folder.names() if name.startswith(_DATA_PREFIX))
         return [str(self.folder / name) for name in written if name not in in_use]
 
-    def _parts(self) -> dict[str, str]:
-        return self._journal.latest().get("parts", {})
-
-    def _paths(self, entry: dict, partitions: Collection[str] | None) -> list[str]:
-        return [
-            str(self.folder / path)
-            for path, part in entry.get("parts", {}).items()
-            if partitions is None or part in partitions
-        ]
+    def _resolved(self, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
+        def load(parts: dict[str, str]) -> DataFrame:
+            paths = [path for path in parts if partitions is None or parts[path] in partitions]
+            return self._load(paths, _schema(entry))
+
+        deltas = entry.get("deltas", [])
+        layers = [load(entry["parts"]), *(load(delta["rows"]) for delta in deltas)]
+        rows = layers.pop()
+        for number, layer in enumerate(layers):
+            outlasting = layer.join(self._keys(entry, deltas[number:]), entry["key"], "left_anti")
+            rows = rows.unionByName(outlasting)
+        return rows
+
+    def _fold_deltas(self) -> None:
+        """Make the deltas one, or part of the table once they are half as large as it."""
+        entry = self._journal.latest()
+        only_deltas = entry | {"parts": {}}
+        if 2 * self._size(_writes_in_use(only_deltas)) >= self._size(_writes(entry["parts"])):
+            self.compact()
+            return
+        keys = self._keys(entry, entry["deltas"]).distinct()
+        delta = self._write_delta(self._resolved(only_deltas), entry["key"], keys)
+        self._commit(entry | {"deltas": [delta]}, entry["stamp"])
+
+    def _keys(self, entry: dict, deltas: list[dict]) -> DataFrame:
+        schema = StructType([_schema(entry)[name] for name in entry["key"]])
+        return self._load([path for delta in deltas for path in delta["keys"]], schema)
+
+    def _load(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.folder.spark.range(0).select(*nulls)
+        reader = self._format.reader(self.folder.spark).schema(schema)
+        return reader.load([str(self.folder / path) for path in paths])
 
-    def _commit(self, rows: DataFrame, kept: dict[str, str], stamp: str | int | None) -> None:
-        parts = kept | self._write(rows)
-        self._journal.add({"schema": rows.schema.jsonValue(), "parts": parts, "stamp": stamp})
+    def _size(self, names: Iterable[str]) -> int:
+        return sum((self.folder / name).size() for name in names)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows in as few files per partition as their size allows."""
+        if self._partition is None:
+            return rows.hint("rebalance")
+        marked = rows.withColumn(_PARTITION, self._partition)
+        return marked.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+    def _commit(self, entry: dict, stamp: Stamp) -> None:
+        self._journal.add(entry | {"stamp": stamp})
+        retention.after_commit(self.folder, _writes_in_use(entry))
+
+    def _write_delta(self, rows: DataFrame, key: Sequence[str], keys: DataFrame | None) -> dict:
+        parts = self._write(self._clustered(rows))
+        if keys is None:
+            return {"rows": parts, "keys": list(parts)}
+        key_parts = self._write(keys.select(*key).hint("rebalance"), partitioned=False)
+        return {"rows": parts, "keys": list(key_parts)}
+
+    def _write(self, rows: DataFrame, partitioned: bool = True) -> dict[str, str]:
         """Write to a new subfolder; return the partition that each new path holds."""
         name = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
         target = self.folder / name
-        if self._partition is None:
+        retention.note_own(self.folder, name)
+        if self._partition is None or not partitioned:
             self._format.writer(rows).save(target.path)
             return {name: _UNPARTITIONED}
         writer = self._format.writer(rows.withColumn(_PARTITION, self._partition))
         writer.partitionBy(_PARTITION).save(target.path)
         return {f"{name}/{child}": child.partition("=")[2] for child in target.names()}
+
+
+def _schema(entry: dict) -> StructType:
+    return StructType.fromJson(entry["schema"])
+
+
+def _writes(paths: Iterable[str]) -> set[str]:
+    return {path.partition("/")[0] for path in paths}
+
+
+def _writes_in_use(entry: dict) -> set[str]:
+    of_deltas = (_writes([*delta["rows"], *delta["keys"]]) for delta in entry.get("deltas", ()))
+    return _writes(entry.get("parts", ())).union(*of_deltas)
+
+
+def _similar_smallest(sizes: dict[str, int]) -> set[str]:
+    """The two smallest, and all up to the last that is no larger than the smaller ones together."""
+    names = sorted(sizes, key=sizes.get)
+    fits = (n for n, name in enumerate(names) if sizes[name] <= sum(map(sizes.get, names[:n])))
+    return set(names[: max([1, *fits]) + 1])

@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -28,7 +29,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with _lock:
         # A package that is not a folder was submitted as an archive, which Spark sends by itself.
         if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
-            folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}.zip"
+            folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
             folder.write_bytes(name, _zipped_package())
             context.addPyFile(str(folder / name))
             _supplied_applications.add(context.applicationId)

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallycast.sources.inputs import TABLE_TYPES
@@ -47,3 +48,9 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def stored_row_count(folder: object) -> int:
+    """The rows of all Parquet files that were ever written under a folder."""
+    files = Path(str(folder)).rglob("part-*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)

@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import JSON_LINES, LOSSLESS_CSV, PARQUET
+from tallycast.sources.journal import Journal
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.retention import RETENTION_SETTING
 from tallycast.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_root
 from tests.compare import rows_of
 from tests.samples import ODD_NAMES, day
@@ -44,15 +47,59 @@ def test_a_failed_write_leaves_the_old_contents(spark, table):
     assert (ids(table), table.stamp()) == ([0, 1], "old")
 
 
-def test_other_partitions_keep_their_files(spark, table):
-    table.replace(spark.range(4))
-    even_files = table.read(["0"]).inputFiles()
-    table.replace_partitions(spark.range(7, 8), ["1"])
-    assert ids(table) == [0, 2, 7]
-    assert sorted(table.read(["0"]).inputFiles()) == sorted(even_files)
-
-    table.replace_partitions(spark.range(0), ["0", "1"])
-    assert (ids(table), table.read().dtypes) == ([], [("id", "bigint")])
+def test_a_merge_adds_and_removes_rows_without_touching_stored_files(spark, table):
+    files = table.replace(spark.range(4)).inputFiles()
+    table.merge(spark.range(7, 8), ["id"], replaced=spark.range(1, 8, 2))
+    assert ids(table) == [0, 2, 7] and rows_of(table.read(["1"])) == [(7,)]
+    assert set(files) < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="compact"):
+        table.paths()
+
+    table.merge(spark.range(0), ["id"], replaced=spark.range(8))
+    table.compact()
+    assert (ids(table), table.read().dtypes, table.paths()) == ([], [("id", "bigint")], [])
+
+
+@pytest.mark.parametrize("n_stored", [10, 50_000], ids=["into the table", "into one delta"])
+def test_many_merges_are_folded(spark, out_dir, monkeypatch, setting, n_stored):
+    monkeypatch.setattr("tallycast.sources.table.MAX_DELTAS", 2)
+    setting(RETENTION_SETTING, 0)
+    table = Outputs(spark, out_dir).table("numbers")
+    first_files = table.replace(spark.range(n_stored).withColumn("by", F.lit(0))).inputFiles()
+    for n in range(1, 6):
+        # Each merge is computed from the table, sets two rows and removes the one before them.
+        rows = table.read().where(F.col("id").between(n, n + 1)).withColumn("by", F.lit(n))
+        table.merge(rows, ["id"], replaced=spark.range(n - 1, n + 2))
+    assert rows_of(table.read().where("id < 8")) == [(5, 5), (6, 5), (7, 0)]
+    assert len(table.folder.names()) <= 5 and table.unused_paths() == []
+    assert (first_files[0] in table.read().inputFiles()) == (n_stored > 10)
+
+
+def test_many_appends_leave_a_bounded_number_of_parts(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("tallycast.sources.table.MAX_APPENDS", 3)
+    table = Outputs(spark, out_dir).table("numbers")
+    for batch_id in range(12):
+        table.append_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        assert len(table.paths()) <= 3
+    assert ids(table) == list(range(12))
+
+
+def test_retention_spares_what_it_has_not_seen_written(spark, table, setting):
+    table.replace(spark.range(1))
+    [earlier] = table.folder.names()
+    setting(RETENTION_SETTING, 1)
+    versions = [table.replace(spark.range(n)) for n in (2, 3, 4)]
+    assert earlier in table.folder.names() and len(table.folder.names()) == 3
+    assert versions[1].count() == 3
+
+
+def test_the_newest_journal_entry_is_found_without_a_listing(spark, out_dir, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    reader = Journal(Folder(spark, out_dir))
+    for number in range(20):
+        Journal(Folder(spark, out_dir)).add({"number": number})
+        assert number % 7 or reader.latest() == {"number": number}
+    assert Journal(Folder(spark, out_dir)).latest() == {"number": 19}
 
 
 def test_a_batch_is_appended_only_once(spark, table):
