@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallycast.columns import LAGS, MODEL_INPUTS
 from tallycast.functions import ensembles
 from tallycast.sources.inputs import NODE_TYPES
+from tallycast.sources.scratch import materialize
 
 # Executors need not have this package installed: the arithmetic travels with the tasks.
 cloudpickle.register_pickle_by_value(ensembles)
@@ -76,7 +77,7 @@ class Models:
 
         return _called_once(predict)(self._name(), *MODEL_INPUTS)
 
-    def path(self, n_steps: Column, layout: Layout) -> Column:
+    def path(self, n_steps: Column, layout: Layout, only_last: bool = False) -> Column:
         """The unrounded outputs for the ``n_steps`` days after a seed, each fed back as a lag."""
         split, slots = self._splitter(), layout.value
 
@@ -99,13 +100,13 @@ class Models:
         def forecast(names: pa.Array, *columns: pa.Array) -> pa.Array:
             steps, seed_dates, region_codes, *lag_columns = map(np.asarray, columns)
             lags = np.column_stack(lag_columns)
-            offsets = np.concatenate([[0], np.cumsum(steps)])
+            offsets = np.concatenate([[0], np.cumsum(steps > 0 if only_last else steps)])
             paths = np.empty(offsets[-1])
             for ensemble, rows in split(names):
                 context = context_of(seed_dates[rows], region_codes[rows])
                 days = ensembles.feed_back(ensemble, lags[rows], steps[rows], context)
                 for day, (running, outputs) in enumerate(days):
-                    paths[offsets[rows[running]] + day] = outputs
+                    paths[offsets[rows[running]] + (0 if only_last else day)] = outputs
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), paths)
 
         return _called_once(forecast)(self._name(), n_steps, "seed_date", "region_enc", *LAGS)
@@ -131,7 +132,7 @@ class Models:
         return inputs.mapInArrow(reduce, schema)
 
     def _name(self) -> Column:
-        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.by))
+        return _model_name(self.by)
 
     def _splitter(self, skip_missing: bool = False) -> Callable:
         """A function for tasks that yields each ensemble a batch needs, with its row numbers."""
@@ -149,6 +150,33 @@ class Models:
         return split
 
 
+def model_slices(trees: DataFrame, by: Sequence[str]) -> Iterator[Models]:
+    """Any number of models, in at least one slice, each small enough to be broadcast."""
+    sizes = trees.groupBy(_model_name(by)).agg(F.sum(F.size("left_child")))
+    names, room = [], MAX_NODES
+    for name, n_nodes in sizes.toLocalIterator():
+        if names and n_nodes > room:
+            yield Models(trees.where(_model_name(by).isin(names)), by)
+            names, room = [], MAX_NODES
+        names.append(name)
+        room -= n_nodes
+    yield Models(trees.where(_model_name(by).isin(names)), by)
+
+
+def with_predictions(rows: DataFrame, trees: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``prediction``, applying one slice of the models at a time; null where a row has none."""
+    slices = model_slices(trees, by)
+    rows = rows.withColumn("prediction", next(slices).prediction())
+    for models in slices:
+        prediction = F.coalesce("prediction", models.prediction())
+        rows = materialize(rows).withColumn("prediction", prediction)
+    return rows
+
+
+def _model_name(by: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.col(name).cast("string") for name in by))
+
+
 def _called_once(udf: Callable) -> Callable:
     """Keep Spark from copying the call into a pushed-down filter, which would score rows twice."""
     return udf.asNondeterministic()
