@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import METRICS, PLACE_DAY, SERIES
+from tallycast.columns import CODES, METRICS, PLACE_DAY, SERIES
 from tallycast.operators.cleaning import unkeyed_reports
 from tallycast.operators.concurrency import union_all
 from tallycast.operators.features import feature_rows
 from tallycast.operators.histories import series_histories
-from tallycast.operators.labels import CODE_KEY, count_days, count_rows, country_codes, with_codes
+from tallycast.operators.labels import CODE_KEY, count_days, country_codes, with_codes
 from tallycast.operators.lookups import Lookup
 from tallycast.operators.totals import PROVINCE_GRAIN, Grain, as_series_rows, totals_at_grain
 from tallycast.sources.scratch import materialize
@@ -25,18 +25,26 @@ TOTALS_COLUMNS = (*PLACE_DAY, *METRICS, "update_id")
 
 
 def starting_totals(reports: DataFrame) -> DataFrame:
-    """The totals per province and day, as versions that any update beats."""
+    """The totals per province and day, as versions that any update beats.
+
+    ``revision`` numbers the merge that last changed a row, so that later jobs can catch up.
+    """
     return totals_at_grain(reports, PROVINCE_GRAIN).withColumns(
-        {"last_update": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
+        {
+            "last_update": F.lit(None).cast("timestamp_ntz"),
+            "update_id": F.lit(None).cast("bigint"),
+            "revision": F.lit(0),
+        }
     )
 
 
 def winning_versions(versions: DataFrame) -> DataFrame:
     """The winning row of each place and day. Also works on a stream."""
+    content = (name for name in (*METRICS, *VERSION, "revision") if name in versions.columns)
     # Spark sorts to compare structs, and sorts much faster when a number leads the key.
     return (
         versions.groupBy(F.xxhash64(*PLACE_DAY), *PLACE_DAY)
-        .agg(F.max_by(F.struct(*METRICS, *VERSION), F.struct(*VERSION)).alias("winner"))
+        .agg(F.max_by(F.struct(*content), F.struct(*VERSION)).alias("winner"))
         .select(*PLACE_DAY, "winner.*")
     )
 
@@ -48,59 +56,73 @@ def winners_of(updates: DataFrame) -> Lookup:
 
 def apply_updates(totals: DataFrame, winners: Lookup) -> DataFrame:
     """The totals with each winner inserted, or put in place of an older version."""
-    earlier_winners = winners.join(totals.where(F.col("update_id").isNotNull()), "left_semi")
-    decided = winning_versions(earlier_winners.unionByName(winners.rows))
-    return winners.join(totals, "left_anti").unionByName(decided)
+    contenders = _earlier_winners(totals, winners).unionByName(winners.rows, True)
+    return winners.join(totals, "left_anti").unionByName(winning_versions(contenders))
 
 
 def merge_updates(totals: Table, winners: Lookup) -> None:
-    """Apply the winners to the stored totals, rewriting only the partitions that they fall in."""
-    partitions = totals.partitions_of(winners.rows)
-    totals.replace_partitions(apply_updates(totals.read(partitions), winners), partitions)
+    """Store, as the table's next revision, those winners that beat their stored version."""
+    stamp = totals.stamp()
+    revision = stamp["revision"] + 1
+    earlier = _earlier_winners(totals.read(), winners)
+    beaten = earlier.select(*PLACE_DAY, F.struct(*VERSION).alias("stored"))
+    changes = (
+        winners.rows.join(beaten, list(PLACE_DAY), "left")
+        .where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
+        .withColumn("revision", F.lit(revision))
+    )
+    totals.merge(changes, PLACE_DAY, stamp=stamp | {"revision": revision})
 
 
 def quarantine_updates(quarantine: Table, raw_updates: DataFrame) -> None:
     """Keep each update without a usable key once, as delivered and with the reason."""
-    upsert(quarantine, unkeyed_reports(raw_updates).distinct(), ["update_id"])
+    quarantine.merge(unkeyed_reports(raw_updates).distinct(), ["update_id"])
 
 
 def replace_keys(table: Table, keys: Lookup, rows: DataFrame) -> None:
-    """Remove the stored rows that have one of the keys and add ``rows``, in one commit.
-
-    The keys must determine the table's partition. A table that does not exist yet is created.
-    """
-    if not table.exists():
-        table.replace(rows)
-        return
-    partitions = table.partitions_of(keys.rows)
-    kept = keys.join(table.read(partitions), "left_anti")
-    table.replace_partitions(kept.select(*rows.columns).union(rows), partitions)
+    """Remove the stored rows that have one of the keys and add ``rows``, in one commit."""
+    table.merge(rows, keys.key, keys.rows)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert the rows or replace the stored ones of the same key; return the rows, computed."""
-    changes = Lookup.measure(rows, key)
-    replace_keys(table, changes, changes.rows)
-    return changes.rows
+    rows = materialize(rows)
+    table.merge(rows, key)
+    return rows
 
 
-def refreshed_features(
+def feature_changes(
     features: DataFrame, totals: DataFrame, changes: DataFrame, countries: DataFrame, grain: Grain
 ) -> DataFrame:
-    """The features after ``changes`` were merged into ``totals``.
+    """The feature rows to add (``sign`` 1) and to remove (-1) after ``changes`` to ``totals``.
 
-    Only the series that a change falls in are rebuilt. Other rows keep their values and lags, but
-    get their codes anew, since a new or vanished label renumbers the others.
+    Only the series that a change falls in are rebuilt. Other rows are affected only if a new or
+    vanished label has renumbered their country or region.
     """
     touched = Lookup.of_keys(as_series_rows(changes, grain), SERIES)
-    kept = touched.join(features, "left_anti")
+    untouched = touched.join(features, "left_anti")
     rebuilt = materialize(_touched_histories(totals, changes, grain))
 
-    counts = count_rows(kept).union(count_days(rebuilt))
+    old_codes = materialize(untouched.groupBy(*CODE_KEY, *CODES).agg(F.count("*").alias("n_rows")))
+    counts = old_codes.drop(*CODES).union(count_days(rebuilt))
     codes = country_codes(counts.groupBy(*CODE_KEY).agg(F.sum("n_rows").alias("n_rows")), countries)
-    outdated = set(codes.rows.columns) - set(CODE_KEY)
-    recoded = with_codes(kept.drop(*outdated), codes)
-    return recoded.unionByName(feature_rows(with_codes(rebuilt, codes))).select(*features.columns)
+    moved = Lookup.of_keys(old_codes.join(codes.rows, [*CODE_KEY, *CODES], "left_anti"), CODE_KEY)
+
+    old, new = [touched.join(features, "left_semi")], [feature_rows(with_codes(rebuilt, codes))]
+    if not moved.rows.isEmpty():
+        old.append(moved.join(untouched, "left_semi", spread_by=["province"]))
+        new.append(with_codes(old[-1].drop(*set(codes.rows.columns) - set(CODE_KEY)), codes))
+    signed = (
+        rows.select(*features.columns, F.lit(sign).alias("sign"))
+        for sign, parts in ((-1, old), (1, new))
+        for rows in parts
+    )
+    net = union_all(signed).groupBy(*features.columns).agg(F.sum("sign").alias("sign"))
+    return net.where("sign != 0")
+
+
+def _earlier_winners(totals: DataFrame, winners: Lookup) -> DataFrame:
+    return winners.join(totals.where(F.col("revision") > 0), "left_semi")
 
 
 def _touched_histories(totals: DataFrame, changes: DataFrame, grain: Grain) -> DataFrame:

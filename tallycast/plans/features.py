@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.columns import FEATURE_COLUMNS, MODEL_INPUTS, SERIES_DAY
 from tallycast.operators.countries import with_country_facts
 from tallycast.operators.features import find_lag_columns, with_validation_flag
-from tallycast.operators.labels import count_rows, country_codes, dictionaries
 from tallycast.operators.totals import (
     COUNTRY_GRAIN,
     MIXED_GRAIN,
@@ -16,7 +15,9 @@ from tallycast.operators.totals import (
     positive_values,
 )
 from tallycast.plans.steps import (
+    features_stamp,
     load_country_list,
+    load_dictionaries,
     load_histories,
     load_reports,
     load_training_rows,
@@ -51,9 +52,8 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number each metric's outbreaks, countries and regions, and store the codes in ``labels``."""
-    countries = load_country_list(Inputs(spark, data_dir))
-    codes = country_codes(count_rows(series_values(spark, data_dir)), countries)
-    return Outputs(spark, out_dir).table("labels").replace(dictionaries(codes.rows))
+    labels = load_dictionaries(Inputs(spark, data_dir))
+    return Outputs(spark, out_dir).table("labels").replace(labels)
 
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,8 +61,9 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Confirmed is kept per province; deaths and recovered are summed per country.
     """
-    histories = load_histories(Inputs(spark, data_dir), MIXED_GRAIN)
-    return store_features(Outputs(spark, out_dir).features(), histories).select(*FEATURE_COLUMNS)
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, out_dir).features()
+    stamp = features_stamp(inputs)
+    return store_features(table, load_histories(inputs), stamp).select(*FEATURE_COLUMNS)
 
 
 def build_features_by_country(

@@ -5,18 +5,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallycast.columns import FEATURE_COLUMNS, METRICS
+from tallycast.columns import FEATURE_COLUMNS, METRICS, SERIES_DAY
 from tallycast.operators.cleaning import keyed_reports
 from tallycast.operators.countries import country_list, keep_listed
 from tallycast.operators.features import coded_histories, feature_rows, trainable
 from tallycast.operators.forecasting import COUNTRY_FORECAST_COLUMNS, forecast
+from tallycast.operators.labels import count_rows, country_codes, dictionaries
 from tallycast.operators.lookups import Lookup
 from tallycast.operators.scoring import Layout, Models
 from tallycast.operators.seeds import country_seeds, feature_seeds, latest_seeds
-from tallycast.operators.totals import MIXED_GRAIN, Grain
+from tallycast.operators.totals import MIXED_GRAIN, Grain, positive_values
 from tallycast.operators.updates import (
     apply_updates,
+    feature_changes,
     merge_updates,
     quarantine_updates,
     starting_totals,
@@ -25,7 +28,8 @@ from tallycast.operators.updates import (
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.registry import ModelRegistry
-from tallycast.sources.table import Table
+from tallycast.sources.scratch import stored
+from tallycast.sources.table import Stamp, Table
 
 log = logging.getLogger(__name__)
 
@@ -66,30 +70,50 @@ def load_training_rows(inputs: Inputs) -> DataFrame:
     return trainable(feature_rows(load_histories(inputs)))
 
 
+def load_dictionaries(inputs: Inputs) -> DataFrame:
+    """The codes of the outbreaks, countries and regions that occur in the observations."""
+    counts = count_rows(positive_values(load_reports(inputs), MIXED_GRAIN))
+    return dictionaries(country_codes(counts, load_country_list(inputs)).rows)
+
+
 def load_models(inputs: Inputs) -> Models:
     """The saved models. Raises ``LookupError`` naming any metric that has none."""
     return Models(inputs.model_trees()).require(METRICS)
 
 
-def store_features(table: Table, histories: DataFrame, stamp: str | None = None) -> DataFrame:
+def store_features(table: Table, histories: DataFrame, stamp: Stamp = None) -> DataFrame:
     """Replace the stored feature tables, the country list's other columns included."""
     features = feature_rows(histories)
     others = (name for name in features.columns if name not in FEATURE_COLUMNS)
     return table.replace(features.select(*FEATURE_COLUMNS, *others), stamp)
 
 
+def features_stamp(inputs: Inputs, revision: int = 0) -> dict:
+    """What feature tables reflect: these input files, and the merges up to ``revision``."""
+    return {"inputs": inputs.fingerprint("observations", "countries"), "revision": revision}
+
+
 def open_totals(inputs: Inputs, outputs: Outputs) -> Table:
-    """The stored daily totals, started from the observations if there are none yet."""
-    totals = outputs.daily_totals()
-    if not totals.exists():
-        totals.replace(starting_totals(load_reports(inputs)))
+    """The stored daily totals, summed anew if the observations are not those they came from.
+
+    Updates that were merged before keep their place on top of the new sums.
+    """
+    totals, origin = outputs.daily_totals(), inputs.fingerprint("observations")
+    stamp = totals.stamp() or {}
+    if stamp.get("inputs") != origin:
+        rows, revision = starting_totals(load_reports(inputs)), 0
+        if totals.exists():
+            revision = stamp.get("revision", 0) + 1
+            merged = totals.read().where(F.isnotnull("update_id"))
+            rows = apply_updates(rows, winners_of(merged.withColumn("revision", F.lit(revision))))
+        totals.replace(rows, {"inputs": origin, "revision": revision})
     return totals
 
 
 def updated_totals(inputs: Inputs, outputs: Outputs | None = None) -> DataFrame:
     """The stored totals, or else those of the observations, as the updates would leave them."""
     if outputs is not None and outputs.daily_totals().exists():
-        totals = outputs.daily_totals().read()
+        totals = open_totals(inputs, outputs).read()
     else:
         totals = starting_totals(load_reports(inputs))
     return apply_updates(totals, winners_of(keyed_reports(inputs.updates())))
@@ -104,10 +128,25 @@ def merge_feed(raw_updates: DataFrame, outputs: Outputs) -> Lookup:
 
 
 def open_features(inputs: Inputs, outputs: Outputs) -> Table:
-    """The stored feature tables, built from the observations if there are none yet."""
+    """The stored feature tables, brought up to date with the inputs and all merged updates.
+
+    Tables that came from other input files are built anew. Those that only lag behind the stored
+    totals get the rows that have changed since.
+    """
     features = outputs.features()
-    if not features.exists():
-        store_features(features, load_histories(inputs))
+    totals = open_totals(inputs, outputs) if outputs.daily_totals().exists() else None
+    revision = totals.stamp()["revision"] if totals else 0
+    have, due = features.stamp(), features_stamp(inputs, revision)
+    if have == due:
+        return features
+    rows, countries = totals.read() if totals else load_reports(inputs), load_country_list(inputs)
+    same_inputs = isinstance(have, dict) and have["inputs"] == due["inputs"]
+    if same_inputs and have["revision"] < due["revision"]:
+        since = stored(rows.where(F.col("revision") > have["revision"]))
+        changes = stored(feature_changes(features.read(), rows, since, countries, MIXED_GRAIN))
+        features.merge(changes.where("sign > 0"), SERIES_DAY, changes, due)
+    else:
+        store_features(features, coded_histories(rows, countries, MIXED_GRAIN), due)
     return features
 
 
@@ -115,7 +154,8 @@ def open_models(inputs: Inputs, outputs: Outputs, name: str = "models") -> Model
     """A model registry, with the saved models made current if it is still empty."""
     registry = outputs.models(name)
     if not registry.current():
-        registry.promote(registry.save(inputs.model_trees()), METRICS)
+        release = registry.save(inputs.model_trees(), labels=load_dictionaries(inputs))
+        registry.promote(release, METRICS)
     return registry
 
 

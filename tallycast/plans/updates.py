@@ -10,7 +10,7 @@ from tallycast.operators.labels import code_changes, count_rows, country_codes,
 from tallycast.operators.lookups import Lookup
 from tallycast.operators.seeds import latest_seeds
 from tallycast.operators.totals import MIXED_GRAIN, positive_values
-from tallycast.operators.updates import TOTALS_COLUMNS, refreshed_features, replace_keys
+from tallycast.operators.updates import TOTALS_COLUMNS, replace_keys
 from tallycast.plans.steps import (
     load_country_list,
     load_models,
@@ -43,12 +43,11 @@ def upsert_observations(
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored feature tables up to date, including the later lags and codes affected."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    totals, features = open_totals(inputs, outputs), open_features(inputs, outputs)
-    winners = merge_feed(inputs.updates(), outputs)
-    refreshed = refreshed_features(
-        features.read(), totals.read(), winners.rows, load_country_list(inputs), MIXED_GRAIN
-    )
-    return features.replace(refreshed).select(*FEATURE_COLUMNS)
+    open_totals(inputs, outputs)
+    if not outputs.features().exists():
+        open_features(inputs, outputs)
+    merge_feed(inputs.updates(), outputs)
+    return open_features(inputs, outputs).read().select(*FEATURE_COLUMNS)
 
 
 def refresh_forecasts(
@@ -63,9 +62,11 @@ def refresh_forecasts(
         return published_forecast(seeds, countries, models, horizon)
 
     old = table.read() if table.exists() else table.replace(forecast_of(load_reports(inputs)))
-    new = materialize(forecast_of(updated_totals(inputs, outputs)))
+    old, new = materialize(old), materialize(forecast_of(updated_totals(inputs, outputs)))
     moved = Lookup.of_keys(old.exceptAll(new).union(new.exceptAll(old)), ["metric", "country"])
     replace_keys(table, moved, moved.join(new, "left_semi"))
+    # Other tools read the published files as they are.
+    table.compact()
     return forecast_changes(old, table.read())
 
 

@@ -1,11 +1,15 @@
 """Merging updates into stored totals, features and forecasts."""
 
+import pyarrow.parquet as pq
+
 from tallycast.columns import LAGS
-from tallycast.plans import updates
+from tallycast.plans import features, updates
+from tallycast.plans.steps import open_features, open_totals
 from tallycast.plans.updates_sql import REFRESH_FEATURES_SQL, UPSERT_OBSERVATIONS_SQL
+from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.samples import at, day
+from tests.compare import assert_same_rows, rows_of, run_sql, stored_row_count
+from tests.samples import WORKED_EXAMPLE, arrow_table, at, day, reports
 
 CORRECTIONS = [
     (1, "1/29/20", "Hill", "China", at(2), 200, 4, 2),
@@ -37,12 +41,38 @@ def test_the_latest_version_wins_and_merging_again_changes_nothing(spark, tables
     ]
 
 
-def test_a_later_feed_adds_to_the_stored_totals_and_rewrites_only_its_month(spark, tables, out_dir):
-    january = updates.upsert_observations(spark, tables(observation_updates=CORRECTIONS), out_dir)
-    both = updates.upsert_observations(spark, tables(observation_updates=FEBRUARY), out_dir)
-    assert set(january.inputFiles()) < set(both.inputFiles())
-    all_at_once = tables(observation_updates=CORRECTIONS + FEBRUARY)
-    assert_same_rows(both, run_sql(UPSERT_OBSERVATIONS_SQL, all_at_once))
+def test_merged_updates_outlast_later_feeds_and_new_observations(spark, tables, out_dir):
+    updates.upsert_observations(spark, tables(observation_updates=CORRECTIONS), out_dir)
+    more = WORKED_EXAMPLE["observations"] + reports(("1/29/20", "New", "US", 4, 4, 4), first_id=99)
+    later = tables(observations=more, observation_updates=FEBRUARY)
+    all_at_once = tables(observations=more, observation_updates=CORRECTIONS + FEBRUARY)
+    merged = updates.upsert_observations(spark, later, out_dir)
+    assert_same_rows(merged, run_sql(UPSERT_OBSERVATIONS_SQL, all_at_once))
+
+
+def test_a_small_feed_over_all_months_writes_few_rows(spark, tables, out_dir):
+    days = [(month, n) for month in range(1, 13) for n in range(1, 29)]
+    history = reports(*((f"{m}/{n}/20", name, "US", n, n, n) for m, n in days for name in "abcdef"))
+    feed = [(month, f"{month}/9/20", "a", "US", at(1), 99, 9, 9) for month in range(1, 13)]
+    folder = tables(observations=history, observation_updates=feed)
+    outputs = Outputs(spark, out_dir)
+    stores = [opened(Inputs(spark, folder), outputs) for opened in (open_totals, open_features)]
+    before = [stored_row_count(table.folder) for table in stores]
+
+    refreshed = updates.refresh_features(spark, folder, out_dir)
+    assert_same_rows(refreshed, run_sql(REFRESH_FEATURES_SQL, folder))
+    totals, feature_rows = (stored_row_count(x.folder) - n for x, n in zip(stores, before))
+    assert totals == len(feed) and feature_rows < before[1] / 10
+
+
+def test_a_refresh_catches_up_with_feeds_that_were_only_merged(spark, tables, out_dir):
+    folder = tables(observation_updates=CORRECTIONS)
+    features.build_features(spark, folder, out_dir)
+    updates.upsert_observations(spark, folder, out_dir)
+    name = "observation_updates"
+    pq.write_table(arrow_table(name, FEBRUARY), f"{folder}/{name}.parquet")
+    all_at_once = run_sql(REFRESH_FEATURES_SQL, tables(observation_updates=CORRECTIONS + FEBRUARY))
+    assert_same_rows(updates.refresh_features(spark, folder, out_dir), all_at_once)
 
 
 def test_a_refresh_moves_later_lags_and_renumbers_untouched_rows(spark, tables, out_dir):
