@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from tallycast.columns import METRICS
 from tallycast.functions.dates import date_key
 from tallycast.operators.countries import listed_names
-from tallycast.operators.lookups import size_in_bytes
 
 STATUS_KEY = "success"
-MAX_DOCUMENT_BYTES = 1 << 30
+ERROR_KEY = "error"
 
-
-class DocumentRefused(ValueError):
-    """The reports cannot be written as a single JSON document."""
+# A line of the document that holds a country: its name as a JSON string, and its report.
+_MEMBER = r'(?s)^("(?:[^"\\]++|\\.)*+"):(.*),$'
 
 
 def nest_forecasts(forecasts: DataFrame, countries: DataFrame) -> DataFrame:
@@ -38,29 +36,41 @@ def nest_forecasts(forecasts: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def document_lines(reports: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
-    """The lines of one JSON object that holds every report and ``"success": true``.
+def document_lines(reports: DataFrame, error: str | None = None) -> DataFrame:
+    """The lines of one JSON object that holds every report, one per line, and then the status.
 
-    One document is one file with one writer, so its size is checked first. Reports that are too
-    large for it are still available as one JSON record per country.
+    Countries named like a key of the status are left out. One document is one file, so one task
+    streams these lines to it; the country list and the horizon bound them, not the reports.
     """
-    if not reports.where(F.col("country") == STATUS_KEY).isEmpty():
-        raise DocumentRefused(f"a country named {STATUS_KEY!r} would collide with the status key")
+    status = _status(error)
     entry = F.to_json(F.create_map("country", "report"))
     member = F.concat(F.substr(entry, F.lit(2), F.length(entry) - 2), F.lit(","))
-    members = reports.select(F.lit(1).alias("section"), member.alias("line"))
-    if size_in_bytes(members) > max_bytes:
-        raise DocumentRefused(f"a single document holds at most {max_bytes} bytes")
-
+    members = reports.where(~F.col("country").isin(*status))
     frame = reports.sparkSession.sql(
         "VALUES (0, :head), (2, :tail) AS frame(section, line)",
-        {"head": "{", "tail": f'"{STATUS_KEY}": true}}'},
+        {"head": "{", "tail": json.dumps(status)[1:]},
     )
-    lines = members.unionByName(frame).repartition(1)
+    lines = frame.union(members.select(F.lit(1), member)).repartition(1)
     return lines.sortWithinPartitions("section", "line").select("line")
 
 
-def failure_lines(spark: SparkSession, reason: str) -> DataFrame:
-    """A document that holds no reports, only ``"success": false`` and the reason."""
-    text = json.dumps({STATUS_KEY: False, "error": reason})
-    return spark.range(1, numPartitions=1).select(F.lit(text).alias("line"))
+def failure_lines(spark: SparkSession, error: str) -> DataFrame:
+    """A document that holds no reports, only ``"success": false`` and the error."""
+    return document_lines(spark.sql("SELECT '' AS country, '' AS report LIMIT 0"), error)
+
+
+def parse_document(lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per listed country: its ``report`` in :func:`document_lines`, ``success`` and ``error``."""
+    line = F.col("line")
+    tail = F.from_json(F.concat(F.lit("{"), line), f"{STATUS_KEY} boolean, {ERROR_KEY} string")
+    status = lines.where(line.endswith("}")).select(tail).scalar()
+    name = F.from_json(F.format_string("[%s]", F.regexp_extract(line, _MEMBER, 1)), "array<string>")
+    reports = lines.where(line.endswith(",")).select(
+        F.get(name, 0).alias("country"), F.regexp_extract(line, _MEMBER, 2).alias("report")
+    )
+    listed = listed_names(countries).join(reports, "country", "left")
+    return listed.withColumn("status", status).select("country", "report", "status.*")
+
+
+def _status(error: str | None) -> dict:
+    return {STATUS_KEY: True} if error is None else {STATUS_KEY: False, ERROR_KEY: error}

@@ -14,8 +14,8 @@ from tallycast.operators.features import coded_histories
 from tallycast.operators.forecasting import HORIZON, check_horizon
 from tallycast.operators.scoring import Models
 from tallycast.operators.totals import MIXED_GRAIN, Grain
-from tallycast.plans.forecasts import store_report
 from tallycast.plans.ingest import store_deliveries
+from tallycast.plans.publishing import publishing_failure, store_report
 from tallycast.plans.steps import (
     forecast_stored_features,
     load_country_list,
@@ -48,24 +48,26 @@ def run_from_csv(
     """Turn raw count and country files into feature tables, three models and a JSON forecast.
 
     Each stage reads what the one before it stored. A stage that fails raises ``StageFailed`` and
-    ends the run; the forecast only ever uses the release that this run trained.
+    ends the run, and the JSON then tells of the failure. The forecast only ever uses the release
+    that this run trained.
     """
     check_horizon(horizon)
     outputs = Outputs(spark, out_dir)
-    with stage(outputs, "read"):
-        raw = read_reports_csv(spark, reports_csv, csv_format)
-        countries = country_list(read_countries_csv(spark, countries_csv, csv_format))
-        outputs.table("unreadable_reports").replace(unreadable_reports(raw))
-    with stage(outputs, "features"):
-        histories = coded_histories(keyed_reports(raw), countries, MIXED_GRAIN)
-        features = store_features(outputs.features(), histories)
-    release = train_and_publish(features, outputs, boosting)
-    with stage(outputs, "forecast"):
-        models = Models(outputs.models().read_release(release)).require(METRICS)
-        days = forecast_stored_features(outputs.features(), countries, models, horizon)
-        forecasts = outputs.forecasts().replace(days)
-    with stage(outputs, "report"):
-        store_report(forecasts, countries, outputs)
+    with publishing_failure(outputs):
+        with stage(outputs, "read"):
+            raw = read_reports_csv(spark, reports_csv, csv_format)
+            countries = country_list(read_countries_csv(spark, countries_csv, csv_format))
+            outputs.table("unreadable_reports").replace(unreadable_reports(raw))
+        with stage(outputs, "features"):
+            histories = coded_histories(keyed_reports(raw), countries, MIXED_GRAIN)
+            features = store_features(outputs.features(), histories)
+        release = train_and_publish(features, outputs, boosting)
+        with stage(outputs, "forecast"):
+            models = Models(outputs.models().read_release(release)).require(METRICS)
+            days = forecast_stored_features(outputs.features(), countries, models, horizon)
+            forecasts = outputs.forecasts().replace(days)
+        with stage(outputs, "report"):
+            store_report(forecasts, countries, outputs)
     return forecasts
 
 
