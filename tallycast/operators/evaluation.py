@@ -1,6 +1,6 @@
 """Measuring how far models and forecasts are off."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +79,12 @@ def error_summary(scored: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def backtest_pairs(histories: DataFrame, models: Models, horizon: int = HORIZON) -> DataFrame:
+def backtest_pairs(
+    histories: DataFrame,
+    models: Models,
+    horizon: int = HORIZON,
+    seed_columns: Callable[[Column], dict[str, Column]] = seed_at,
+) -> DataFrame:
     """Forecast from each series' last row of every month, and pair the days with their actuals.
 
     Each origin carries the next ``horizon`` entries of its own history, so no join is needed.
@@ -94,7 +99,7 @@ def backtest_pairs(histories: DataFrame, models: Models, horizon: int = HORIZON)
         later = F.arrays_zip(
             F.slice("dates", index + 2, horizon), F.slice("values", index + 2, horizon)
         )
-        return {**seed_at(index), "later": later}
+        return {**seed_columns(index), "later": later}
 
     paths = with_path(rows_where(histories, is_origin, origin), models, horizon)
     return (

@@ -55,7 +55,7 @@ def forecast_day(seeds: DataFrame, models: Models, target: datetime.date) -> Dat
     return (
         seeds.withColumn("n_steps", F.datediff(F.lit(target), "seed_date"))
         .where(F.col("n_steps") > 0)
-        .withColumn("raw", F.element_at(models.path(F.col("n_steps"), Layout.ALIGNED), -1))
+        .withColumn("raw", models.path(F.col("n_steps"), Layout.ALIGNED, only_last=True)[0])
         .withColumn("forecast", F.ceil("raw"))
     )
 

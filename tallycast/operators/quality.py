@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import METRICS, PLACE_DAY
+from tallycast.columns import METRICS, N_LAGS, PLACE_DAY, SERIES
 from tallycast.functions.numbers import is_missing
 from tallycast.operators.cleaning import COUNTRY_ALIASES, has_key, has_unreadable_date, with_date
 from tallycast.operators.countries import listed_names
+from tallycast.operators.histories import value_at
 
 # A report with an issue in one of these columns never reaches the features.
 _KEY_COLUMNS = ("observation_date", "country")
@@ -44,6 +45,26 @@ def cleaning_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def modelling_counts(totals: DataFrame) -> DataFrame:
+    """Per metric: its daily totals, the positive ones, and those of them whose lags vary."""
+
+    def has_varying_lags(_: Column, index: Column) -> Column:
+        lags = [value_at(index - back) for back in range(1, N_LAGS + 1)]
+        return F.least(*lags) != F.greatest(*lags)
+
+    days = F.sort_array(F.collect_list(F.when(F.col("value") > 0, F.struct("date", "value"))))
+    return (
+        totals.groupBy(*SERIES)
+        .agg(F.count("*").alias("n_days"), days["value"].alias("values"))
+        .groupBy("metric")
+        .agg(
+            F.sum("n_days").alias("n_summed"),
+            F.sum(F.size("values")).alias("n_positive"),
+            F.sum(F.size(F.filter("values", has_varying_lags))).alias("n_trainable"),
+        )
+    )
+
+
 def repeated_reports(reports: DataFrame, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """The places and days with several reports, and how much those reports differ.
 

@@ -5,6 +5,7 @@ from tallycast.plans.forecasts_sql import (
     ALIGNED_SLOTS,
     FORECAST_COUNTRIES_SQL,
     LEAVES_SQL,
+    PROVINCE_STEPS_SQL,
     reaches_leaf_sql,
     steps_sql,
 )
@@ -90,3 +91,31 @@ SELECT metric, step, count(*) AS n_pairs, avg(abs(forecast - actual)) AS mae,
 FROM ({BACKTEST_PAIRS_SQL})
 GROUP BY metric, step
 """
+
+SELECTED_FORECASTS_SQL = f"""
+WITH days AS MATERIALIZED (
+    SELECT metric, country, province, date, value, value - first(value) OVER recent AS change,
+           greatest(date - first(date) OVER recent, 1) AS change_days
+    FROM ({BUILD_FEATURES_BY_PROVINCE_SQL})
+    WINDOW recent AS (PARTITION BY metric, country, province ORDER BY date ROWS 5 PRECEDING)
+), numbers AS MATERIALIZED (
+    SELECT is_past, metric, country, province, step, steps.date, unnest([1, 2, 3]) AS choice,
+           unnest([forecast, ceil(value), ceil(value + step * change / change_days)]) AS number
+    FROM (
+        SELECT true AS is_past, * FROM ({steps_sql(MONTH_END_ROWS_SQL, ALIGNED_SLOTS)})
+        UNION ALL SELECT false, * FROM ({PROVINCE_STEPS_SQL})
+    ) steps JOIN days USING (metric, country, province)
+    WHERE days.date = seed_date
+), best AS (
+    SELECT metric, country, province, choice AS chosen, count(*) AS n_pairs,
+           avg(abs(number - value)) AS mae
+    FROM numbers JOIN days USING (metric, country, province, date)
+    WHERE is_past
+    GROUP BY metric, country, province, choice
+    QUALIFY row_number() OVER (PARTITION BY metric, country, province ORDER BY mae, chosen) = 1
+)
+SELECT metric, country, province, step, date, ['model', 'flat', 'trend'][choice] AS method,
+       coalesce(n_pairs, 0) AS n_pairs, mae, CAST(number AS BIGINT) AS forecast
+FROM numbers LEFT JOIN best USING (metric, country, province)
+WHERE NOT is_past AND choice = coalesce(chosen, 1)
+"""

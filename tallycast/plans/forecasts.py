@@ -1,7 +1,6 @@
 """Jobs that forecast from the saved models."""
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,8 @@ from tallycast.operators.forecasting import (
     roll_up,
     with_path,
 )
-from tallycast.operators.reports import (
-    DocumentRefused,
-    document_lines,
-    failure_lines,
-    nest_forecasts,
-)
 from tallycast.operators.seeds import country_seeds, latest_seeds, seed_share
+from tallycast.operators.selection import best_method_forecasts
 from tallycast.operators.totals import COUNTRY_GRAIN, PER_PROVINCE, PROVINCE_GRAIN
 from tallycast.plans.steps import (
     country_total_forecast,
@@ -40,12 +34,9 @@ from tallycast.plans.steps import (
     load_models,
     open_features,
 )
-from tallycast.sources.formats import JSON_LINES, TEXT
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 
-log = logging.getLogger(__name__)
-
 TARGET_DATE = datetime.date(2021, 3, 31)
 ISSUE_CUTOFF = datetime.datetime(2020, 12, 25)
 
@@ -61,7 +52,7 @@ def forecast_countries(
 ) -> DataFrame:
     """Make the published forecast of every listed country, feeding each day back in as a lag.
 
-    It reads the feature tables stored in ``out_dir``, and builds them if there are none. Confirmed
+    It reads the feature tables stored in ``out_dir``, first bringing them up to date. Confirmed
     starts from a country's last province by name, and month and week reach the models one slot
     earlier than in training; :func:`forecast_country_totals` has neither quirk.
     """
@@ -71,34 +62,6 @@ def forecast_countries(
     return forecast_stored_features(features, load_country_list(inputs), models, horizon)
 
 
-def store_report(forecasts: DataFrame, countries: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write ``report``, a JSON record per country, and ``report_document``; return the records.
-
-    If the single document is refused, a notice takes its place, so that nobody goes on reading
-    the document of an earlier run. The records are complete either way.
-    """
-    records = outputs.table("report", file_format=JSON_LINES)
-    reports = records.replace(nest_forecasts(forecasts, countries))
-    try:
-        lines = document_lines(reports)
-    except DocumentRefused as refusal:
-        log.error("the single document was refused: %s", refusal)
-        lines = failure_lines(reports.sparkSession, str(refusal))
-    outputs.table("report_document", file_format=TEXT).replace(lines)
-    return reports
-
-
-def export_forecast_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON
-) -> DataFrame:
-    """Publish the country forecast as nested JSON: country, then metric, then date, then count."""
-    forecasts = forecast_countries(spark, data_dir, out_dir, horizon)
-    countries = load_country_list(Inputs(spark, data_dir))
-    return store_report(forecasts, countries, Outputs(spark, out_dir)).select(
-        "country", F.size("report").alias("n_metrics"), F.to_json("report").alias("report")
-    )
-
-
 def forecast_country_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
@@ -134,6 +97,16 @@ def forecast_provinces(
     return table.replace(forecasts.select(*PROVINCE_FORECAST_COLUMNS))
 
 
+def select_series_forecasts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = HORIZON
+) -> DataFrame:
+    """Publish per province the model's, a flat or a trend forecast, whichever has done best."""
+    inputs = Inputs(spark, data_dir)
+    models, histories = load_models(inputs), load_histories(inputs, PROVINCE_GRAIN)
+    table = Outputs(spark, out_dir).table("selected_forecasts")
+    return table.replace(best_method_forecasts(histories, models, horizon))
+
+
 def forecast_to_target_date(
     spark: SparkSession, data_dir: str, target: datetime.date = TARGET_DATE
 ) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from tallycast.columns import METRICS
 from tallycast.operators.cleaning import clean_reports
 from tallycast.operators.countries import with_closest_listed
-from tallycast.operators.features import trainable
-from tallycast.operators.histories import lagged_rows, series_histories
+from tallycast.operators.histories import series_histories
 from tallycast.operators.quality import (
     cleaning_counts,
     country_coverage,
+    modelling_counts,
     repeated_reports,
     report_issues,
     unlisted_names,
 )
+from tallycast.operators.repair import repaired_days
 from tallycast.operators.series_checks import decreases, gaps, plateaus, profiles, spikes
-from tallycast.operators.totals import MIXED_GRAIN, positive_values, series_totals
+from tallycast.operators.totals import MIXED_GRAIN, PROVINCE_GRAIN, positive_values, series_totals
 from tallycast.plans.steps import load_country_list, load_reports
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
@@ -53,20 +54,10 @@ def suggest_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows lost at each stage between the raw reports and the training set."""
     inputs = Inputs(spark, data_dir)
-    reports = load_reports(inputs)
     metric = F.explode(F.lit(list(METRICS))).alias("metric")
     cleaned = cleaning_counts(inputs.observations()).select(metric, "*")
-    summed = (
-        series_totals(reports, MIXED_GRAIN)
-        .groupBy("metric")
-        .agg(F.count("*").alias("n_summed"), F.count_if(F.col("value") > 0).alias("n_positive"))
-    )
-    selected = (
-        trainable(lagged_rows(series_histories(reports, MIXED_GRAIN)))
-        .groupBy("metric")
-        .agg(F.count("*").alias("n_trainable"))
-    )
-    return cleaned.join(summed, "metric", "left").join(selected, "metric", "left").fillna(0)
+    modelled = modelling_counts(series_totals(load_reports(inputs), MIXED_GRAIN))
+    return cleaned.join(modelled, "metric", "left").fillna(0)
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +85,11 @@ def plateau_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return plateaus(_histories(spark, data_dir))
 
 
+def repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every province a daily history without gaps or decreases, with the least change."""
+    reports = load_reports(Inputs(spark, data_dir))
+    return repaired_days(series_histories(reports, PROVINCE_GRAIN))
+
+
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_histories(load_reports(Inputs(spark, data_dir)), MIXED_GRAIN)

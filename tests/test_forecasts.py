@@ -1,17 +1,12 @@
-"""Recursive forecasts, early stopping and the JSON report."""
-
-import json
-from pathlib import Path
+"""Recursive forecasts, early stopping and the choice of a method."""
 
 import pytest
 
 from tallycast.operators.evaluation import early_stopping
-from tallycast.operators.reports import document_lines
 from tallycast.plans import evaluation, forecasts
-from tallycast.sources.formats import JSON_LINES
 from tallycast.sources.outputs import Outputs
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import WORKED_EXAMPLE, at, day, listing
+from tests.samples import WORKED_EXAMPLE, at, day, reports
 
 
 def test_the_published_forecast_of_the_worked_example(spark, worked_dir):
@@ -101,32 +96,42 @@ def test_published_models_replace_earlier_ones_and_keep_their_labels(spark, work
     assert rows_of(regions, "label", "code", "n_rows") == [("ASIA", 0, 4), ("Others", 1, 1)]
 
 
-def read_lines(outputs: Outputs, name: str) -> list[str]:
-    [folder] = outputs.table(name).paths()
-    return [line for part in Path(folder).glob("part-*") for line in part.read_text().split("\n")]
+def test_a_folder_that_other_tables_filled_gives_no_stale_forecast(spark, tables, out_dir):
+    forecasts.forecast_countries(spark, tables(), out_dir)
+    other = tables(observations=reports(("5/1/20", None, "US", 9, 0, 0)))
+    days = forecasts.forecast_countries(spark, other, out_dir, horizon=1)
+    assert rows_of(days) == [("confirmed", "United States", 1, day(5, 2), 30.5, 31)]
+    files = Outputs(spark, out_dir).features().paths()
+    forecasts.forecast_countries(spark, other, out_dir)
+    assert Outputs(spark, out_dir).features().paths() == files
 
 
-def test_both_json_forms_hold_the_returned_reports(spark, data_dir, out_dir):
-    forecasts.export_forecast_report(spark, data_dir, out_dir, horizon=5)
-    returned = forecasts.export_forecast_report(spark, data_dir, out_dir, horizon=2)
-    expected = {row.country: json.loads(row.report) for row in returned.collect()}
-    assert {} in expected.values()
-    assert list(expected['a "b", c']["Deaths"]) == ["2020-12-28 00:00:00", "2020-12-29 00:00:00"]
+def test_the_share_of_the_seed_province(spark, tables):
+    days = [("1/1/20", "a", 30), ("1/2/20", "a", 90), ("1/1/20", "b", 10), ("1/5/20", "ab", 7)]
+    folder = tables(observations=reports(*((d, name, "US", n, 0, 0) for d, name, n in days)))
+    assert rows_of(forecasts.seed_province_share(spark, folder)) == [
+        ("United States", "b", day(1, 1), 10, 3, 40, 0.25)
+    ]
 
-    outputs = Outputs(spark, out_dir)
-    records = [json.loads(line) for line in read_lines(outputs, "report") if line]
-    assert len(records) == len(expected)
-    assert {record["country"]: record["report"] for record in records} == expected
-    document = json.loads("".join(read_lines(outputs, "report_document")))
-    assert document == expected | {"success": True}
-    with pytest.raises(ValueError, match="single document"):
-        document_lines(outputs.table("report", file_format=JSON_LINES).read(), max_bytes=100)
 
+def test_a_country_is_set_beside_the_provinces_that_reach_the_day(spark, worked_dir):
+    # Hill is forecast for 31 January and 1 February, Shore for 30 and 31 January; all give 31.
+    days = forecasts.reconcile_forecasts(spark, worked_dir, horizon=2)
+    assert rows_of(days.where("metric = 'confirmed' AND country = 'China'")) == [
+        ("confirmed", "China", day(1, 31), 1, 31, 2, 62, -31),
+        ("confirmed", "China", day(2, 1), 2, 31, 1, 31, 0),
+    ]
 
-def test_a_country_named_success_gets_a_record_but_no_document(spark, tables, out_dir):
-    folder = tables(countries=listing(("success", "ASIA")))
-    forecasts.export_forecast_report(spark, tables(), out_dir)
-    returned = forecasts.export_forecast_report(spark, folder, out_dir)
-    assert rows_of(returned) == [("success", 0, "{}")]
-    document = json.loads("".join(read_lines(Outputs(spark, out_dir), "report_document")))
-    assert list(document) == ["success", "error"] and document["success"] is False
+
+def test_each_series_gets_the_method_that_did_best(spark, tables):
+    dates = ("1/28/20", "1/31/20", "2/3/20")
+    values = {"rising": (100, 101, 102), "still": (90, 90, 90), "tied": (31, 31, 31), "new": (9,)}
+    days = ((d, name, "US", n, 0, 0) for name in values for d, n in zip(dates, values[name]))
+    chosen = forecasts.select_series_forecasts(spark, tables(observations=reports(*days)))
+    third_day = chosen.where("step = 3")
+    assert rows_of(third_day, "province", "method", "n_pairs", "mae", "forecast") == [
+        ("new", "model", 0, None, 31),
+        ("rising", "trend", 1, 0, 103),
+        ("still", "flat", 1, 0, 90),
+        ("tied", "model", 1, 0, 31),
+    ]
