@@ -30,7 +30,7 @@ def maintain_country_totals(raw: DataFrame, outputs: Outputs) -> DataStreamWrite
     """Keep the table ``country_totals`` equal to the sums of all reports so far."""
 
     def store(changed: DataFrame, _: int) -> None:
-        upsert(outputs.table("country_totals"), changed, _COUNTRY_DAY)
+        outputs.table("country_totals").merge(changed, _COUNTRY_DAY)
 
     totals = daily_totals(keyed_reports(raw), PER_COUNTRY)
     return batch_writer(totals, outputs, "country_totals", store)

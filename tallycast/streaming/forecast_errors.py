@@ -21,8 +21,8 @@ def maintain_forecast_errors(
 ) -> DataStreamWriter:
     """Keep in ``forecast_errors`` a row for each forecast whose latest actual is above zero.
 
-    The stream's state is the winning update of each place and day. It outlasts a removed error
-    row, so an older version that arrives later cannot bring the row back.
+    The stream's state is the winning update of each place and day that has a forecast. It
+    outlasts a removed error row, so an older version that arrives later cannot bring the row back.
     """
 
     def score(changed: DataFrame, _: int) -> None:
@@ -35,7 +35,8 @@ def maintain_forecast_errors(
         )
         replace_keys(outputs.per_month("forecast_errors"), winners, errors)
 
-    return batch_writer(winning_versions(keyed_reports(updates)), outputs, "forecast_errors", score)
+    actuals = Lookup.of_keys(forecasts, PLACE_DAY).join(keyed_reports(updates), "left_semi")
+    return batch_writer(winning_versions(actuals), outputs, "forecast_errors", score)
 
 
 def stream_forecast_errors(

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.journal import Journal
-from tallycast.sources.scratch import scratch_folder
+from tallycast.sources.scratch import is_local, scratch_folder
 
 BATCHES = 3
+# A stream keeps this number for life, so set it for the size that its state will reach.
+STATE_PARTITIONS_SETTING = "spark.tallycast.statePartitions"
 
+_LOCAL_STATE_PARTITIONS = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -20,25 +23,40 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     landing: Folder,
     batches: int = BATCHES,
+    in_order_of: str | None = None,
 ) -> None:
     """Deliver all rows to ``landing`` in batches, and wait until the job has handled each.
 
-    Rows are dealt to batches by a hash of their first column, so they arrive far out of order. The
-    job is stopped after the first batch and resumes from its checkpoint. A second replay to the
-    same folder deals the rows as the first did, and delivers only the batches still missing.
+    With ``in_order_of``, a timestamp column, batches of about equal size follow that time, nulls
+    first. Otherwise rows are dealt by a hash of their first column, and arrive far out of order.
+    The job is stopped after the first batch and resumes from its checkpoint.
+
+    A second replay to the same folder deals the rows as the first did, and delivers only the
+    batches still missing. It raises ``ValueError`` if the rows are not the same.
     """
     spark = rows.sparkSession
-    staging, dealing = scratch_folder(spark, "replay"), Journal(landing / "_journal")
-    if not dealing.latest():
-        dealing.add({"batches": batches})
-    batch = F.pmod(F.xxhash64(rows.columns[0]), F.lit(dealing.latest()["batches"]))
+    staging, journal = scratch_folder(spark, "replay"), Journal(landing / "_journal")
+    dealing = journal.latest()
+    if in_order_of is None:
+        batch = F.pmod(F.xxhash64(rows.columns[0]), F.lit(dealing.setdefault("batches", batches)))
+    else:
+        time = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970'"), in_order_of)
+        if not dealing:
+            ends = F.percentile_approx(time, [n / batches for n in range(1, batches + 1)])
+            dealing["ends"] = rows.agg(ends).first()[0] or [0]
+        batch = F.size(F.filter(F.lit(dealing["ends"]), lambda end: time > end))
+    digest = str(rows.agg(F.sum(F.hash(*rows.columns))).first()[0])
+    if dealing.setdefault("digest", digest) != digest:
+        raise ValueError(f"{landing} holds the replay of other rows; choose a new output folder")
+    journal.add(dealing)
+
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(staging.path)
     if not staging.names():
         # Without rows the job still gets one batch, in which it creates its tables.
         rows.write.parquet(str(staging / "batch=0"))
 
     delivered = landing.names()
-    pending = [name for name in staging.names() if name not in delivered]
+    pending = sorted((name for name in staging.names() if name not in delivered), key=len)
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     for names in (pending[:1], pending[1:]):
         query = _start(spark, job(reader.parquet(landing.path)))
@@ -52,13 +70,14 @@ def replay(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with at most one shuffle partition per core.
+    """Start a stream with its own number of shuffle partitions, which it copies at its start.
 
-    Batch jobs can ask for many more, because Spark merges the small ones. It cannot merge state
-    partitions, and commits each of them in every batch. The stream copies the setting at its start.
+    Spark cannot merge state partitions, and commits each of them in every batch. Without the
+    setting, a cluster uses its usual number, and a local session only a few.
     """
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    default = min(usual, _LOCAL_STATE_PARTITIONS) if is_local(spark) else usual
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
     try:
         return writer.start()
     finally:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallycast.columns import N_LAGS, PLACE, SERIES
 from tallycast.operators.cleaning import keyed_reports
 from tallycast.operators.histories import date_at, last_index, value_at
+from tallycast.operators.lookups import Lookup
 from tallycast.operators.totals import MIXED_GRAIN, Grain, series_totals
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
@@ -20,26 +21,20 @@ from tallycast.sources.scratch import materialize
 from tallycast.streaming.replay import BATCHES, replay
 from tallycast.streaming.sinks import batch_writer
 
-# A batch rewrites only the buckets of the countries in it. Fixed for the life of a table.
-_BUCKETS = 16
-
 
 def maintain_series_state(
     raw: DataFrame, outputs: Outputs, grain: Grain = MIXED_GRAIN
 ) -> DataStreamWriter:
-    """Add each batch to the table ``series_state``, exactly once."""
-    bucket = F.pmod(F.xxhash64("country"), F.lit(_BUCKETS))
-    table = outputs.table("series_state", bucket)
+    """Add each batch to the table ``series_state``, exactly once, writing only its own series."""
+    table = outputs.table("series_state")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
         totals = materialize(_totals_by_day(keyed_reports(batch), grain))
-        buckets = table.partitions_of(totals)
         if table.exists():
-            totals = _added(table.read(buckets), totals)
-        states = _with_state(totals).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        table.replace_partitions(states.drop("bucket"), buckets, batch_id)
+            totals = _added(Lookup.of_keys(totals, SERIES).join(table.read(), "left_semi"), totals)
+        table.merge(_with_state(totals), SERIES, stamp=batch_id)
 
     return batch_writer(raw, outputs, "series_state", advance)
 
@@ -80,7 +75,7 @@ def _added(stored: DataFrame, additions: DataFrame) -> DataFrame:
         return F.coalesce(old + new, old, new)
 
     totals = F.coalesce(F.map_zip_with("totals", "added", add), "totals", "added")
-    both = stored.join(additions.withColumnRenamed("totals", "added"), list(SERIES), "full")
+    both = stored.join(additions.withColumnRenamed("totals", "added"), list(SERIES), "right")
     return both.select(*SERIES, totals.alias("totals"))
 
 
