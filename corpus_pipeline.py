@@ -46,8 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and decode it again to confirm that its ids lose nothing."""
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return default_tokenizer(spark).round_trip(docs).select(
         "doc_id",
         "lang",
         "source",
