@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged
-from tallycast.llm.rows import text_or_empty
+from tallycast.llm.rows import text_or_empty, unused_name
 from tallycast.sources.workers import prepare_workers
 
 # Splits a text into the pieces within which tokens merge: contractions, words, numbers, other
@@ -97,10 +97,20 @@ class Vocabulary:
         return Ragged(data, token_offsets[offsets]).pack()
 
     def _pack(self, text: str) -> bytes:
-        tokens = []
-        for piece in _PIECE.findall(text):
-            data = piece.encode().decode("latin-1")
-            tokens += [data] if data in self._ranks else self._backtrack(data)
+        return b"".join(map(self._pack_piece, _PIECE.findall(text)))
+
+    def _pack_word(self, word: str) -> bytes:
+        """The ids of a space and what follows it up to the next one."""
+        if word.isascii() and word.isalpha():
+            return self._pack_piece(" " + word)
+        first, *others = _PIECE.findall(" " + word)
+        if not others:
+            return self._pack_piece(first)
+        return self._packed_words[first[1:]] + b"".join(map(self._pack_piece, others))
+
+    def _pack_piece(self, piece: str) -> bytes:
+        data = piece.encode().decode("latin-1")
+        tokens = [data] if data in self._ranks else self._backtrack(data)
         return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
 
     def _backtrack(self, data: str) -> list[str]:
@@ -143,7 +153,7 @@ class Vocabulary:
 
     @functools.cached_property
     def _packed_words(self) -> _Memo:
-        return _Memo(lambda word: self._pack(" " + word))
+        return _Memo(self._pack_word)
 
     @functools.cached_property
     def _fitting_pairs(self) -> _Memo:
@@ -176,9 +186,7 @@ class Tokenizer:
         def encode_texts(texts: pa.Array) -> pa.Array:
             return pa.array(map(vocabulary.value.encode, texts.to_pylist()), pa.binary())
 
-        n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint")
-        encoded = docs.withColumn("token_ids", encode_texts(text_or_empty()))
-        return encoded.withColumn("n_tokens", n_tokens)
+        return _counted(docs.withColumn("token_ids", encode_texts(text_or_empty())))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids``. An id that has no token is an error."""
@@ -189,3 +197,22 @@ class Tokenizer:
             return vocabulary.value.decode(packed_ids)
 
         return encoded.withColumn("decoded", decode_ids(F.coalesce("token_ids", F.lit(b""))))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode`` of ``encode`` in one call, so that a task needs one Python worker, not two."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("token_ids binary, decoded binary")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = pa.array(map(vocabulary.value.encode, texts.to_pylist()), pa.binary())
+            decoded = vocabulary.value.decode(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        both = unused_name(docs, "both")
+        coded = docs.withColumn(both, encode_and_decode.asNondeterministic()(text_or_empty()))
+        parts = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+        return _counted(coded.withColumns(parts).drop(both))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint"))

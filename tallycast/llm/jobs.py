@@ -3,7 +3,7 @@
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm import byte_bpe, pii, sharding
@@ -66,7 +66,7 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode every document and decode it again; return the count and digests of both results."""
     tokenizer = default_tokenizer(spark, rank_file)
-    return tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents"))).select(
+    return tokenizer.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -115,13 +115,13 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document. Counts and digest cover the undisguised finds."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
     plain = F.filter("pii", lambda span: ~span["disguised"])
-    counts = (
-        (F.size(plain) - F.size(F.array_remove(plain["kind"], kind))).cast("bigint").alias(f"n_{kind}")
-        for kind in pii.KINDS
-    )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("bigint")
+
     return found.select(
         "doc_id",
-        *counts,
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
         F.sha2(pii.describe_spans(plain), 256).alias("base_sha256"),
         pii.describe_spans(F.col("pii")).alias("spans"),
     )

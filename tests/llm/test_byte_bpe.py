@@ -24,7 +24,7 @@ PIECES = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u200b'.!7٣²sé語😀\0", "  ", "'ll
 
 
 def merging(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 MERGING = merging(RANKS)
@@ -77,6 +77,7 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert [row.decoded.decode() for row in rows] == [text or "" for text in texts]
     assert [row.n_tokens for row in rows[:2]] == [0, 0]
     assert_clashes_kept(rows)
+    assert tokenizer.round_trip(docs).collect() == rows
     assert tokenizer.decode(docs.withColumn("token_ids", F.lit(None))).first().decoded == b""
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).isEmpty()
 
