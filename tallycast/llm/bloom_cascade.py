@@ -3,7 +3,7 @@
 The first filter holds the listed keys. The second holds the keys of the universe that passed the
 first by mistake, the third the listed keys that passed the second, and so on until no mistake is
 left. A key of the universe is listed exactly if it passes an odd number of filters in a row
-(Larisch et al., "CRLite", 2017). Keys outside the universe get no such promise.
+(Larisch et al., 2017). Keys outside the universe get no such promise.
 """
 
 import math

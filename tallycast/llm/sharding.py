@@ -1,7 +1,7 @@
 """Even and stable placement of rows in shards, through a permutation-filled lookup table.
 
 Every shard has its own order of preference over the slots of a table of prime size, and shards
-take turns claiming their next free slot (Eisenbud et al., "Maglev", 2016). So their numbers of
+take turns claiming their next free slot (Eisenbud et al., 2016). So their numbers of
 slots differ by at most one, and adding or removing a shard moves few rows between the others.
 """
 
