@@ -22,9 +22,11 @@ from tallycast.sources.scratch import stored
 VIEWS = ("content", "metadata")
 
 _TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
-# Few enough that each occurs in many labelled documents; the solver crawls on rare features.
+# Few enough that each occurs in many labelled documents.
 _CONTENT_FEATURES = 1 << 12
 _METADATA_FEATURES = 1 << 12
+# Standardising makes rare features as loud as common ones; the lasso silences those that are noise.
+_LASSO_SHARE = 0.5
 _HELD_OUT_ONE_IN = 4
 _EXAMPLES_PER_TASK = 5_000
 
@@ -42,7 +44,7 @@ class CoTraining:
     max_labelled: int = 20_000
     batch_size: int = 2_000
     confidence: float = 0.9
-    regularization: float = 1e-4
+    regularization: float = 0.01
     max_iterations: int = 20
 
 
@@ -218,7 +220,7 @@ def _fit_views(lessons: DataFrame, held_out: DataFrame, settings: CoTraining) ->
             probabilityCol="",
             regParam=settings.regularization,
             maxIter=settings.max_iterations,
-            standardization=False,
+            elasticNetParam=_LASSO_SHARE,
         )
         model = learner.fit(rows.repartition(1 + rows.count() // _EXAMPLES_PER_TASK))
         return View(name, model, Calibration.fit(View(name, model).score(held_out), [name]))

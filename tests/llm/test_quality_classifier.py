@@ -14,12 +14,12 @@ LABELS = {"doc_id": pa.int64(), "quality": pa.int32()}
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark):
     # Made-up spam. It all comes from one source, but only that about pills is labelled.
-    def spam(n: int, pitch: str, source: str = "farm") -> tuple:
-        return n, prose(n).replace(" ", f" {pitch} ", 30), "en", source
+    def page(n: int, topic: str, source: str) -> tuple:
+        return n, prose(n).replace(" ", f" {topic} ", 30), "en", source
 
-    docs = [(n, prose(n, 110)) for n in range(400)]
-    docs += [spam(n, "pills" if n < 500 else "casino") for n in range(400, 600)]
-    docs += [spam(600, "casino", "web"), docs[0], (None, None, None, None), (601, "")]
+    docs = [page(n, "music", "web") for n in range(400)]
+    docs += [page(n, "pills" if n < 500 else "poker", "farm") for n in range(400, 600)]
+    docs += [page(600, "poker", "elsewhere"), docs[0], (None, None, None, None), (601, "")]
     docs += [(602, " ".join(words(1, 100_000)))]
     votes = [*((n, 1) for n in range(100)), *((n, 0) for n in range(400, 500))]
     labels = table(spark, LABELS, [*votes, (0, 1), (1, 0), (2, None), (None, 0), (9_999, 0)])
@@ -30,7 +30,7 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     taught = {row.doc_id: row for row in rows}
     assert all(taught[n].kept == (n < 400) for n in range(600))
     untaught = score_quality(corpus, labels, CoTraining(rounds=0)).where("doc_id = 600").first()
-    assert taught[600].content_score < untaught.content_score / 2
+    assert taught[600].content_score < 0.1 and untaught.content_score > 0.3
 
 
 def test_only_undisputed_confident_labels_pass_to_the_other_view(spark):
@@ -62,3 +62,6 @@ def test_held_out_accuracy_on_the_shared_corpus(spark, corpus_dir):
     unseen = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     kept_share = unseen.groupby("quality").kept.mean()
     assert kept_share[1] > 0.97 and kept_share[0] < 0.2
+    for view in ("content_score", "metadata_score"):
+        means = unseen.groupby("quality")[view].mean()
+        assert means[1] - means[0] > 0.3, view
