@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.operators.lookups import broadcast_limit
 from tallycast.sources.scratch import stored
 
 # A key is hot if it holds more than one in this many rows, so fewer than this many keys are hot.
 MAX_HOT_KEYS = 10_000
+_ROW_OVERHEAD_BYTES = 64
 
 
 def text_or_empty() -> Column:
@@ -46,11 +48,10 @@ def long_array(values) -> Column:
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` that the table holds under each row's ``key``, or null.
 
-    This is for keys that few rows share. The table is stored first, so Spark knows its size and
-    broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
+    This is for keys that few rows share.
     """
     key_name = unused_name(rows, f"{name}_key")
-    values = stored(table.select(F.col("key").alias(key_name), F.col("value").alias(name)))
+    values = _measured(table.select(F.col("key").alias(key_name), F.col("value").alias(name)))
     return rows.withColumn(key_name, key).join(values, key_name, "left").drop(key_name)
 
 
@@ -81,4 +82,15 @@ def look_up_skewed(
 def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the only column of ``keys``."""
     key_name = unused_name(rows, "key")
-    return rows.join(stored(keys.toDF(key_name)), key == F.col(key_name), "left_anti")
+    return rows.join(_measured(keys.toDF(key_name)), key == F.col(key_name), "left_anti")
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """The table as stored: to be broadcast if it is measured to fit, or else to be shuffled.
+
+    Spark's own threshold ignores the other side, and would move all texts for a few decisions.
+    """
+    table = stored(table)
+    row_size = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_size)).first()[0] or 0
+    return table.hint("broadcast" if size <= broadcast_limit(table.sparkSession) else "merge")
