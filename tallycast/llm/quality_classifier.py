@@ -222,7 +222,7 @@ def _fit_views(lessons: DataFrame, held_out: DataFrame, settings: CoTraining) ->
             maxIter=settings.max_iterations,
             elasticNetParam=_LASSO_SHARE,
         )
-        model = learner.fit(rows.repartition(1 + rows.count() // _EXAMPLES_PER_TASK))
+        model = learner.fit(rows.coalesce(1 + rows.count() // _EXAMPLES_PER_TASK))
         return View(name, model, Calibration.fit(View(name, model).score(held_out), [name]))
 
     return run_concurrently(lessons.sparkSession, fit, VIEWS)
