@@ -11,6 +11,8 @@ import functools
 import itertools
 import re
 import struct
+import sys
+import weakref
 from collections.abc import Mapping
 
 import ahocorasick
@@ -20,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.llm.arrays import Ragged
+from tallycast.llm.memory import release_freed_memory
 from tallycast.llm.rows import text_or_empty, unused_name
 from tallycast.sources.workers import prepare_workers
 
@@ -43,7 +45,9 @@ _NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARA
 _PIECE = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN), regex.VERSION1)
 # A space before anything but white space always starts a piece, and is far quicker to find.
 _LEADING_SPACE = re.compile(r" (?=\S)")
-_MEMO_ENTRIES = 690_000
+_MEMO_BYTES = 48 << 20
+# What an entry of a dictionary costs besides its key and value.
+_ENTRY_BYTES = 64
 _MAX_MEMO_KEY_LENGTH = 64
 _NO_MERGE = 1 << 32
 
@@ -56,24 +60,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short keys.
+    """The results of a method for short keys, in about ``_MEMO_BYTES`` whatever the script.
 
-    When it is full it forgets the newer half, since common keys tend to have come early.
+    When it is full it forgets the newer half, since common keys tend to have come early. It does
+    not keep the method's object alive, so both are freed as soon as a worker drops that object.
     """
 
-    def __init__(self, function):
-        self._function = function
+    def __init__(self, method):
+        self._function = functools.partial(method.__func__, weakref.proxy(method.__self__))
+        self._n_bytes = 0
 
     def __missing__(self, key):
         value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            for _ in range(_MEMO_ENTRIES // 2):
-                self.popitem()
+        if self._n_bytes >= _MEMO_BYTES:
+            while self._n_bytes > _MEMO_BYTES // 2:
+                self._n_bytes -= _entry_bytes(*self.popitem())
         if len(key) <= _MAX_MEMO_KEY_LENGTH:
             self[key] = value
+            self._n_bytes += _entry_bytes(key, value)
         return value
 
 
+def _entry_bytes(key: object, value: object) -> int:
+    return sys.getsizeof(key) + sys.getsizeof(value) + _ENTRY_BYTES
+
+
 class Vocabulary:
     """The ranks of a tokenizer. Inside, bytes are Latin-1 strings, which the automaton can hold."""
 
@@ -87,14 +98,21 @@ class Vocabulary:
         first, *words = _LEADING_SPACE.split(text)
         return self._pack(first) + b"".join(map(self._packed_words.__getitem__, words))
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """``encode`` of every text. Only one of them is a Python string at a time."""
+        release_freed_memory()
+        return pa.array([self.encode(text.as_py()) for text in texts], pa.binary())
+
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for."""
-        ids, offsets = Ragged.unpack(packed_ids, ID_TYPE)
-        tokens = self._tokens_by_id.take(np.minimum(ids, len(self._tokens_by_id) - 1))
-        if tokens.null_count:
-            raise ValueError("some token ids are not in the vocabulary")
-        data, token_offsets = Ragged.unpack(tokens, np.uint8)
-        return Ragged(data, token_offsets[offsets]).pack()
+        return pa.array([self._unpack(row.as_py()) for row in packed_ids], pa.binary())
+
+    def _unpack(self, packed: bytes) -> bytes:
+        ids = np.frombuffer(packed, ID_TYPE).tolist()
+        try:
+            return "".join(map(self._tokens_by_id.__getitem__, ids)).encode("latin-1")
+        except KeyError as error:
+            raise ValueError(f"token id {error} is not in the vocabulary") from None
 
     def _pack(self, text: str) -> bytes:
         return b"".join(map(self._pack_piece, _PIECE.findall(text)))
@@ -160,10 +178,8 @@ class Vocabulary:
         return _Memo(self._fits)
 
     @functools.cached_property
-    def _tokens_by_id(self) -> pa.Array:
-        """The bytes of every id; null for unused ids and for one id past the last."""
-        tokens = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+    def _tokens_by_id(self) -> dict[int, str]:
+        return {rank: token for token, rank in self._ranks.items()}
 
 
 class Tokenizer:
@@ -184,7 +200,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(map(vocabulary.value.encode, texts.to_pylist()), pa.binary())
+            return vocabulary.value.encode_batch(texts)
 
         return _counted(docs.withColumn("token_ids", encode_texts(text_or_empty())))
 
@@ -204,7 +220,7 @@ class Tokenizer:
 
         @F.arrow_udf("token_ids binary, decoded binary")
         def encode_and_decode(texts: pa.Array) -> pa.Array:
-            ids = pa.array(map(vocabulary.value.encode, texts.to_pylist()), pa.binary())
+            ids = vocabulary.value.encode_batch(texts)
             decoded = vocabulary.value.decode(ids)
             return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 

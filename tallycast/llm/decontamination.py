@@ -26,6 +26,7 @@ from tallycast.llm.latent_space import (
     randomised_svd,
     terms_of,
 )
+from tallycast.llm.memory import release_freed_memory
 from tallycast.llm.rows import identity, look_up, text_or_empty, without
 from tallycast.llm.words import word_ids
 from tallycast.operators.concurrency import union_all
@@ -199,6 +200,7 @@ def _hashed_corpus(docs: DataFrame) -> DataFrame:
     """``doc`` and its packed ``words``, stored because every later step reads them."""
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for batch in batches:
             yield pa.record_batch({"doc": batch["doc"], "words": word_ids(batch["text"]).pack()})
 
@@ -251,4 +253,5 @@ def _prepare_search(
 def _search_batches(
     search: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    release_freed_memory()
     return map(search.value.matches, batches)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged, offsets_of, ranges
+from tallycast.llm.memory import release_freed_memory
 
 # A passage is two strips of this many words, and neighbouring passages share a strip.
 STRIP_WORDS = 16
@@ -164,6 +165,7 @@ def sum_over_passages(
     offsets = np.append(np.arange(0, size, _SLICE_VALUES), size)
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         total = np.zeros(size)
         for batch in batches:
             total += measure(Passages.of(Ragged.unpack(batch["words"], np.uint32)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged, mix, offsets_of, ranges
+from tallycast.llm.memory import release_freed_memory
 from tallycast.llm.words import word_ids
 
 BLOCK_BYTES = 4 << 20
@@ -95,6 +96,7 @@ def shingles_of(words: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each text. A task passes on only one of the copies that it reads."""
+    release_freed_memory()
     seen: set[bytes] = set()
     for batch in batches:
         if len(seen) > _MAX_REMEMBERED:

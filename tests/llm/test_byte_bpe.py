@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +59,34 @@ def test_any_ranks_are_followed_even_with_unreachable_tokens(seed):
 
 
 def test_a_full_memo_forgets_without_changing_the_ids(monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_MEMO_ENTRIES", 10)
+    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 1_500)
     text = prose(1, 2_000)
     assert ids_of(Vocabulary(RANKS).encode(text)) == MERGING.encode_ordinary(text)
 
 
+def test_long_words_of_a_wide_script_keep_the_memos_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 50_000)
+    generator, vocabulary = random.Random(0), Vocabulary(RANKS)
+    letters = [chr(code) for code in range(0x4E00, 0x4E40)]
+    text = " ".join("".join(generator.choices(letters, k=60)) for _ in range(600))
+    vocabulary.encode(text[:200])
+    tracemalloc.start()
+    try:
+        vocabulary.encode(text)
+        retained, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert retained < 150_000
+
+
+def test_a_dropped_vocabulary_is_freed_with_its_memos_at_once():
+    vocabulary = Vocabulary(RANKS)
+    vocabulary.encode(prose(1, 200))
+    alive = weakref.ref(vocabulary)
+    del vocabulary
+    assert alive() is None
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused():
     with pytest.raises(ValueError, match="not in the vocabulary"):
         VOCABULARY.decode(pa.array([np.array([1, 60_000], ID_TYPE).tobytes()]))
