@@ -39,6 +39,11 @@ _TOLERANCE = 1e-6
 class NearDedup:
     """Settings. By default a pair at the threshold misses all bands once in 20,000 times.
 
+    ``idf_smoothing`` is added to the share of texts that hold a shingle. Without it, the wording
+    of a family of copies would weigh less the larger the family is, and their few edits would part
+    them. The default allows for a family of a third of the corpus; weights then run from 1, for
+    wording that all texts have, to 2.4, at any size of corpus.
+
     ``block_bytes`` and ``tile_shingles`` bound a task's memory and do not change the result.
     """
 
@@ -48,6 +53,13 @@ class NearDedup:
     band_samples: int = 5
     block_bytes: int = BLOCK_BYTES
     tile_shingles: int = 250_000
+    idf_smoothing: float = 1 / 3
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if self.idf_smoothing < 0:
+            raise ValueError("idf_smoothing must not be negative")
 
 
 def find_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
@@ -96,11 +108,16 @@ def _classified(docs: DataFrame, settings: NearDedup) -> DataFrame:
         )
     )
     n_texts, n_bytes = nodes.agg(F.count("*"), F.sum(F.col("n_bytes") + _ROW_BYTES)).first()
-    least = settings.threshold - _TOLERANCE
     with releasing_shuffles(docs.sparkSession):
         vectors = stored(
             weigh_shingles(
-                texts, n_texts, n_bytes or 0, settings.shingle_words, least, settings.block_bytes
+                texts,
+                n_texts,
+                n_bytes or 0,
+                width=settings.shingle_words,
+                min_shared=settings.threshold - _TOLERANCE,
+                smoothing=settings.idf_smoothing,
+                block_bytes=settings.block_bytes,
             )
         )
 

@@ -27,7 +27,7 @@ WEIGHTS_SCHEMA = (
     "own_weight double, total_weight double, rarity double"
 )
 _QUESTIONS_SCHEMA = "range bigint, asker bigint, keys binary, counts binary"
-_ANSWERS_SCHEMA = "range bigint, asker bigint, idf binary"
+_ANSWERS_SCHEMA = "range bigint, asker bigint, holders binary"
 
 _MAX_REMEMBERED = 1 << 18
 # The high bits of a hash pick its range, within which the low six bytes tell shingles apart.
@@ -40,20 +40,22 @@ def weigh_shingles(
     n_bytes: int,
     width: int,
     min_shared: float,
+    smoothing: float,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row of ``WEIGHTS_SCHEMA`` per distinct ``node``, the digest of a row's ``text``.
 
     ``n_texts`` and ``n_bytes`` measure the distinct texts. A shingle weighs its count in the text
-    times ``1 + ln((1 + n_texts) / (1 + texts that hold it))``. ``shingles`` and ``weights`` list,
-    sorted, those that another text holds too. The others can never add to an overlap, so they are
-    summed up as ``own_weight``. ``rarity`` is the text's mean weight per shingle.
+    times ``1 + ln((1 + smoothing) / (share of texts that hold it + smoothing))``. ``shingles`` and
+    ``weights`` list, sorted, those that another text holds too. The others can never add to an
+    overlap, so they are summed up as ``own_weight``. ``rarity`` is lowest for the most common
+    wording: the mean, over the text's shingles, of ``-ln(texts that hold it)``.
 
     A text's weighted Jaccard similarity with any other is at most the share of its weight that is
     not its own. Texts where that share is below ``min_shared`` are left out, and no pair is lost.
     """
     n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
-    shingler = _Shingler(width, n_blocks, n_texts, min_shared)
+    shingler = _Shingler(width, n_blocks, n_texts, min_shared, smoothing)
     words = texts.select("node", "text").mapInArrow(_hash_words, "node binary, words binary")
     blocks = (
         words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)))
@@ -113,6 +115,7 @@ class _Shingler:
     n_ranges: int
     n_texts: int
     min_shared: float
+    smoothing: float
 
     def ask(self, block: pa.Table) -> pa.Table:
         """One row per range: the block's shingles in it, and how many of its texts hold each."""
@@ -131,20 +134,20 @@ class _Shingler:
         )
 
     def answer(self, questions: pa.Table) -> pa.Table:
-        """The inverse document frequency of every shingle that a range was asked about."""
+        """How many texts of the corpus hold each shingle that a range was asked about."""
         counts, offsets = Ragged.unpack(questions["counts"], np.uint32)
         sent = Ragged.unpack(questions["keys"], np.uint8).values.reshape(-1, _SENT_BYTES)
         keys = np.pad(sent, ((0, 0), (0, 8 - _SENT_BYTES)))
         _, shingle = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        idf = Ragged(self._idf(np.bincount(shingle, counts))[shingle], offsets)
-        return questions.select(["range", "asker"]).append_column("idf", idf.pack())
+        holders = Ragged(np.bincount(shingle, counts).astype(np.float32)[shingle], offsets)
+        return questions.select(["range", "asker"]).append_column("holders", holders.pack())
 
     def weigh(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The weights of those texts of a block that share enough with other texts."""
         shingles, counts = shingles_of(Ragged.unpack(texts["words"], np.uint32), self.width)
         _, asked_at = np.unique(shingles.values, return_inverse=True)
-        idf = Ragged.unpack(answers.sort_by("range")["idf"], np.float32).values[asked_at]
-        weights, is_shared = (counts * idf).astype(np.float32), idf < self._idf(np.ones(1))
+        holders = Ragged.unpack(answers.sort_by("range")["holders"], np.float32).values[asked_at]
+        weights, is_shared = (counts * self._idf(holders)).astype(np.float32), holders > 1
 
         owner = np.repeat(np.arange(len(texts)), shingles.lengths)
         sum_per_text = functools.partial(np.bincount, owner, minlength=len(texts))
@@ -152,6 +155,7 @@ class _Shingler:
         may_match = (own < total) & (total - own >= self.min_shared * total)
         listed = is_shared & may_match[owner]
         n_shared = sum_per_text(listed)[may_match].astype(np.int64)
+        commonness = sum_per_text(np.log(holders))[may_match] / shingles.lengths[may_match]
         return pa.table(
             {
                 "node": texts["node"].filter(may_match),
@@ -160,9 +164,9 @@ class _Shingler:
                 "n_shared": n_shared,
                 "own_weight": own[may_match].astype(float),
                 "total_weight": total[may_match].astype(float),
-                "rarity": total[may_match] / sum_per_text(counts)[may_match],
+                "rarity": -commonness,
             }
         )
 
-    def _idf(self, n_holders: np.ndarray) -> np.ndarray:
-        return (1 + np.log((1 + self.n_texts) / (1 + n_holders))).astype(np.float32)
+    def _idf(self, holders: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self.smoothing) / (holders / self.n_texts + self.smoothing))

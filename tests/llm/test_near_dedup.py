@@ -23,7 +23,8 @@ def brute_force(docs: list[tuple[int, str]]) -> list[tuple]:
 
     counts = {text: shingles(text) for _, text in docs}
     holders = collections.Counter(itertools.chain.from_iterable(counts.values()))
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
+    shares = {shingle: n / len(counts) for shingle, n in holders.items()}
+    idf = {shingle: 1 + math.log(4 / (3 * share + 1)) for shingle, share in shares.items()}
     total = {text: sum(idf[x] * n for x, n in counts[text].items()) for text in counts}
     group = {text: {text} for text in counts}
     for a, b in itertools.combinations(counts, 2):
@@ -59,6 +60,26 @@ def test_classes_are_exact_across_many_blocks_and_tiles(spark, no_broadcasts):
     assert {1, 17, 41} < {size for _, _, size, _ in expected}
 
 
+def test_a_family_of_a_third_of_the_corpus_is_not_parted_by_its_own_size(spark):
+    family = [reworded(prose(1, 150), 1, n) for n in range(100)]
+    docs = documents(spark, enumerate(family + [prose(n) for n in range(2, 202)]))
+    classes = rows_of(find_near_duplicates(docs), "doc_id", "class_id")
+    assert classes == [(n, 0 if n < len(family) else n) for n in range(300)]
+
+
+def test_wording_that_all_texts_have_does_not_make_them_copies(spark):
+    # By plain Jaccard similarity, any two of these score above 0.85.
+    texts = [prose(1, 300) + "\n" + prose(n, 25) for n in range(2, 42)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)))
+    assert rows_of(found, "class_size") == [(1,)] * len(texts)
+
+
+@pytest.mark.parametrize("wrong", [{"threshold": 0}, {"threshold": 1.1}, {"idf_smoothing": -1}])
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError, match=next(iter(wrong))):
+        NearDedup(**wrong)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     endless = prose(5, 100_000)
     kept = [(1, None), (3, "?!"), (4, "two words"), (6, "two words more"), (7, endless)]
