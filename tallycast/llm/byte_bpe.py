@@ -11,17 +11,18 @@ import functools
 import itertools
 import re
 import struct
-import sys
 import weakref
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.llm.arrays import Ragged
 from tallycast.llm.memory import release_freed_memory
 from tallycast.llm.rows import text_or_empty, unused_name
 from tallycast.sources.workers import prepare_workers
@@ -43,13 +44,17 @@ _NEWER_CHARACTERS = """
 """
 _NEWER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
 _PIECE = regex.compile(re.sub(r"\\p\{.\}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN), regex.VERSION1)
-# A space before anything but white space always starts a piece, and is far quicker to find.
-_LEADING_SPACE = re.compile(r" (?=\S)")
-_MEMO_BYTES = 48 << 20
-# What an entry of a dictionary costs besides its key and value.
-_ENTRY_BYTES = 64
-_MAX_MEMO_KEY_LENGTH = 64
-_NO_MERGE = 1 << 32
+# The first bytes of white space in UTF-8, and of some characters that share theirs.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MEMO_BYTES = 20 << 20
+# The most that an entry of a dictionary costs, with a whole number as its key.
+_ENTRY_BYTES = 160
+# Working arrays take a dozen times the bytes of the text that is encoded at once.
+_SLICE_BYTES = 1 << 20
+_N_IDS = _NO_MERGE = 1 << 32
+# Stands for the token before the first one of a piece.
+_START = -1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,8 +64,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class _Memo(dict):
-    """The results of a method for short keys, in about ``_MEMO_BYTES`` whatever the script.
+class _PairMemo(dict):
+    """The verdicts of a method on pairs of ids, in about ``_MEMO_BYTES``.
 
     When it is full it forgets the newer half, since common keys tend to have come early. It does
     not keep the method's object alive, so both are freed as soon as a worker drops that object.
@@ -68,21 +73,43 @@ class _Memo(dict):
 
     def __init__(self, method):
         self._function = functools.partial(method.__func__, weakref.proxy(method.__self__))
-        self._n_bytes = 0
 
-    def __missing__(self, key):
-        value = self._function(key)
-        if self._n_bytes >= _MEMO_BYTES:
-            while self._n_bytes > _MEMO_BYTES // 2:
-                self._n_bytes -= _entry_bytes(*self.popitem())
-        if len(key) <= _MAX_MEMO_KEY_LENGTH:
-            self[key] = value
-            self._n_bytes += _entry_bytes(key, value)
-        return value
-
-
-def _entry_bytes(key: object, value: object) -> int:
-    return sys.getsizeof(key) + sys.getsizeof(value) + _ENTRY_BYTES
+    def __missing__(self, key: int) -> bool:
+        if len(self) * _ENTRY_BYTES >= _MEMO_BYTES:
+            for _ in range(len(self) // 2):
+                self.popitem()
+        self[key] = verdict = self._function(key)
+        return verdict
+
+
+class _SegmentMemo:
+    """The ids of the segments met most often, in ``_MEMO_BYTES`` of Arrow arrays."""
+
+    def __init__(self):
+        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def ids_of(self, segments: pa.Array, pack: Callable[[str], bytes]) -> pa.Array:
+        """The packed ids of every segment. ``pack`` is called once for each unknown one."""
+        coded = segments.dictionary_encode()
+        distinct, places = coded.dictionary, np.full(len(coded.dictionary), -1)
+        # This way round, the hash table holds the batch's segments and not the whole memo.
+        met = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(met) + np.arange(len(unknown))
+
+        packed = pa.array((pack(segment.as_py()) for segment in unknown), pa.binary())
+        self._segments = pa.concat_arrays([self._segments, unknown])
+        self._ids = pa.concat_arrays([self._ids, packed])
+        self._uses = np.append(self._uses, np.zeros(len(unknown), np.int64))
+        self._uses[places] += np.bincount(coded.indices)
+        ids = self._ids.take(places).take(coded.indices)
+        while self._segments.nbytes + self._ids.nbytes + self._uses.nbytes > _MEMO_BYTES:
+            kept = np.argsort(-self._uses)[: len(self._uses) * 3 // 4]
+            self._segments, self._ids = self._segments.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
+        return ids
 
 
 class Vocabulary:
@@ -91,64 +118,72 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if len(set(ranks.values())) < len(ranks):
+            raise ValueError("a rank is its token's id, so no two tokens may share one")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._max_length = max(map(len, self._ranks))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as ``ID_TYPE``. Special tokens are ordinary text."""
-        first, *words = _LEADING_SPACE.split(text)
-        return self._pack(first) + b"".join(map(self._packed_words.__getitem__, words))
+        return self.encode_batch(pa.array([text.encode()], pa.string()))[0].as_py()
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
-        """``encode`` of every text. Only one of them is a Python string at a time."""
+        """``encode`` of every text; none may be null. Only new segments become Python strings."""
         release_freed_memory()
-        return pa.array([self.encode(text.as_py()) for text in texts], pa.binary())
+        step = max(len(texts) * _SLICE_BYTES // max(texts.nbytes, 1), 1)
+        starts = range(0, max(len(texts), 1), step)
+        return pa.concat_arrays([self._encode_slice(texts.slice(at, step)) for at in starts])
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for."""
         return pa.array([self._unpack(row.as_py()) for row in packed_ids], pa.binary())
 
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
+        segments, firsts = _segments_of(texts)
+        ids, offsets = Ragged.unpack(self._known_segments.ids_of(segments, self._pack), np.uint8)
+        return Ragged(ids, offsets[firsts]).pack()
+
     def _unpack(self, packed: bytes) -> bytes:
-        ids = np.frombuffer(packed, ID_TYPE).tolist()
-        try:
-            return "".join(map(self._tokens_by_id.__getitem__, ids)).encode("latin-1")
-        except KeyError as error:
-            raise ValueError(f"token id {error} is not in the vocabulary") from None
-
-    def _pack(self, text: str) -> bytes:
-        return b"".join(map(self._pack_piece, _PIECE.findall(text)))
-
-    def _pack_word(self, word: str) -> bytes:
-        """The ids of a space and what follows it up to the next one."""
-        if word.isascii() and word.isalpha():
-            return self._pack_piece(" " + word)
-        first, *others = _PIECE.findall(" " + word)
-        if not others:
-            return self._pack_piece(first)
-        return self._packed_words[first[1:]] + b"".join(map(self._pack_piece, others))
+        ids, table = np.frombuffer(packed, ID_TYPE), self._token_table
+        tokens = table.take(np.minimum(ids, len(table) - 1))
+        if tokens.null_count:
+            unknown = ids[tokens.is_null().index(True).as_py()]
+            raise ValueError(f"token id {unknown} is not in the vocabulary")
+        # Arrow lays the values of an array end to end.
+        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+
+    def _pack(self, segment: str) -> bytes:
+        if segment.isascii() and segment.removeprefix(" ").isalpha():
+            return self._pack_piece(segment)
+        return b"".join(map(self._pack_piece, _PIECE.findall(segment)))
 
     def _pack_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def _backtrack(self, data: str) -> list[str]:
-        # Matches arrive in the order of their ends, so each list ends with its longest token.
-        untried: list[list[str]] = [[] for _ in data]
-        for last, token in self._automaton.iter(data):
-            untried[last + 1 - len(token)].append(token)
-        fitting, tokens, position = self._fitting_pairs, [], 0
-        while position < len(data):
-            if not untried[position]:
-                position -= len(tokens.pop())
-                continue
-            token = untried[position].pop()
-            if fitting[(tokens[-1], token) if tokens else (token,)]:
-                tokens.append(token)
-                position += len(token)
-        return tokens
-
-    def _fits(self, pair: tuple[str, ...]) -> bool:
+        ids = [self._ranks[data]] if data in self._ranks else self._backtrack(data)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _backtrack(self, data: str) -> list[int]:
+        """The ids of a piece. Matches are sought only where a fitting token has ended."""
+        longest_match, rank_of = self._automaton.longest_prefix, self._ranks.get
+        fitting, reach, length = self._fitting_pairs, self._max_length, len(data)
+        ids, starts = [_START], []
+        start, end = 0, longest_match(data[:reach])
+        while start < length:
+            rank = rank_of(data[start:end])
+            if rank is not None and fitting[ids[-1] * _N_IDS + rank]:
+                ids.append(rank)
+                starts.append(start)
+                start, end = end, end + longest_match(data[end : end + reach])
+            elif end > start:
+                end -= 1
+            else:
+                ids.pop()
+                start, end = starts.pop(), start - 1
+        return ids[1:]
+
+    def _fits(self, both_ids: int) -> bool:
         """Whether merging the bytes of one or two tokens, lowest rank first, gives them back."""
+        pair = [self._tokens[rank] for rank in divmod(both_ids, _N_IDS) if rank != _START]
         rank_of, parts = self._ranks.get, list("".join(pair))
         ranks = [rank_of(left + right, _NO_MERGE) for left, right in itertools.pairwise(parts)]
         while ranks and (lowest := min(ranks)) != _NO_MERGE:
@@ -159,27 +194,57 @@ class Vocabulary:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_MERGE)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_MERGE)
-        return tuple(parts) == pair
+        return parts == pair
 
     @functools.cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
-            automaton.add_word(token, token)
+            automaton.add_word(token)
         automaton.make_automaton()
         return automaton
 
     @functools.cached_property
-    def _packed_words(self) -> _Memo:
-        return _Memo(self._pack_word)
+    def _known_segments(self) -> _SegmentMemo:
+        return _SegmentMemo()
+
+    @functools.cached_property
+    def _fitting_pairs(self) -> _PairMemo:
+        return _PairMemo(self._fits)
 
     @functools.cached_property
-    def _fitting_pairs(self) -> _Memo:
-        return _Memo(self._fits)
+    def _tokens(self) -> list[str | None]:
+        """The token of every id, or none. The last entry stands for all higher ids."""
+        tokens: list[str | None] = [None] * (max(self._ranks.values()) + 2)
+        for token, rank in self._ranks.items():
+            tokens[rank] = token
+        return tokens
 
     @functools.cached_property
-    def _tokens_by_id(self) -> dict[int, str]:
-        return {rank: token for token, rank in self._ranks.items()}
+    def _token_table(self) -> pa.Array:
+        return pa.array([token and token.encode("latin-1") for token in self._tokens], pa.binary())
+
+
+def _segments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into runs of whole pieces, and the number of each text's first run.
+
+    The cuts are those that ``SPLIT_PATTERN`` makes whatever lies further left or right: before the
+    last white space ahead of a visible character, after it unless it is a space, and between an
+    ASCII letter and an ASCII character that is none. Most runs are then a single piece.
+    """
+    data, offsets = Ragged.unpack(texts.cast(pa.string()), np.uint8)
+    left, right = data[:-1], data[1:]
+    is_space = left == ord(" ")
+    ends_gap = (is_space | (left >= ord("\t")) & (left <= ord("\r"))) & ~_MAY_START_SPACE[right]
+    # White space that ends a text is not ahead of the next text's first character.
+    ends_gap[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+    is_letter = _IS_ASCII_LETTER[data]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = ends_gap
+    is_cut[1:-1] |= ends_gap & ~is_space | is_letter[:-1] & ~is_letter[1:] & (right < 0x80)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Ragged(data, cuts).pack().view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 class Tokenizer:

@@ -58,6 +58,16 @@ def test_any_ranks_are_followed_even_with_unreachable_tokens(seed):
     assert ids_of(Vocabulary(ranks).encode(text)) == merging(ranks).encode_ordinary(text)
 
 
+def test_texts_of_a_batch_are_encoded_apart_while_the_memos_overflow(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 5_000)
+    generator, vocabulary = random.Random(0), Vocabulary(RANKS)
+    for size in (0, 1, 3_000, 3_000):
+        texts = ["".join(generator.choices(PIECES, k=n % 12)) for n in range(size + 1)]
+        encoded = vocabulary.encode_batch(pa.array(texts)[1:])
+        assert [*map(ids_of, encoded.to_pylist())] == [*map(MERGING.encode_ordinary, texts[1:])]
+        assert vocabulary.decode(encoded).cast(pa.string()).to_pylist() == texts[1:]
+
+
 def test_a_full_memo_forgets_without_changing_the_ids(monkeypatch):
     monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 1_500)
     text = prose(1, 2_000)
@@ -70,13 +80,14 @@ def test_long_words_of_a_wide_script_keep_the_memos_within_their_bytes(monkeypat
     letters = [chr(code) for code in range(0x4E00, 0x4E40)]
     text = " ".join("".join(generator.choices(letters, k=60)) for _ in range(600))
     vocabulary.encode(text[:200])
+    held_by_arrow = pa.total_allocated_bytes()
     tracemalloc.start()
     try:
         vocabulary.encode(text)
         retained, _ = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert retained < 150_000
+    assert retained + pa.total_allocated_bytes() - held_by_arrow < 150_000
 
 
 def test_a_dropped_vocabulary_is_freed_with_its_memos_at_once():
@@ -92,6 +103,8 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused():
         VOCABULARY.decode(pa.array([np.array([1, 60_000], ID_TYPE).tobytes()]))
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="share one"):
+        Vocabulary(RANKS | {b"a": RANKS[b"b"]})
 
 
 def test_odd_rows_survive_the_round_trip(spark):
