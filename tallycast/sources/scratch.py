@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +53,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet, so that later reads prune columns and know the size."""
-    path = scratch_folder(rows.sparkSession, "table").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def rewritable(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """:func:`stored` for a loop: each version frees the one before, and the end frees the last."""
+    versions: list[Folder] = []
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        versions.append(scratch_folder(spark, "version"))
+        rows = _written(rows, versions[-1])
+        while len(versions) > 1:
+            versions.pop(0).remove()
+        return rows
+
+    try:
+        yield rewrite
+    finally:
+        for folder in versions:
+            folder.remove()
 
 
 @contextmanager
@@ -77,3 +94,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
