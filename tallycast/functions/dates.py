@@ -35,3 +35,9 @@ def iso_year(day: Column | str) -> Column:
 def date_key(day: Column) -> Column:
     """A day as the JSON report writes it: ``2021-03-01 00:00:00``."""
     return F.concat(day.cast("string"), F.lit(" 00:00:00"))
+
+
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from the start of 1970 to a zoneless time, in any session time zone."""
+    elapsed = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970'")
+    return (elapsed.cast("decimal(20, 6)") * 1_000_000).cast("bigint")

@@ -1,4 +1,6 @@
-"""Generator expressions."""
+"""Expressions that keep Spark from computing a value again and again."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def evaluated_once(expression: Column) -> Column:
     a generator, so costly parsing wrapped in this runs once per row however often it is tested.
     """
     return F.explode(F.array(expression))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, even where ``body`` reads it once per array element."""
+    return F.transform(F.array(value), body)[0]

@@ -53,9 +53,15 @@ def clean_reports(
     Only rows with an unreadable date are left out. Text is never trimmed or case-folded. Other
     columns pass through, and ``delivered_country`` keeps the reporter's spelling.
     """
+    return clean_all(raw, outbreak, aliases).where(~has_unreadable_date())
+
+
+def clean_all(
+    raw: DataFrame, outbreak: str = OUTBREAK, aliases: Mapping[str, str] = COUNTRY_ALIASES
+) -> DataFrame:
+    """:func:`clean_reports` without leaving any row out: an unreadable date becomes null."""
     return (
         with_date(raw)
-        .where(~has_unreadable_date())
         .withColumns(
             {
                 "outbreak": F.lit(outbreak),

@@ -22,8 +22,8 @@ def dated_sql(reports: str) -> str:
     """
 
 
-def cleaned_sql(reports: str) -> str:
-    """A query's raw reports, cleaned, with all their other columns."""
+def all_cleaned_sql(reports: str) -> str:
+    """All of a query's raw reports, cleaned, with all their other columns."""
     return f"""
     SELECT * REPLACE (
         coalesce(province, 'Others') AS province,
@@ -42,10 +42,14 @@ def cleaned_sql(reports: str) -> str:
         if({is_missing_sql("recovered")}, 0, recovered) AS recovered
     ), 'COVID_2019' AS outbreak, dated.country AS delivered_country
     FROM ({dated_sql(reports)}) dated
-    WHERE observation_date IS NULL OR date IS NOT NULL
     """
 
 
+def cleaned_sql(reports: str) -> str:
+    """A query's cleaned reports, but for those with an unreadable date."""
+    return f"FROM ({all_cleaned_sql(reports)}) WHERE observation_date IS NULL OR date IS NOT NULL"
+
+
 def keyed_sql(reports: str) -> str:
     """A query's cleaned reports that have a country and a date."""
     return f"FROM ({cleaned_sql(reports)}) WHERE country IS NOT NULL AND date IS NOT NULL"

@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
 Each ``maintain_*`` function takes a streaming DataFrame and returns a writer that is ready to
-start, so the caller chooses the source and the trigger. None uses a watermark: a report counts
-for the day it describes, however late it comes.
+start, so the caller chooses the source and the trigger.
+
+``bulletins``, ``triage`` and ``silence`` have deadlines, and keep them by a watermark on the time
+of arrival. In the other jobs a report counts for the day it describes, however late it comes.
 """

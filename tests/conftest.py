@@ -1,13 +1,17 @@
 """The Spark session and the input tables that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tallycast.operators.lookups import BROADCAST_SETTING
 from tallycast.session import SETTINGS
+from tallycast.sources.inputs import TABLE_TYPES, ddl
+from tallycast.sources.outputs import Outputs
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
@@ -79,3 +83,36 @@ def no_broadcasts(setting):
     """Treat every lookup as too large to broadcast."""
     setting(BROADCAST_SETTING, 1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def outputs(spark, out_dir):
+    return Outputs(spark, out_dir)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """A function that delivers one batch to a job, which is started for it and then stopped."""
+    landing, numbers = tmp_path / "landing", itertools.count()
+    landing.mkdir()
+
+    def deliver(job, table: str, rows: list[tuple]):
+        if rows:
+            pq.write_table(samples.arrow_table(table, rows), landing / f"{next(numbers)}.parquet")
+        stream = spark.readStream.schema(ddl(TABLE_TYPES[table])).parquet(str(landing))
+        query = job(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress
+
+    return deliver
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """A function that gives the physical plan of a DataFrame as text."""
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
