@@ -1,9 +1,11 @@
 """Feature tables, and the rows of them that models learn from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.columns import LAGS, N_LAGS, SERIES_DAY, lag_names
+from tallycast.columns import LAGS, N_LAGS, SERIES, SERIES_DAY, lag_names
 from tallycast.functions.dates import calendar_fields
 from tallycast.functions.numbers import SCALE_BOUNDS, not_all_equal, random_flag, scale
 from tallycast.operators.histories import date_at, lagged_rows, last_index, series_histories
@@ -15,6 +17,8 @@ from tallycast.sources.scratch import materialize
 VALIDATION_SHARE = 0.2
 SPLIT_SEED = 231451
 
+ROLLING_DAYS = (7, 14, 28)
+
 
 def coded_histories(reports: DataFrame, countries: DataFrame, grain: Grain) -> DataFrame:
     """Each series' history with its country's facts and codes.
@@ -47,6 +51,24 @@ def feature_rows(
     )
 
 
+def with_rolling_means(values: DataFrame, spans: Sequence[int] = ROLLING_DAYS) -> DataFrame:
+    """Add ``n_<k>`` and ``mean_<k>``, over a series' rows in the k calendar days before each row.
+
+    Unlike lags, these count days and not rows. Missing days are left out, and no rows give a mean
+    of 0. A row's own day and later ones never count. All spans share one shuffle and one sort, and
+    a series has at most one row per day, so the calendar bounds a window's partition.
+    """
+    if min(spans, default=1) < 1:
+        raise ValueError(f"a rolling mean must span at least 1 day, got {min(spans)}")
+    by_day, columns = Window.partitionBy(*SERIES).orderBy("day_number"), {}
+    for days in spans:
+        before = by_day.rangeBetween(-days, -1)
+        columns[f"n_{days}"] = F.count("value").over(before).cast("int")
+        columns[f"mean_{days}"] = F.coalesce(F.avg("value").over(before), F.lit(0.0))
+    numbered = values.withColumn("day_number", F.unix_date("date"))
+    return numbered.withColumns(columns).drop("day_number")
+
+
 def find_lag_columns(features: DataFrame, prefix: str = "lag") -> list[str]:
     """The table's ``<prefix>_<number>`` columns in table order, however many it was built with."""
     parts = ((name, *name.rpartition("_")) for name in features.columns)

@@ -4,6 +4,7 @@ A code is the label's position, from 0, among the labels that occur in one metri
 order. The same region can therefore have another code in another metric.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -46,12 +47,14 @@ def with_codes(rows: DataFrame, codes: Lookup) -> DataFrame:
     return codes.join(rows, "inner", spread_by=["province"]).drop("n_rows")
 
 
-def with_stored_codes(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def with_stored_codes(
+    rows: DataFrame, labels: DataFrame, spread_by: Sequence[str] = PLACE
+) -> DataFrame:
     """Give rows that belong to a series the model input codes of earlier dictionaries."""
     regions = labels.where(F.col("field") == "region").select(
         "metric", F.col("label").alias("region"), F.col("code").alias("region_enc")
     )
-    coded = Lookup.measure(regions, ["metric", "region"]).join(rows, "left", spread_by=PLACE)
+    coded = Lookup.measure(regions, ["metric", "region"]).join(rows, "left", spread_by)
     return coded.fillna({"region_enc": UNKNOWN_CODE}).withColumn("outbreak_enc", F.lit(0))
 
 

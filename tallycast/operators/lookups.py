@@ -12,6 +12,7 @@ BROADCAST_SETTING = "spark.tallycast.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 _SALTS = 64
+ROWS_PER_SALT = 200_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,7 +30,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Rows that are unique by ``key``, and whether they were measured to fit in a broadcast."""
+    """Rows with few per ``key``, and whether they were measured to fit in a broadcast."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -60,3 +61,19 @@ class Lookup:
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def join_hot_keys(
+    facts: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner join with a table that is about as large as the facts, and unique by ``key``.
+
+    Only keys with more than ``ROWS_PER_SALT`` facts are salted, each as much as it needs.
+    """
+    n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts")
+    hot = Lookup.measure(facts.groupBy(*key).agg(n_salts).where("_n_salts > 1"), key)
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    own_salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
+    salted = hot.join(facts, "left", spread_by).withColumn("_salt", own_salt)
+    copies = hot.join(table, "left").withColumn("_salt", F.explode(every_salt))
+    return salted.join(copies.drop("_n_salts"), [*key, "_salt"]).drop("_salt", "_n_salts")

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from tallycast.columns import N_LAGS, SERIES
 from tallycast.operators.histories import date_at, indexes_where, last_index, rows_where, value_at
+from tallycast.operators.temporal_joins import Days, overlap_join
+from tallycast.operators.totals import PER_COUNTRY, Grain
 from tallycast.sources.scratch import materialize
 
+_GAP = ("gap_metric", "gap_province", "gap_start", "gap_end")
+_PLATEAU = ("plateau_metric", "plateau_province", "plateau_start", "plateau_end")
+
 
 def profiles(histories: DataFrame) -> DataFrame:
     """Each series' span, length, last and highest value, and its days behind the newest series."""
@@ -106,3 +111,28 @@ def plateaus(histories: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
             (n_rows - n_lags + is_followed).alias("n_untrainable"),
         )
     )
+
+
+def gaps_during_plateaus(histories: DataFrame, grain: Grain) -> DataFrame:
+    """Each gap with each plateau of another metric of its country that shares ``n_days`` with it.
+
+    The other metric is part of the join key, so a large country's provinces never meet each other
+    within one metric. Series of whole countries are few, and are always the side that is looked up.
+    """
+    histories = materialize(histories)
+    series, key = ("country", "metric", "province"), ["country", "gap_metric", "plateau_metric"]
+    gap_days, plateau_days = Days(*_GAP[2:]), Days(*_PLATEAU[2:])
+
+    def other_metrics(own: str) -> Column:
+        return F.explode(F.array_remove(F.lit(list(grain)), F.col(own)))
+
+    holes = gaps(histories).select(*series, *gap_days).toDF("country", *_GAP)
+    holes = holes.withColumn("plateau_metric", other_metrics("gap_metric"))
+    runs = plateaus(histories).select(*series, "start_date", "end_date").toDF("country", *_PLATEAU)
+    runs = runs.withColumn("gap_metric", other_metrics("plateau_metric"))
+
+    of_country = F.col("plateau_metric").isin([m for m in grain if grain[m] == PER_COUNTRY])
+    pairs = overlap_join(holes, runs.where(of_country), key, gap_days, plateau_days).unionByName(
+        overlap_join(runs.where(~of_country), holes.where(~of_country), key, plateau_days, gap_days)
+    )
+    return pairs.select("country", *_GAP, *_PLATEAU, "n_days")

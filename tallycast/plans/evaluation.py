@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.columns import SERIES, SERIES_DAY
+from tallycast.operators.arrivals import seeds_on_arrival, with_forecast_error
+from tallycast.operators.cleaning import keyed_reports
+from tallycast.operators.countries import with_country_facts
 from tallycast.operators.evaluation import (
     PATIENCE,
     backtest_pairs,
@@ -16,19 +19,22 @@ from tallycast.operators.evaluation import (
 )
 from tallycast.operators.features import feature_rows, trainable
 from tallycast.operators.forecasting import COUNTRY_FORECAST_COLUMNS, HORIZON, forecast
-from tallycast.operators.labels import history_dictionaries
+from tallycast.operators.labels import history_dictionaries, with_stored_codes
 from tallycast.operators.scoring import Models
 from tallycast.operators.seeds import latest_seeds
-from tallycast.operators.totals import PROVINCE_GRAIN
+from tallycast.operators.totals import PROVINCE_GRAIN, totals_at_grain
 from tallycast.plans.steps import (
     load_country_list,
     load_histories,
     load_models,
+    load_reports,
     load_training_rows,
     published_forecast,
+    report_dictionaries,
 )
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.scratch import stored
 
 
 def predict_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +98,23 @@ def approx_forecast_bands(spark: SparkSession, data_dir: str, horizon: int = HOR
     )
 
 
+def score_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every live report against the forecast that could have been made before it arrived.
+
+    That forecast starts from the history and the deliveries received strictly earlier, and runs for
+    as many days as the report lies ahead. Regions keep the codes of the history, or get -1.
+    """
+    inputs = Inputs(spark, data_dir)
+    models, countries = load_models(inputs), load_country_list(inputs)
+    totals = stored(totals_at_grain(load_reports(inputs), PROVINCE_GRAIN))
+    seeds = seeds_on_arrival(totals, keyed_reports(inputs.live_updates()))
+    seeds = with_country_facts(seeds, countries, spread_by=["update_id"])
+    labels = report_dictionaries(totals, countries, PROVINCE_GRAIN)
+    return with_forecast_error(with_stored_codes(seeds, labels, ["update_id"]), models).select(
+        "update_id", *SERIES_DAY, "actual", "seed_date", "step", "forecast", "error"
+    )
+
+
 def _scored_rows(inputs: Inputs) -> DataFrame:
     models = load_models(inputs)
     return load_training_rows(inputs).withColumn("prediction", models.prediction())

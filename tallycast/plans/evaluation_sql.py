@@ -1,6 +1,11 @@
 """The evaluation jobs, restated in DuckDB SQL over views named after the input tables."""
 
-from tallycast.plans.features_sql import BUILD_FEATURES_BY_PROVINCE_SQL, TRAINABLE_FEATURES_SQL
+from tallycast.plans.features_sql import (
+    BUILD_FEATURES_BY_PROVINCE_SQL,
+    SUM_BY_PROVINCE_SQL,
+    TRAINABLE_FEATURES_SQL,
+    enriched_sql,
+)
 from tallycast.plans.forecasts_sql import (
     ALIGNED_SLOTS,
     FORECAST_COUNTRIES_SQL,
@@ -9,6 +14,7 @@ from tallycast.plans.forecasts_sql import (
     reaches_leaf_sql,
     steps_sql,
 )
+from tallycast.plans.ingest_sql import keyed_sql
 
 REACHED_LEAVES_SQL = f"""
 SELECT metric, country, province, date, value, region, lag_1, tree_no, leaf_value
@@ -119,3 +125,50 @@ SELECT metric, country, province, step, date, ['model', 'flat', 'trend'][choice]
 FROM numbers LEFT JOIN best USING (metric, country, province)
 WHERE NOT is_past AND choice = coalesce(chosen, 1)
 """
+
+LIVE_COUNTS_SQL = f"""
+UNPIVOT (
+    SELECT update_id, last_update, received_at, country, province, date,
+           confirmed, deaths, recovered
+    FROM ({keyed_sql("FROM live_updates")})
+) ON confirmed, deaths, recovered INTO NAME metric VALUE value
+"""
+
+# Every report with every earlier day of its series, in the version that had won when it arrived.
+KNOWN_DAYS_SQL = f"""
+SELECT report.update_id, metric, known.date, known.value
+FROM ({LIVE_COUNTS_SQL}) report JOIN (
+    FROM ({LIVE_COUNTS_SQL})
+    UNION ALL BY NAME
+    FROM (UNPIVOT ({SUM_BY_PROVINCE_SQL}) ON confirmed, deaths, recovered
+          INTO NAME metric VALUE value)
+) known USING (metric, country, province)
+WHERE known.date < report.date AND coalesce(known.received_at < report.received_at, true)
+QUALIFY row_number() OVER (
+    PARTITION BY report.update_id, metric, known.date
+    ORDER BY known.last_update DESC NULLS LAST, known.update_id DESC NULLS LAST
+) = 1
+"""
+
+ARRIVAL_SEEDS_SQL = f"""
+SELECT update_id, metric, country, province, report.date AS target, seed.date,
+       coalesce(region_enc, -1) AS region_enc, latest[1] AS value,
+       {", ".join(f"coalesce(latest[{back + 1}], 0) AS lag_{back}" for back in range(1, 5))}
+FROM ({enriched_sql(LIVE_COUNTS_SQL)}) report
+JOIN (
+    SELECT update_id, metric, max(date) AS date, max_by(value, date, 5) AS latest
+    FROM ({KNOWN_DAYS_SQL}) WHERE value > 0 GROUP BY update_id, metric
+) seed USING (update_id, metric)
+LEFT JOIN (
+    SELECT DISTINCT metric, region, region_enc FROM ({BUILD_FEATURES_BY_PROVINCE_SQL})
+) USING (metric, region)
+"""
+
+ARRIVAL_SCORES_SQL = f"""
+SELECT update_id, metric, report.country, report.province, date, value AS actual,
+       seed_date, step, forecast, forecast - value AS error
+FROM ({LIVE_COUNTS_SQL}) report
+LEFT JOIN ({steps_sql(ARRIVAL_SEEDS_SQL, ALIGNED_SLOTS, "date < target", "update_id, target")})
+USING (update_id, metric, date)
+WHERE value > 0
+"""

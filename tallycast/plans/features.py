@@ -1,10 +1,17 @@
 """Jobs that sum the reports and build what the models learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.columns import FEATURE_COLUMNS, MODEL_INPUTS, SERIES_DAY
 from tallycast.operators.countries import with_country_facts
-from tallycast.operators.features import find_lag_columns, with_validation_flag
+from tallycast.operators.features import (
+    ROLLING_DAYS,
+    find_lag_columns,
+    with_rolling_means,
+    with_validation_flag,
+)
 from tallycast.operators.totals import (
     COUNTRY_GRAIN,
     MIXED_GRAIN,
@@ -43,6 +50,13 @@ def series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return positive_values(load_reports(Inputs(spark, data_dir)), MIXED_GRAIN)
 
 
+def rolling_mean_features(
+    spark: SparkSession, data_dir: str, spans: Sequence[int] = ROLLING_DAYS
+) -> DataFrame:
+    """Give every modelled value the means of its previous 7, 14 and 28 calendar days."""
+    return with_rolling_means(series_values(spark, data_dir), spans)
+
+
 def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the country list's facts to every daily value, keeping unlisted countries."""
     countries = load_country_list(Inputs(spark, data_dir))

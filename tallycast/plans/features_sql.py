@@ -83,6 +83,22 @@ GROUP BY country, date
 SERIES_VALUES_SQL = values_sql(KEYED_REPORTS_SQL)
 ENRICH_COUNTRY_SQL = enriched_sql(SERIES_VALUES_SQL)
 
+ROLLING_MEANS_SQL = f"""
+WITH series_values AS MATERIALIZED ({SERIES_VALUES_SQL})
+SELECT metric, country, province, date, value,
+       CAST(count(*) FILTER (back BETWEEN 1 AND 7) AS INTEGER) AS n_7,
+       coalesce(avg(earlier) FILTER (back BETWEEN 1 AND 7), 0) AS mean_7,
+       CAST(count(*) FILTER (back BETWEEN 1 AND 14) AS INTEGER) AS n_14,
+       coalesce(avg(earlier) FILTER (back BETWEEN 1 AND 14), 0) AS mean_14,
+       CAST(count(*) FILTER (back BETWEEN 1 AND 28) AS INTEGER) AS n_28,
+       coalesce(avg(earlier) FILTER (back BETWEEN 1 AND 28), 0) AS mean_28
+FROM (
+    SELECT own.*, own.date - other.date AS back, other.value AS earlier
+    FROM series_values own JOIN series_values other USING (metric, country, province)
+)
+GROUP BY metric, country, province, date, value
+"""
+
 BUILD_FEATURES_SQL = features_sql(SERIES_VALUES_SQL)
 BUILD_FEATURES_BY_COUNTRY_SQL = features_sql(values_sql(KEYED_REPORTS_SQL, "'all'", "'all'"))
 BUILD_FEATURES_BY_PROVINCE_SQL = features_sql(values_sql(KEYED_REPORTS_SQL, "province", "province"))

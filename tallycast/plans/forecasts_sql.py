@@ -62,12 +62,14 @@ def last_listed_rows_sql(features: str) -> str:
     """
 
 
-def steps_sql(origins: str, slots: tuple[str, ...], goes_on: str = "step < 14") -> str:
-    """The recursive forecast from each of a query's feature rows."""
-    seed = "metric, country, province, region, region_enc, seed_date, last_value"
+def steps_sql(
+    origins: str, slots: tuple[str, ...], goes_on: str = "step < 14", carried: str = "region"
+) -> str:
+    """The recursive forecast from each of a query's feature rows, with the ``carried`` columns."""
+    seed = f"metric, country, province, {carried}, region_enc, seed_date, last_value"
     return f"""
     WITH RECURSIVE leaves AS MATERIALIZED ({LEAVES_SQL}), states AS (
-        SELECT metric, country, province, region, region_enc, date AS seed_date,
+        SELECT metric, country, province, {carried}, region_enc, date AS seed_date,
                value AS last_value, 0 AS step, date, origin.lag_4 AS lag_5, origin.lag_3 AS lag_4,
                origin.lag_2 AS lag_3, origin.lag_1 AS lag_2, value AS lag_1
         FROM ({origins}) origin
@@ -184,6 +186,24 @@ LEFT JOIN ({FORECAST_PROVINCES_SQL}) part USING (metric, country, date)
 GROUP BY metric, country, date, total.step, total.forecast
 """
 
+COHERENT_FORECASTS_SQL = f"""
+SELECT metric, level, country, province, date, last_value, raw,
+       raw + coalesce(if(level = 'country', -shortfall, shortfall) * last_value / size, 0)
+           AS adjusted
+FROM (
+    SELECT *, sum(last_value) OVER one_day AS size,
+           sum(raw) FILTER (level = 'country') OVER one_day
+               - sum(raw) FILTER (level = 'province') OVER one_day AS shortfall
+    FROM (
+        SELECT 'province' AS level, * FROM ({PROVINCE_STEPS_SQL})
+        UNION ALL
+        SELECT 'country', *
+        FROM ({steps_sql(last_listed_rows_sql(BUILD_FEATURES_BY_COUNTRY_SQL), ALIGNED_SLOTS)})
+    )
+    WINDOW one_day AS (PARTITION BY metric, country, date)
+)
+"""
+
 SEED_PROVINCE_SHARE_SQL = f"""
 SELECT country, seed.province AS seed_province, seed_date, seed.lag_1 AS seed_value,
        count(DISTINCT day.province) AS n_provinces,

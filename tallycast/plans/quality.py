@@ -16,7 +16,14 @@ from tallycast.operators.quality import (
     unlisted_names,
 )
 from tallycast.operators.repair import repaired_days
-from tallycast.operators.series_checks import decreases, gaps, plateaus, profiles, spikes
+from tallycast.operators.series_checks import (
+    decreases,
+    gaps,
+    gaps_during_plateaus,
+    plateaus,
+    profiles,
+    spikes,
+)
 from tallycast.operators.totals import MIXED_GRAIN, PROVINCE_GRAIN, positive_values, series_totals
 from tallycast.plans.steps import load_country_list, load_reports
 from tallycast.sources.inputs import Inputs
@@ -85,6 +92,11 @@ def plateau_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return plateaus(_histories(spark, data_dir))
 
 
+def gap_plateau_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where one metric of a country went missing while another stood still."""
+    return gaps_during_plateaus(_histories(spark, data_dir), MIXED_GRAIN)
+
+
 def repair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every province a daily history without gaps or decreases, with the least change."""
     reports = load_reports(Inputs(spark, data_dir))

@@ -125,3 +125,12 @@ FROM (
 GROUP BY metric, country, province, run, value
 HAVING count(*) >= 5
 """
+
+GAP_PLATEAU_OVERLAPS_SQL = f"""
+SELECT country, gap.metric AS gap_metric, gap.province AS gap_province, gap_start, gap_end,
+       run.metric AS plateau_metric, run.province AS plateau_province,
+       start_date AS plateau_start, end_date AS plateau_end,
+       CAST(least(gap_end, end_date) - greatest(gap_start, start_date) + 1 AS INTEGER) AS n_days
+FROM ({REPORTING_GAPS_SQL}) gap JOIN ({PLATEAU_RUNS_SQL}) run USING (country)
+WHERE gap.metric <> run.metric AND gap_start <= end_date AND start_date <= gap_end
+"""

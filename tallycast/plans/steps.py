@@ -72,8 +72,12 @@ def load_training_rows(inputs: Inputs) -> DataFrame:
 
 def load_dictionaries(inputs: Inputs) -> DataFrame:
     """The codes of the outbreaks, countries and regions that occur in the observations."""
-    counts = count_rows(positive_values(load_reports(inputs), MIXED_GRAIN))
-    return dictionaries(country_codes(counts, load_country_list(inputs)).rows)
+    return report_dictionaries(load_reports(inputs), load_country_list(inputs), MIXED_GRAIN)
+
+
+def report_dictionaries(reports: DataFrame, countries: DataFrame, grain: Grain) -> DataFrame:
+    """The codes that feature tables of these reports would use, without building the tables."""
+    return dictionaries(country_codes(count_rows(positive_values(reports, grain)), countries).rows)
 
 
 def load_models(inputs: Inputs) -> Models:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.operators import lookups
 from tallycast.operators.lookups import Lookup
 from tallycast.operators.ordering import with_position
 from tallycast.plans import (
@@ -19,15 +20,6 @@ from tallycast.plans import (
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -50,6 +42,22 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark, no_broadcasts,
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
+def test_only_hot_keys_are_salted_in_a_join_of_large_tables(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 100)
+    facts = spark.range(8000).withColumn("key", F.least("id", F.lit(1000)))
+    table = spark.range(1, 2000).selectExpr("id AS key", "-id AS value")
+    joined = lookups.join_hot_keys(facts, table, ["key"], ["id"])
+    assert rows_of(joined, "id", "value") == [(n, -min(n, 1000)) for n in range(1, 8000)]
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+def test_all_rolling_means_share_one_window_after_the_sums(spark, data_dir, plan_of):
+    plan = plan_of(features.rolling_mean_features(spark, data_dir))
+    assert (plan.count("Window ["), plan.count("Exchange"), plan.count("FileScan")) == (1, 2, 1)
+
+
 def test_positions_run_on_across_partitions(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     rows = spark.range(1000).withColumn("key", F.col("id") % 3)
