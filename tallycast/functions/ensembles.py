@@ -18,8 +18,9 @@ _BLOCK_LEAVES = 5_000
 _CHUNK_ROWS = 512
 
 Tree = Mapping[str, Sequence]
-# Per block of trees: (thresholds, bit sets) of each input, leaf values, each tree's last word.
-Ensemble = list[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]]
+# Per block of trees: (thresholds, bit sets) of each input, leaf values, each tree's last word, and
+# the place of each node among the leaf values, which for an inner node lies beyond them.
+Ensemble = list[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray, np.ndarray]]
 
 
 def index_trees(trees: Sequence[Tree], n_inputs: int) -> Ensemble:
@@ -53,6 +54,16 @@ def absolute_error_by_tree(
     )
 
 
+def leaf_sizes(ensemble: Ensemble, inputs: np.ndarray) -> np.ndarray:
+    """How many of the rows end at each node, with the nodes numbered through all trees."""
+    sizes = []
+    for tables, values, _, places in ensemble:
+        reached = (_reached_leaves(tables, values, inputs[rows]) for rows in _chunks(len(inputs)))
+        counts = sum(np.bincount(leaves.ravel(), minlength=values.size + 1) for leaves in reached)
+        sizes.append(counts[places])
+    return np.concatenate(sizes)
+
+
 def feed_back(
     ensemble: Ensemble,
     lags: np.ndarray,
@@ -80,26 +91,30 @@ def _chunks(n_rows: int) -> Iterator[slice]:
 def _running_sums(ensemble: Ensemble, inputs: np.ndarray) -> Iterator[tuple]:
     """Per block: each row's output up to every word, and the words at which a tree ends."""
     carried = 0.0
-    for tables, values, last_words in ensemble:
-        reached = np.full((len(inputs), len(values)), ~np.uint32(0))
-        for column, (thresholds, bit_sets) in zip(inputs.T, tables):
-            reached &= bit_sets.take(thresholds.searchsorted(column), axis=0)
-        # A word without a reached leaf gives bit 32, whose value is 0.
-        bits = np.bitwise_count(reached - np.uint32(1))
-        sums = values.take(bits + np.arange(len(values)) * values.shape[1])
+    for tables, values, last_words, _ in ensemble:
+        sums = values.take(_reached_leaves(tables, values, inputs))
         sums[:, 0] += carried
         np.cumsum(sums, axis=1, out=sums)
         carried = sums[:, -1]
         yield sums, last_words
 
 
-def _leaf_boxes(tree: Tree, n_inputs: int) -> Iterator[tuple[float, list, list]]:
-    """Each leaf's value, with the bounds ``low < input <= high`` under which it is reached."""
+def _reached_leaves(tables: list[tuple], values: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """For each row and word, the place in ``values`` of the leaf that the row reaches."""
+    reached = np.full((len(inputs), len(values)), ~np.uint32(0))
+    for column, (thresholds, bit_sets) in zip(inputs.T, tables):
+        reached &= bit_sets.take(thresholds.searchsorted(column), axis=0)
+    # A word without a reached leaf gives bit 32, whose value is 0.
+    return np.bitwise_count(reached - np.uint32(1)) + np.arange(len(values)) * values.shape[1]
+
+
+def _leaf_boxes(tree: Tree, n_inputs: int) -> Iterator[tuple[int, float, list, list]]:
+    """Each leaf and its value, with the bounds ``low < input <= high`` that lead to it."""
     pending = [(0, [-np.inf] * n_inputs, [np.inf] * n_inputs)]
     while pending:
         node, low, high = pending.pop()
         if tree["left_child"][node] < 0:
-            yield tree["leaf_value"][node], low, high
+            yield node, tree["leaf_value"][node], low, high
             continue
         slot, threshold = tree["split_feature"][node], tree["threshold"][node]
         left_high, right_low = high.copy(), low.copy()
@@ -110,20 +125,23 @@ def _leaf_boxes(tree: Tree, n_inputs: int) -> Iterator[tuple[float, list, list]]
 
 
 def _index_block(trees: Sequence[Tree], n_inputs: int) -> tuple:
-    boxes, places, last_words = [], [], []
+    boxes, places, last_words, n_nodes = [], [], [], 0
     for tree in trees:
         leaves = list(_leaf_boxes(tree, n_inputs))
         first_place = (last_words[-1] + 1) * _WORD_BITS if last_words else 0
-        boxes += leaves
+        boxes += ((n_nodes + node, *box) for node, *box in leaves)
+        n_nodes += len(tree["left_child"])
         places += range(first_place, first_place + len(leaves))
         last_words.append(places[-1] // _WORD_BITS)
 
-    leaf_values, lows, highs = (np.array(part) for part in zip(*boxes))
+    nodes, leaf_values, lows, highs = (np.array(part) for part in zip(*boxes))
     words, bits = np.divmod(places, _WORD_BITS)
     values = np.zeros((words[-1] + 1, _WORD_BITS + 1))
     values[words, bits] = leaf_values
     tables = [_index_input(low, high, words, bits) for low, high in zip(lows.T, highs.T)]
-    return tables, values, np.array(last_words)
+    node_places = np.full(n_nodes, values.size)
+    node_places[nodes] = np.ravel_multi_index((words, bits), values.shape)
+    return tables, values, np.array(last_words), node_places
 
 
 def _index_input(low: np.ndarray, high: np.ndarray, words: np.ndarray, bits: np.ndarray) -> tuple:

@@ -43,11 +43,13 @@ class Models:
         if n_nodes > MAX_NODES:
             raise ValueError(f"models of {n_nodes} nodes exceed the limit of {MAX_NODES}")
         self.by = tuple(by)
-        named = trees.select(self._name().alias("model"), "tree_no", *NODE_TYPES).toArrow()
+        named = trees.select(self.name().alias("model"), "tree_no", *NODE_TYPES).toArrow()
         in_order = named.sort_by([("model", "ascending"), ("tree_no", "ascending")]).to_pylist()
+        by_model = itertools.groupby(in_order, lambda tree: tree["model"])
+        self.trees = {name: list(members) for name, members in by_model}
         indexed = {
-            name: ensembles.index_trees(list(members), len(MODEL_INPUTS))
-            for name, members in itertools.groupby(in_order, lambda tree: tree["model"])
+            name: ensembles.index_trees(members, len(MODEL_INPUTS))
+            for name, members in self.trees.items()
         }
         self.names = tuple(indexed)
         self._broadcast = trees.sparkSession.sparkContext.broadcast(indexed)
@@ -61,7 +63,7 @@ class Models:
 
     def covers(self) -> Column:
         """Whether there is a model for a row."""
-        return self._name().isin(*self.names)
+        return self.name().isin(*self.names)
 
     def prediction(self) -> Column:
         """The output of a row's model for the row's nine inputs; null where there is no model."""
@@ -75,7 +77,7 @@ class Models:
                 outputs[rows], unscored[rows] = ensembles.predict(ensemble, inputs[rows]), False
             return pa.array(outputs, mask=unscored)
 
-        return _called_once(predict)(self._name(), *MODEL_INPUTS)
+        return _called_once(predict)(self.name(), *MODEL_INPUTS)
 
     def path(self, n_steps: Column, layout: Layout, only_last: bool = False) -> Column:
         """The unrounded outputs for the ``n_steps`` days after a seed, each fed back as a lag."""
@@ -109,7 +111,7 @@ class Models:
                     paths[offsets[rows[running]] + (0 if only_last else day)] = outputs
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), paths)
 
-        return _called_once(forecast)(self._name(), n_steps, "seed_date", "region_enc", *LAGS)
+        return _called_once(forecast)(self.name(), n_steps, "seed_date", "region_enc", *LAGS)
 
     def error_sums(self, rows: DataFrame) -> DataFrame:
         """Per batch and model: ``n_rows``, and in ``errors`` their absolute error after each tree.
@@ -128,10 +130,32 @@ class Models:
                     yield pa.record_batch({**key, "n_rows": [len(rows)], "errors": [errors]})
 
         schema = f"{rows.select(*by).schema.toDDL()}, n_rows bigint, errors array<double>"
-        inputs = rows.select(*by, self._name().alias("model"), *MODEL_INPUTS, "value")
+        inputs = rows.select(*by, self.name().alias("model"), *MODEL_INPUTS, "value")
         return inputs.mapInArrow(reduce, schema)
 
-    def _name(self) -> Column:
+    def leaf_sizes(self, rows: DataFrame) -> DataFrame:
+        """Per ``model`` and ``node``, numbered through its trees: the ``n_rows`` that end there."""
+        split = self._splitter()
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for batch in batches:
+                inputs = np.column_stack([batch[name] for name in MODEL_INPUTS])
+                for ensemble, rows in split(batch["model"]):
+                    name = batch["model"][rows[0]].as_py()
+                    sizes = ensembles.leaf_sizes(ensemble, inputs[rows])
+                    totals[name] = totals.get(name, 0) + sizes
+            for name, sizes in totals.items():
+                nodes = np.flatnonzero(sizes)
+                names = pa.repeat(name, len(nodes))
+                yield pa.record_batch({"model": names, "node": nodes, "n_rows": sizes[nodes]})
+
+        inputs = rows.select(self.name().alias("model"), *MODEL_INPUTS)
+        per_task = inputs.mapInArrow(count, "model string, node bigint, n_rows bigint")
+        return per_task.groupBy("model", "node").agg(F.sum("n_rows").alias("n_rows"))
+
+    def name(self) -> Column:
+        """The name of a row's model."""
         return _model_name(self.by)
 
     def _splitter(self, skip_missing: bool = False) -> Callable:

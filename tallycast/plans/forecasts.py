@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tallycast.columns import LAGS, SERIES
 from tallycast.functions.dates import calendar_fields
 from tallycast.operators.cleaning import keyed_reports
+from tallycast.operators.coherence import with_coherent_values
+from tallycast.operators.concurrency import run_concurrently, union_all
+from tallycast.operators.countries import keep_listed
+from tallycast.operators.explanations import explain_predictions
 from tallycast.operators.features import coded_histories
 from tallycast.operators.forecasting import (
     HORIZON,
@@ -32,10 +36,12 @@ from tallycast.plans.steps import (
     load_country_list,
     load_histories,
     load_models,
+    load_training_rows,
     open_features,
 )
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.scratch import materialize
 
 TARGET_DATE = datetime.date(2021, 3, 31)
 ISSUE_CUTOFF = datetime.datetime(2020, 12, 25)
@@ -132,6 +138,46 @@ def reconcile_forecasts(spark: SparkSession, data_dir: str, horizon: int = HORIZ
     return reconcile(provinces, country_total_forecast(histories, countries, models, horizon))
 
 
+def coherent_forecasts(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
+    """Adjust country and province forecasts as little as possible, so that the provinces add up.
+
+    Each series moves in proportion to its last value, the country against its provinces. Days that
+    only one level reaches stay as they are. Nothing is rounded, or fed back into later days.
+    """
+    check_horizon(horizon)
+    inputs, grains = Inputs(spark, data_dir), {"country": COUNTRY_GRAIN, "province": PROVINCE_GRAIN}
+    models = load_models(inputs)
+
+    def paths_at(level: str) -> DataFrame:
+        seeds = latest_seeds(load_histories(inputs, grains[level]))
+        if level == "country":
+            seeds = keep_listed(seeds, load_country_list(inputs))
+        paths = with_path(seeds, models, horizon).withColumn("level", F.lit(level))
+        return materialize(paths.select("level", *SERIES, "seed_date", "last_value", "path"))
+
+    days = path_rows(union_all(run_concurrently(spark, paths_at, grains)))
+    return with_coherent_values(
+        days.select("metric", "level", "country", "province", "date", "last_value", "raw"),
+        group=("metric", "country", "date"),
+        is_total=F.col("level") == "country",
+        variance=F.col("last_value"),
+        spread_by=["province"],
+    )
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every province's next-day forecast into what each of the nine inputs contributes.
+
+    ``base`` is the model's mean output on its training rows; the contributions lead on to ``raw``.
+    """
+    inputs = Inputs(spark, data_dir)
+    models, seeds = load_models(inputs), latest_seeds(load_histories(inputs, PROVINCE_GRAIN))
+    next_days = seeds.withColumns(calendar_fields(F.date_add("seed_date", 1)))
+    return explain_predictions(next_days, models, load_training_rows(inputs)).select(
+        *SERIES, "slot", "input_value", "raw", "base", "contribution"
+    )
+
+
 def top_forecast_growth(
     spark: SparkSession, data_dir: str, top: int = 10, horizon: int = HORIZON
 ) -> DataFrame:

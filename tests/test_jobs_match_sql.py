@@ -21,7 +21,16 @@ from tallycast.plans import (
     updates,
     updates_sql,
 )
-from tallycast.streaming import countries, final_tables_sql, forecast_errors, series_state
+from tallycast.streaming import (
+    bulletins,
+    countries,
+    final_tables_sql,
+    forecast_errors,
+    live_feed_sql,
+    series_state,
+    silence,
+    triage,
+)
 from tallycast.streaming import ingest as streaming_ingest
 from tests.compare import assert_same_rows, run_sql
 
@@ -84,6 +93,13 @@ EXPECTED_SQL = {
     streaming_ingest.stream_ingest_files: final_tables_sql.CLEAN_RECORDS_SQL,
     streaming_ingest.stream_upsert_observations: updates_sql.UPSERT_OBSERVATIONS_SQL,
     series_state.stream_series_state: final_tables_sql.SERIES_STATE_SQL,
+    bulletins.stream_daily_bulletins: live_feed_sql.BULLETINS_SQL,
+    triage.stream_triage_deliveries: live_feed_sql.DELIVERY_LEDGER_SQL,
+    silence.stream_silence_alerts: live_feed_sql.SILENCE_ALERTS_SQL,
+    evaluation.score_reports_on_arrival: evaluation_sql.ARRIVAL_SCORES_SQL,
+    quality.gap_plateau_overlaps: quality_sql.GAP_PLATEAU_OVERLAPS_SQL,
+    features.rolling_mean_features: features_sql.ROLLING_MEANS_SQL,
+    forecasts.coherent_forecasts: forecasts_sql.COHERENT_FORECASTS_SQL,
 }
 
 
