@@ -1,4 +1,4 @@
-"""The command line: run the whole forecast from CSV files, or any single job by name."""
+"""The command line: forecast from CSV files or from an earlier run, or run any job by name."""
 
 import argparse
 import importlib
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from tallycast import plans, streaming
 from tallycast.operators.forecasting import HORIZON
-from tallycast.plans.runs import run_from_csv
+from tallycast.plans.runs import forecast_from_folder, run_from_csv
 from tallycast.plans.steps import StageFailed
 from tallycast.session import create_session
 from tallycast.sources.outputs import Outputs
@@ -50,10 +50,13 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = commands.add_parser("forecast", help="clean, train and forecast from two CSV files")
     forecast.add_argument("--reports", required=True, help="CSV file or folder of daily reports")
-    forecast.add_argument("--countries", required=True, help="CSV file of countries to forecast")
-    forecast.add_argument("--days", type=_days, default=HORIZON, help="number of days to forecast")
-    forecast.add_argument("--out", required=True, help="folder for features, models and reports")
     forecast.set_defaults(command=_forecast)
+    again = commands.add_parser("reforecast", help="forecast from a run's folder, without training")
+    again.set_defaults(command=_reforecast)
+    for either in (forecast, again):
+        either.add_argument("--countries", required=True, help="CSV file of countries to forecast")
+        either.add_argument("--days", type=_days, default=HORIZON, help="days to forecast")
+        either.add_argument("--out", required=True, help="folder of features, models and reports")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=find_jobs(), metavar="job", help="see the list command")
@@ -77,6 +80,12 @@ def _forecast(arguments: argparse.Namespace) -> list[str]:
     return Outputs(spark, arguments.out).table("report_document").paths()
 
 
+def _reforecast(arguments: argparse.Namespace) -> list[str]:
+    spark = create_session()
+    forecast_from_folder(spark, arguments.countries, arguments.out, arguments.days)
+    return Outputs(spark, arguments.out).table("report_document").paths()
+
+
 def _run(arguments: argparse.Namespace) -> list[str]:
     spark, job = create_session(f"tallycast {arguments.job}"), find_jobs()[arguments.job]
     options = {"out_dir": arguments.out} if "out_dir" in inspect.signature(job).parameters else {}

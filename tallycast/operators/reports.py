@@ -72,5 +72,15 @@ def parse_document(lines: DataFrame, countries: DataFrame) -> DataFrame:
     return listed.withColumn("status", status).select("country", "report", "status.*")
 
 
+def flatten_reports(reports: DataFrame) -> DataFrame:
+    """One ``forecast`` per metric, country and date, from each country's ``report`` as JSON."""
+    metrics = F.explode(F.from_json("report", "map<string, map<string, bigint>>"))
+    return (
+        reports.select("country", metrics.alias("title", "days"))
+        .select("country", F.lower("title").alias("metric"), F.explode("days"))
+        .selectExpr("metric", "country", "CAST(key AS DATE) AS date", "value AS forecast")
+    )
+
+
 def _status(error: str | None) -> dict:
     return {STATUS_KEY: True} if error is None else {STATUS_KEY: False, ERROR_KEY: error}

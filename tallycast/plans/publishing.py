@@ -18,6 +18,7 @@ from tallycast.operators.reports import (
     STATUS_KEY,
     document_lines,
     failure_lines,
+    flatten_reports,
     nest_forecasts,
     parse_document,
 )
@@ -84,6 +85,11 @@ def read_document(outputs: Outputs, countries: DataFrame) -> DataFrame:
     return parse_document(_document(outputs).read(), countries)
 
 
+def read_published_days(outputs: Outputs, countries: DataFrame) -> DataFrame:
+    """The ``forecast`` per metric, listed country and date, as the current document gives it."""
+    return flatten_reports(read_document(outputs, countries))
+
+
 def publish_forecast(
     inputs: Inputs, outputs: Outputs, horizon: int, trees: DataFrame | None = None
 ) -> DataFrame:

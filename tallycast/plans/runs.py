@@ -4,22 +4,27 @@ import hashlib
 import itertools
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.columns import METRICS
 from tallycast.operators.boosting import FULL_FIT, Boosting
 from tallycast.operators.cleaning import COUNTRY_ALIASES, keyed_reports, unreadable_reports
 from tallycast.operators.countries import country_list
 from tallycast.operators.features import coded_histories
-from tallycast.operators.forecasting import HORIZON, check_horizon
+from tallycast.operators.forecasting import COUNTRY_FORECAST_COLUMNS, HORIZON, check_horizon
+from tallycast.operators.labels import with_stored_codes
 from tallycast.operators.scoring import Models
+from tallycast.operators.seeds import feature_seeds
 from tallycast.operators.totals import MIXED_GRAIN, Grain
 from tallycast.plans.ingest import store_deliveries
-from tallycast.plans.publishing import publishing_failure, store_report
+from tallycast.plans.publishing import publishing_failure, read_published_days, store_report
 from tallycast.plans.steps import (
     forecast_stored_features,
     load_country_list,
     load_models,
+    published_forecast,
     stage,
     store_features,
 )
@@ -33,8 +38,11 @@ from tallycast.sources.csv_files import (
 from tallycast.sources.formats import LOSSLESS_CSV, PLAIN_CSV, FileFormat
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.scratch import materialize
 from tallycast.sources.table import Table
 
+LATER_HORIZON = 30
+
 
 def run_from_csv(
     spark: SparkSession,
@@ -71,6 +79,41 @@ def run_from_csv(
     return forecasts
 
 
+def forecast_from_folder(
+    spark: SparkSession,
+    countries_csv: str,
+    out_dir: str,
+    horizon: int = HORIZON,
+    csv_format: FileFormat = PLAIN_CSV,
+) -> DataFrame:
+    """Forecast again from the features and models that :func:`run_from_csv` left in ``out_dir``.
+
+    It replaces the forecast and the JSON, and nothing else. Regions get the codes that the models
+    were trained with, even if a later run stored new features and then failed to train.
+
+    A metric that lacks its features or its model raises ``StageFailed``, which names it. The JSON
+    then holds that error, and the metrics before it.
+    """
+    check_horizon(horizon)
+    outputs = Outputs(spark, out_dir)
+    with publishing_failure(outputs):
+        with stage(outputs, "read"):
+            countries = country_list(read_countries_csv(spark, countries_csv, csv_format))
+            releases, error = _complete_metrics(outputs)
+            if not releases:
+                raise LookupError(error)
+            models = Models(outputs.models().read_releases(releases))
+            labels = outputs.models().read_releases(releases, "labels")
+        with stage(outputs, "forecast"):
+            latest = outputs.features().read(releases).where("is_latest").drop("region_enc")
+            seeds = feature_seeds(with_stored_codes(latest, labels))
+            days = published_forecast(seeds, countries, models, horizon)
+            forecasts = outputs.forecasts().replace(days)
+        with stage(outputs, "report"):
+            store_report(forecasts, countries, outputs, error)
+    return forecasts
+
+
 def run_forecast_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -80,14 +123,35 @@ def run_forecast_end_to_end(
 ) -> DataFrame:
     """Export the observations and countries as CSV files, and do the whole run on those."""
     check_horizon(horizon)
+    outputs = Outputs(spark, out_dir)
+    files = _export_inputs(Inputs(spark, data_dir), outputs)
+    return run_from_csv(spark, *files, outputs.folder.path, horizon, boosting, LOSSLESS_CSV)
+
+
+def forecast_from_run_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = LATER_HORIZON,
+    boosting: Boosting = FULL_FIT,
+) -> DataFrame:
+    """Do the whole run from CSV files, then forecast another horizon from its folder alone.
+
+    Returns the days of ``run`` 1 and 2, each with the ``forecast`` that its JSON published.
+    """
+    check_horizon(horizon)
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    reports_csv = outputs.new_export("daily reports.csv")
-    countries_csv = outputs.new_export("country list.csv")
-    write_reports_csv(inputs.observations(), reports_csv)
-    write_countries_csv(inputs.countries(), countries_csv)
-    return run_from_csv(
-        spark, reports_csv, countries_csv, outputs.folder.path, horizon, boosting, LOSSLESS_CSV
-    )
+    (reports_csv, countries_csv), folder = _export_inputs(inputs, outputs), outputs.folder.path
+
+    def as_published(run: int, days: DataFrame) -> DataFrame:
+        published = read_published_days(outputs, load_country_list(inputs))
+        days = days.drop("forecast").join(published, ["metric", "country", "date"], "left")
+        return materialize(days.select(F.lit(run).alias("run"), *COUNTRY_FORECAST_COLUMNS))
+
+    days = run_from_csv(spark, reports_csv, countries_csv, folder, HORIZON, boosting, LOSSLESS_CSV)
+    first = as_published(1, days)
+    days = forecast_from_folder(spark, countries_csv, folder, horizon, LOSSLESS_CSV)
+    return first.union(as_published(2, days))
 
 
 def delivery_stages(
@@ -145,3 +209,31 @@ def resume_forecast_run(
     list(itertools.islice(delivery_stages(inputs, outputs, horizon), stop_after))
     list(delivery_stages(inputs, outputs, horizon))
     return outputs.forecasts().read()
+
+
+def _export_inputs(inputs: Inputs, outputs: Outputs) -> tuple[str, str]:
+    reports_csv = outputs.new_export("daily reports.csv")
+    countries_csv = outputs.new_export("country list.csv")
+    write_reports_csv(inputs.observations(), reports_csv)
+    write_countries_csv(inputs.countries(), countries_csv)
+    return reports_csv, countries_csv
+
+
+def _complete_metrics(outputs: Outputs) -> tuple[dict[str, str], str | None]:
+    """The release of each metric before the first that lacks something, and what that one lacks."""
+    registry, releases = outputs.models(), {}
+    current = registry.current()
+    for metric in METRICS:
+        if not _has_rows(outputs.features().read, [metric]):
+            return releases, f"no stored features for {metric}"
+        if not (metric in current and _has_rows(registry.read_releases, {metric: current[metric]})):
+            return releases, f"no model for {metric}"
+        releases[metric] = current[metric]
+    return releases, None
+
+
+def _has_rows(read: Callable[..., DataFrame], part: object) -> bool:
+    try:
+        return not read(part).isEmpty()
+    except (FileNotFoundError, AnalysisException):
+        return False

@@ -1,13 +1,13 @@
 """Whole runs, their restarts, and the command line."""
 
 import json
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallycast import cli
-from tallycast.operators.boosting import Boosting
 from tallycast.operators.scoring import Models
 from tallycast.operators.totals import COUNTRY_GRAIN
 from tallycast.plans import runs
@@ -18,20 +18,20 @@ from tallycast.plans.steps import (
     StageFailed,
     forecast_stored_features,
     load_country_list,
+    open_features,
     open_models,
 )
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.journal import Journal
 from tallycast.sources.outputs import Outputs
-from tests.compare import assert_same_rows, run_sql
-from tests.samples import HEADER, arrow_table, files, listing
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.samples import HEADER, arrow_table, files, listing, reports
 
-SMALL = Boosting(max_trees=2)
 DELIVERY = files(f"{HEADER}\n1/1/21,,US,1,2,3\n1/2/21,,US,5,2,3\n1/2/21,a,China,7,0,0")
 
 
 def test_the_whole_run_stores_features_models_and_the_report(spark, data_dir, out_dir):
-    days = runs.run_forecast_end_to_end(spark, data_dir, out_dir, boosting=SMALL).toArrow()
+    days = runs.run_forecast_end_to_end(spark, data_dir, out_dir).toArrow()
     keys = ["metric", "country", "step", "date"]
     assert_same_rows(days.select(keys), run_sql(FORECAST_COUNTRIES_SQL, data_dir).select(keys))
 
@@ -58,7 +58,7 @@ def test_a_failed_training_never_falls_back_on_stale_models(spark, tables, out_d
     folder, outputs = tables(observations=[]), Outputs(spark, out_dir)
     stale = open_models(Inputs(spark, folder), outputs).current()
     with pytest.raises(StageFailed, match="train"):
-        runs.run_forecast_end_to_end(spark, folder, out_dir, boosting=SMALL)
+        runs.run_forecast_end_to_end(spark, folder, out_dir)
     assert outputs.status().latest()["stage"] == "train"
     assert outputs.models().current() == stale
     assert not outputs.forecasts().exists()
@@ -72,6 +72,47 @@ def test_a_negative_horizon_is_refused_before_any_work(spark, worked_dir, out_di
     assert not Path(out_dir).exists()
 
 
+def test_a_second_horizon_repeats_the_first_run_on_the_days_they_share(spark, tables):
+    history = [(f"1/{n}/20", "a", name, n * n, n, n) for n in range(1, 32) for name in ("US", "UK")]
+    days = runs.forecast_from_run_folder(spark, tables(observations=reports(*history)))
+    first, second = (days.where(f"run = {number}").drop("run") for number in (1, 2))
+    assert (first.count(), second.count()) == (3 * 14, 3 * 30)
+    assert rows_of(second.where("step <= 14")) == rows_of(first)
+    assert all(forecast == math.ceil(raw) for raw, forecast in rows_of(days, "raw", "forecast"))
+
+
+def test_the_reforecast_command_needs_only_the_folder_and_names_what_it_lacks(
+    spark, worked_dir, tmp_path, out_dir, outputs, capsys
+):
+    features = open_features(Inputs(spark, worked_dir), outputs)
+    (tmp_path / "list.csv").write_text("Region,Country\nASIA,China \n")
+    command = ["reforecast", "--countries", str(tmp_path / "list.csv"), "--out", out_dir]
+
+    def published() -> dict:
+        [document] = Path(outputs.table("report_document").paths()[0]).glob("part-*")
+        return json.loads(document.read_text())
+
+    def stored_files() -> dict[Path, int]:
+        paths = (path for name in ("features", "models") for path in Path(out_dir, name).rglob("*"))
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    assert cli.main(command) == 1 and "no model for confirmed" in published()["error"]
+
+    open_models(Inputs(spark, worked_dir), outputs)
+    before = stored_files()
+    assert cli.main([*command, "--days", "3"]) == 0
+    assert capsys.readouterr().out.splitlines() == outputs.table("report_document").paths()
+    assert [len(days) for days in published()["China"].values()] == [3, 3, 3]
+    assert list(published()) == ["China", "success"] and stored_files() == before
+
+    features.replace(features.read(["confirmed", "recovered"]))
+    assert cli.main(command) == 1
+    assert published()["error"] == "no stored features for deaths"
+    assert list(published()["China"]) == ["Confirmed"]
+    with pytest.raises(ValueError, match="negative"):
+        runs.forecast_from_folder(spark, command[2], out_dir, -1)
+
+
 def stages_with_work(inputs: Inputs, outputs: Outputs, **settings) -> list[str]:
     stages = runs.delivery_stages(inputs, outputs, **settings)
     return [name for name, had_work in stages if had_work]
