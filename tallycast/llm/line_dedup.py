@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.rows import identity, let, look_up, look_up_skewed, unused_name
+from tallycast.functions.generators import let
+from tallycast.llm.rows import identity, look_up, look_up_skewed, unused_name
 from tallycast.sources.scratch import stored
 
 WINDOW_LINES = 3

@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.rows import identity, let, text_or_empty
+from tallycast.functions.generators import let
+from tallycast.llm.rows import identity, text_or_empty
 from tallycast.operators.concurrency import run_concurrently, union_all
 from tallycast.sources.scratch import stored
 

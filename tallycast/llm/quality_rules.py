@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.rows import identity, let, look_up_skewed, text_or_empty, without
+from tallycast.functions.generators import let
+from tallycast.llm.rows import identity, look_up_skewed, text_or_empty, without
 from tallycast.sources.scratch import stored
 
 MIN_WORDS = 20

@@ -1,7 +1,5 @@
 """Telling documents apart, and bringing decisions about them back to their rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +33,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, even where ``body`` reads it once per array element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def long_array(values) -> Column:
     """Many numbers as one constant, at the cost of one call to the JVM."""
     return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<bigint>")

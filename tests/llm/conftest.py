@@ -9,12 +9,3 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
