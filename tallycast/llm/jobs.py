@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tallycast.llm import byte_bpe, pii, sharding
 from tallycast.llm.decontamination import find_contamination
+from tallycast.llm.html_extraction import extract_main_text
+from tallycast.llm.importance import resample
 from tallycast.llm.line_dedup import remove_repeated_lines
 from tallycast.llm.near_dedup import find_near_duplicates
 from tallycast.llm.quality_classifier import score_quality
 from tallycast.llm.quality_rules import judge_quality
+from tallycast.llm.spelling import Spelling, group_spellings, letter_runs
 from tallycast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tallycast.sources.outputs import Outputs
 
@@ -127,6 +130,26 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every page to its article, one block per line."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def group_spelling_variants(
+    spark: SparkSession, data_dir: str, settings: Spelling = Spelling()
+) -> DataFrame:
+    """Give every word of the documents the much more common word that it may be a slip for."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_spellings(letter_runs(docs, settings.min_length), settings)
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a quarter by that weight."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, benchmark)
+
+
 def _constant_rows(spark: SparkSession, rows: Sequence[Sequence[str]], *names: str) -> DataFrame:
     """A few rows of text as a table that lives in the plan, so that reading it needs no Python."""
     values = F.array(*(F.lit(list(row)) for row in rows)).cast("array<array<string>>")
