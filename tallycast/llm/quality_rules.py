@@ -5,7 +5,7 @@ and merged per group, so a hot source reaches its reducer as one small sketch pe
 quartiles give its fences, which are joined back to the signals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +26,11 @@ _SYMBOL = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. A spread below ``min_spread`` is taken as that much.
-
-    Without that floor, a signal that is zero in most documents would allow nothing above zero.
-    """
+    """A ratio of two counts."""
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
     may_be_too_low: bool = False
 
     def value(self) -> Column:
@@ -44,22 +40,27 @@ class Signal:
 
 @dataclass(frozen=True)
 class Rules:
-    """How far a document may lie from its group's median, in spreads.
+    """How far a document may lie beyond its group's quartiles. No setting is in a signal's units.
+
+    A fence stands ``max_spreads`` spreads beyond a quartile. A spread is the distance between the
+    quartiles, but at least what one more occurrence adds in the group's median document; else a
+    signal that is mostly zero would allow nothing above zero. A document crosses a fence if it is
+    ``standard_errors`` of its own count beyond it, since the ratios of short texts are noisy.
 
-    A spread is the distance from the median to the quartile on the other side, which junk cannot
-    widen before it makes up half of the group. A group below ``min_group_size`` takes the fences of
-    its language, and a language below it those of the corpus.
+    A group's own fences weigh in proportion to its rows, and fully from ``full_weight_rows`` on.
+    The rest of the weight goes to those of its language, which lean on the corpus likewise.
     """
 
-    max_spreads: float = 6.0
-    min_group_size: int = 50
+    max_spreads: float = 3.0
+    standard_errors: float = 2.0
+    full_weight_rows: int = 50
     sketch_accuracy: int = 1_000
     signals: Sequence[Signal] = (
-        Signal("word_length", "word_chars", "n_words", 0.4, may_be_too_low=True),
-        Signal("symbols_per_word", "n_symbols", "n_words", 0.02),
-        Signal("capital_share", "n_capitals", "word_chars", 0.04),
-        Signal("dup_line_share", "n_dup_lines", "n_lines", 0.06),
-        Signal("stutter_share", "n_stutters", "n_words", 0.04),
+        Signal("word_length", "word_chars", "n_words", may_be_too_low=True),
+        Signal("symbols_per_word", "n_symbols", "n_words"),
+        Signal("capital_share", "n_capitals", "word_chars"),
+        Signal("dup_line_share", "n_dup_lines", "n_lines"),
+        Signal("stutter_share", "n_stutters", "n_words"),
     )
 
 
@@ -110,35 +111,44 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_fences(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``lang`` and ``source``: ``n_rows``, and ``fences`` with each signal's low and high."""
     sound = ~F.col("base_failed")
-    fences = []
-    for signal in rules.signals:
-        value = F.when(sound, signal.value())
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], rules.sketch_accuracy)
-        lower, median, upper = (quartiles[at] for at in range(3))
-        below, above = (
-            rules.max_spreads * F.greatest(spread, F.lit(signal.min_spread))
-            for spread in (upper - median, median - lower)
-        )
-        fence = F.struct((median - below).alias("low"), (median + above).alias("high"))
-        fences.append(fence.alias(signal.name))
-    is_corpus = F.grouping("lang") == 1
-    usable = is_corpus | (F.count_if(sound) >= rules.min_group_size)
+
+    def sketched(value: Column, share: float | list[float]) -> Column:
+        return F.percentile_approx(F.when(sound, value), share, rules.sketch_accuracy)
+
+    def own_fence(signal: Signal, side: str) -> Column:
+        quartiles = sketched(signal.value(), [0.25, 0.75])
+        one_more = 1 / sketched(F.col(signal.denominator), 0.5)
+        reach = rules.max_spreads * F.greatest(quartiles[1] - quartiles[0], one_more)
+        return quartiles[0] - reach if side == "low" else quartiles[1] + reach
+
+    def all_fences(fence: Callable[[Signal, str], Column]) -> Column:
+        def of(signal: Signal) -> Column:
+            return F.struct(*(fence(signal, side).alias(side) for side in ("low", "high")))
+
+        return F.struct(*(of(signal).alias(signal.name) for signal in rules.signals))
+
+    def blended_fence(signal: Signal, side: str) -> Column:
+        fence = F.col("of_corpus")[signal.name][side]
+        for level in (F.col("of_language"), F.col("own")):
+            fence += F.zeroifnull(level["weight"] * (level[signal.name][side] - fence))
+        return fence
+
+    weight = F.least(F.count_if(sound) / rules.full_weight_rows, F.lit(1.0))
     levels = stored(
         measured.rollup("lang", "source").agg(
             F.grouping_id().alias("level"),
             F.count("*").alias("n_rows"),
-            F.when(usable, F.struct(*fences)).alias("fences"),
+            all_fences(own_fence).withField("weight", weight).alias("own"),
         )
     )
     language = F.struct("lang").alias("language")
-    by_language = levels.where("level = 1").select(language, F.col("fences").alias("wider"))
-    of_corpus = levels.where("level = 3").select("fences").scalar()
+    by_language = levels.where("level = 1").select(language, F.col("own").alias("of_language"))
+    of_corpus = levels.where("level = 3").select("own").scalar()
     return (
         levels.where("level = 0")
-        .select("*", language)
+        .select("*", language, of_corpus.alias("of_corpus"))
         .join(by_language, "language", "left")
-        .withColumn("fences", F.coalesce("fences", "wider", of_corpus))
-        .select("lang", "source", "n_rows", "fences")
+        .select("lang", "source", "n_rows", all_fences(blended_fence).alias("fences"))
     )
 
 
@@ -151,8 +161,10 @@ def _judged(docs: DataFrame, rules: Rules) -> DataFrame:
     crossed = []
     for signal in rules.signals:
         value, fence = signal.value(), F.col("fences")[signal.name]
-        too_low = (value < fence["low"]) & F.lit(signal.may_be_too_low)
-        crossed.append(F.when((value > fence["high"]) | too_low, signal.name))
+        variance = F.try_divide(fence["high"], signal.denominator)
+        noise = rules.standard_errors * F.sqrt(variance)
+        too_low = (value + noise < fence["low"]) & F.lit(signal.may_be_too_low)
+        crossed.append(F.when((value - noise > fence["high"]) | too_low, signal.name))
     return (
         look_up_skewed(measured, group, stored(fences), "fences", spread_by=F.col("doc"))
         .withColumn("reasons", F.array_compact(F.array(*crossed)))

@@ -4,8 +4,18 @@ import collections
 import random
 import re
 
+import numpy as np
+import pandas as pd
+
 from tallycast.llm import jobs
-from tallycast.llm.quality_rules import COUNTS, judge_quality, keep_good_documents, measure
+from tallycast.llm.quality_rules import (
+    COUNTS,
+    Rules,
+    Signal,
+    judge_quality,
+    keep_good_documents,
+    measure,
+)
 from tests.compare import rows_of
 from tests.llm.corpus import assert_clashes_kept, documents, prose, words
 
@@ -63,6 +73,49 @@ def test_what_is_usual_in_one_source_is_junk_in_another(spark, no_broadcasts):
     assert_clashes_kept(kept)
 
 
+def with_symbols(seed: int, n_symbols: int, n_words: int = 128) -> str:
+    return " ".join(word + "#" * (at < n_symbols) for at, word in enumerate(words(seed, n_words)))
+
+
+def test_sources_with_equal_medians_get_the_fences_of_their_tails(spark):
+    usual = {"calm": [2] * 100, "wild": [0, 2, 2, 10, 10] * 20}
+    docs = [(n, with_symbols(n, x), "en", key) for key in usual for n, x in enumerate(usual[key])]
+    # The fences are at 2 + 3 * 1 and at 10 + 3 * 8 symbols, and a value on a fence is kept.
+    docs += [(-x, with_symbols(x, x), "en", key) for key in usual for x in (5, 6, 34, 35)]
+    rules = Rules(standard_errors=0, signals=[Signal("symbols", "n_symbols", "n_words")])
+    kept = keep_good_documents(documents(spark, docs), rules).where("doc_id < 0")
+    expected = [("calm", -5), ("wild", -34), ("wild", -6), ("wild", -5)]
+    assert rows_of(kept, "source", "doc_id") == expected
+
+
+def test_verdicts_equal_those_from_exact_quantiles_at_every_group_size(spark):
+    pick = random.Random(2)
+    groups = [(lang, str(size)) for size in (1, 9, 49, 50, 120) for lang in ("en", f"l{size}")]
+    docs = [group for group in groups for _ in range(int(group[1]))]
+    docs = [
+        (n, with_symbols(n, int(pick.paretovariate(1)) * len(lang), 30 + n % 200), lang, source)
+        for n, (lang, source) in enumerate(docs)
+    ]
+    rows, rules = measure(documents(spark, docs)).toPandas(), Rules()
+    kept = ~rows.base_failed
+    for signal in rules.signals:
+        size = rows[signal.denominator]
+        value, low, high = rows[signal.numerator] / size, 0, 0
+        for level in (pd.Series(0, rows.index), rows.lang, [rows.lang, rows.source]):
+
+            def quantile(values: pd.Series, share: float) -> pd.Series:
+                return values.groupby(level).transform(np.quantile, share, method="inverted_cdf")
+
+            lower, upper = quantile(value, 0.25), quantile(value, 0.75)
+            reach = 3 * np.maximum(upper - lower, 1 / quantile(size, 0.5))
+            weight = np.minimum(size.groupby(level).transform("size") / 50, 1)
+            low, high = low + weight * (lower - reach - low), high + weight * (upper + reach - high)
+        noise = 2 * np.sqrt(high / size)
+        kept &= (value - noise <= high) & ((value + noise >= low) | (not signal.may_be_too_low))
+    assert 10 < (~kept).sum() < 100
+    assert rows_of(judge_quality(documents(spark, docs)), "doc_id", "kept") == [*enumerate(kept)]
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
