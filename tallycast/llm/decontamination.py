@@ -1,11 +1,12 @@
 """Finding documents that hold benchmark items, word for word or reworded.
 
 Every passage of the corpus is compared with the benchmark's passages by their cosine in a latent
-space. Where one is close, the words around it are checked against the whole item: by the longest
-common subsequence, and by whether the item's answer is there.
+space. Where one is close, and stays so by its exact cosine, the words around it are checked against
+the whole item: by the longest common subsequence, and by whether the item's answer is there.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.llm.arrays import Ragged
+from tallycast.llm.arrays import Ragged, mix, offsets_of, ranges
 from tallycast.llm.latent_space import (
     STRIP_WORDS,
     Passages,
     Projection,
-    inverse_frequencies,
+    levelled,
     randomised_svd,
     terms_of,
 )
@@ -42,7 +43,12 @@ _EVIDENCE = pa.schema(
     }
 )
 _EVIDENCE_DDL = "item_id bigint, lcs_share double, answer_found boolean, cosine double"
-_COSINES_AT_ONCE = 1 << 18
+# Cosines are taken in tiles of so many passages and queries, which fit the processor's cache.
+_TILE = 512
+_MIN_RANK = 128
+
+# A text, an item and the word at which the item would start there, with the best cosine.
+_Candidate = tuple[tuple[int, int, int], float]
 
 
 @dataclass(frozen=True)
@@ -57,18 +63,27 @@ class Decontamination:
     ``min_share_with_answer`` is enough. An item without an answer is taken as a completion task,
     whose answer is its last ``answer_words`` words.
 
-    The benchmark is searched in blocks of about ``block_bytes`` of text, which bounds what is
-    broadcast. Each block gets its own latent space of ``rank`` dimensions.
+    An item of fewer than ``min_words`` is too faint for a cosine, and a rewording of it cannot be
+    told from chance. It is looked up exactly: it matches word for word, with its answer near.
+
+    There is one latent space. Without a given ``rank``, that grows with the logarithm of the
+    benchmark, so that chance cosines stay below the bar. The benchmark is broadcast in blocks of
+    about ``block_words``, each with a pass over the corpus, which does not change the result.
     """
 
-    rank: int = 128
+    rank: int | None = None
     power_iterations: int = 0
     min_cosine: float = 0.3
     min_share: float = 0.6
     min_share_with_answer: float = 0.4
     min_words: int = 8
     answer_words: int = 5
-    block_bytes: int = 1 << 19
+    block_words: int = 1 << 20
+
+    def rank_for(self, n_words: int) -> int:
+        """The highest of a passage's n chance cosines is about ``sqrt(2 ln(n) / rank)``."""
+        needed = 2 * math.log(n_words / STRIP_WORDS) / self.min_cosine**2
+        return self.rank or max(math.ceil(needed), _MIN_RANK)
 
 
 def find_contamination(
@@ -79,11 +94,10 @@ def find_contamination(
     ``benchmark`` has a whole-number ``item_id``, ``text``, and may have ``answer``. ``matches`` has
     the best evidence per item, by id: ``item_id``, ``lcs_share``, ``answer_found`` and ``cosine``.
 
-    Null and empty texts match nothing, on either side, and neither do items below ``min_words``.
-    A value on a threshold passes it. Items that share an id, null included, give one match.
-    Repeated rows all get the same result, and null ids pass through. Texts of any length are
-    searched whole. Other columns are ignored; an empty benchmark leaves all documents clean, and no
-    rows give no rows.
+    Null and empty texts match nothing, on either side. A value on a threshold passes it. Items that
+    share an id, null included, give one match. Repeated rows all get the same result, and null ids
+    pass through. Texts of any length are searched whole. Other columns are ignored; an empty
+    benchmark leaves all documents clean, and no rows give no rows.
     """
     corpus = _hashed_corpus(docs)
     evidence = F.struct(*_EVIDENCE.names)
@@ -148,52 +162,103 @@ class _Item:
         size = len(self.answer)
         answer_found = any(near[at : at + size] == self.answer for at in range(len(near)))
         needed = settings.min_share_with_answer if answer_found else settings.min_share
-        if in_order < settings.min_words or min(in_order / self.length, weight) < needed:
+        has_enough = in_order >= settings.min_words or (answer_found and in_order == self.length)
+        if not has_enough or min(in_order / self.length, weight) < needed:
             return None
         return in_order / self.length, answer_found
 
 
 class _Search:
-    """One block of the benchmark in its latent space."""
-
-    def __init__(
-        self, items: list[_Item], queries: Passages, space: Projection, settings: Decontamination
-    ):
-        self.items, self.queries, self.space, self.settings = items, queries, space, settings
-        self.norms = queries.norms(space.idf)
+    """One block of the benchmark in the latent space."""
+
+    def __init__(self, block: pa.Table, space: Projection, settings: Decontamination):
+        self.space, self.settings, self.item_ids = space, settings, block["item_id"].to_pylist()
+        self.words, self.answers = (Ragged.unpack(block[x], np.uint32) for x in ("words", "answer"))
+        self._items: dict[int, _Item] = {}
+
+        is_short = self.words.lengths < settings.min_words
+        self.short_items = np.flatnonzero(is_short)
+        lengths = np.where(is_short, 0, self.words.lengths)
+        of_long_items = self.words.values[ranges(self.words.offsets[:-1], lengths)]
+        self.queries = Passages.of(Ragged(of_long_items, offsets_of(lengths)))
+        self.terms, self.norms = self.queries.terms(), self.queries.norms(space.idf)
         # Scaled for the length that each loses in the space, so that its own copy scores 1.
-        images = space.apply(queries)
+        images = space.apply(self.queries)
         kept = np.maximum(np.square(images).sum(axis=1), 1e-12)
-        self.directions = np.ascontiguousarray(images.T * (self.norms / kept))
+        self.directions = images * (self.norms / kept)[:, None]
 
     def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """``doc`` and the evidence for every place in a batch where an item is found."""
         words = Ragged.unpack(batch["words"], np.uint32)
         texts, evidence = [], []
-        for (text, number, start), cosine in self._candidates(Passages.of(words)):
-            item = self.items[number]
+        candidates = itertools.chain(self.candidates(Passages.of(words)), self._short_copies(words))
+        for (text, number, start), cosine in candidates:
+            item = self._item(number)
             if found := item.check(words.row(text), start, self.settings):
                 texts.append(text)
                 evidence.append(dict(zip(_EVIDENCE.names, (item.item_id, *found, min(cosine, 1)))))
         docs = batch["doc"].take(pa.array(texts, pa.int64()))
         return pa.RecordBatch.from_pylist(evidence, _EVIDENCE).add_column(0, "doc", docs)
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[tuple[int, int, int], float]]:
-        """The text, the item and the word at which it would start there, with the best cosine."""
-        norms = passages.norms(self.space.idf)[:, None]
-        images = self.space.apply(passages)
-        step = max(_COSINES_AT_ONCE // len(self.norms), 1)
-        for first in range(0, len(images), step):
-            some = slice(first, first + step)
-            cosines = (images[some] / norms[some]) @ self.directions
-            bars = self.norms * (self.settings.min_cosine / norms[some])
-            close = np.flatnonzero(cosines >= bars.clip(None, self.settings.min_cosine, bars))
-            close = close[np.argsort(cosines.ravel()[close])]
-            passage, query = np.divmod(close, len(self.norms))
-            start = passages.start[first + passage] - self.queries.start[query]
-            places = (passages.text[first + passage], self.queries.text[query], start)
+    def candidates(self, passages: Passages) -> Iterator[_Candidate]:
+        """Where passages are close both in the latent space and by their exact cosine."""
+        terms, norms = passages.terms(), passages.norms(self.space.idf)
+        for passage, query in self.latent_pairs(passages, norms):
+            mine, theirs = terms[passage], self.terms[query]
+            n_equal = sum((mine == term[:, None]).view(np.uint8) for term in theirs.T)
+            products = (np.square(self.space.idf[mine]) * n_equal).sum(axis=1)
+            cosines = products / (norms[passage] * self.norms[query])
+            close = np.flatnonzero(cosines >= self._bars(norms[passage], self.norms[query]))
+            close = close[np.argsort(cosines[close])]
+            passage, query = passage[close], query[close]
+            start = passages.start[passage] - self.queries.start[query]
+            places = (passages.text[passage], self.queries.text[query], start)
             keys = zip(*(column.tolist() for column in places))
-            yield from dict(zip(keys, cosines.ravel()[close].tolist())).items()
+            yield from dict(zip(keys, cosines[close].tolist())).items()
+
+    def latent_pairs(self, passages: Passages, norms: np.ndarray) -> Iterator[tuple]:
+        """Per tile, the passages and queries whose latent cosine reaches the bar."""
+        images = self.space.apply(passages)
+        images /= norms[:, None]
+        tiles = itertools.product(range(0, len(norms), _TILE), range(0, len(self.norms), _TILE))
+        for row, column in tiles:
+            rows, columns = slice(row, row + _TILE), slice(column, column + _TILE)
+            cosines = images[rows] @ self.directions[columns].T
+            close = np.flatnonzero(cosines >= self._bars(norms[rows, None], self.norms[columns]))
+            passage, query = np.divmod(close, cosines.shape[1])
+            yield row + passage, column + query
+
+    def _bars(self, passage_norms: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
+        bars = query_norms * (self.settings.min_cosine / passage_norms)
+        return bars.clip(None, self.settings.min_cosine, bars)
+
+    def _short_copies(self, words: Ragged) -> Iterator[_Candidate]:
+        lengths = self.words.lengths[self.short_items]
+        for length in np.unique(lengths).tolist():
+            numbers, of_hash = self.short_items[lengths == length], {}
+            hashes = _run_hashes(self.words.values, self.words.offsets[numbers], length)
+            for number, key in zip(numbers.tolist(), hashes.tolist()):
+                of_hash.setdefault(key, []).append(number)
+            starts = ranges(words.offsets[:-1], np.maximum(words.lengths - length + 1, 0))
+            found = _run_hashes(words.values, starts, length)
+            for at in np.flatnonzero(np.isin(found, hashes)):
+                text = int(words.offsets.searchsorted(starts[at], "right")) - 1
+                for number in of_hash[int(found[at])]:
+                    yield (text, number, int(starts[at] - words.offsets[text])), 1.0
+
+    def _item(self, number: int) -> _Item:
+        if number not in self._items:
+            words, answer = self.words.row(number), self.answers.row(number)
+            answer = answer if len(answer) else words[-self.settings.answer_words :]
+            self._items[number] = _Item(self.item_ids[number], words, answer, self.space.idf)
+        return self._items[number]
+
+
+def _run_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        hashes = mix(hashes + words[starts + step])
+    return hashes
 
 
 def _hashed_corpus(docs: DataFrame) -> DataFrame:
@@ -210,46 +275,41 @@ def _hashed_corpus(docs: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(hash_words, schema))
 
 
-def _matches(corpus: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
-    spark = corpus.sparkSession
+def _hashed_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id`` and the packed ``words`` and ``answer`` of every distinct item that has words."""
+
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return word_ids(texts).pack()
+
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("bigint"),
-        text_or_empty().alias("text"),
-        F.make_valid_utf8(F.coalesce(answer, F.lit(""))).alias("answer"),
+        packed.asNondeterministic()(text_or_empty()).alias("words"),
+        packed(F.make_valid_utf8(F.coalesce(answer, F.lit("")))).alias("answer"),
     )
-    items = stored(items.where("text != ''").distinct())
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0
-    n_blocks = math.ceil(n_bytes / settings.block_bytes)
+    return stored(items.where(F.length("words") > 0).distinct())
+
 
-    idf = inverse_frequencies(corpus)
+def _matches(corpus: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
+    spark, items = corpus.sparkSession, _hashed_items(benchmark)
     schema = StructType([corpus.schema["doc"], *StructType.fromDDL(_EVIDENCE_DDL)])
-    found = [spark.createDataFrame([], schema).limit(0)]
+    n_words = (items.agg(F.sum(F.length("words"))).first()[0] or 0) // np.uint32().itemsize
+    if not n_words:
+        return spark.createDataFrame([], schema).limit(0)
+
+    space, _ = randomised_svd(corpus, items, settings.rank_for(n_words), settings.power_iterations)
+    space = levelled(space, items)
+    found, n_blocks = [], math.ceil(n_words / settings.block_words)
+    blocks = items.withColumn("block", F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)))
     for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number)
-        if search := _prepare_search(corpus, block.toArrow(), idf, settings):
-            shared = spark.sparkContext.broadcast(search)
-            search_batches = functools.partial(_search_batches, shared)
-            found.append(stored(corpus.mapInArrow(search_batches, schema)))
-            shared.destroy()
+        block = blocks.where(F.col("block") == number).toArrow()
+        shared = spark.sparkContext.broadcast(_Search(block, space, settings))
+        found.append(stored(corpus.mapInArrow(functools.partial(_search_batches, shared), schema)))
+        shared.destroy()
     return union_all(found)
 
 
-def _prepare_search(
-    corpus: DataFrame, block: pa.Table, idf: np.ndarray, settings: Decontamination
-) -> _Search | None:
-    words, answers = (word_ids(block[name].combine_chunks()) for name in ("text", "answer"))
-    if not len(words.values):
-        return None
-    items = []
-    for at, item_id in enumerate(block["item_id"].to_pylist()):
-        answer, ending = answers.row(at), words.row(at)[-settings.answer_words :]
-        items.append(_Item(item_id, words.row(at), answer if len(answer) else ending, idf))
-    queries = Passages.of(words)
-    space, _ = randomised_svd(corpus, queries, idf, settings.rank, settings.power_iterations)
-    return _Search(items, queries, space, settings)
-
-
 def _search_batches(
     search: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,14 @@
 
 The matrix of all passages is never built. Tasks multiply their passages with a thin test matrix,
 and only the sum of those products, terms by rank, comes back (Halko, Martinsson and Tropp, 2011).
-Only terms that the queries use are columns, since no other term adds to a cosine's numerator;
-all terms count in a passage's norm.
+Only terms that the queries use have a column, since no other term adds to a cosine's numerator;
+all terms count in a passage's norm. Beyond ``MAX_COLUMNS``, rare terms of like weight share one, so
+there is one space of bounded size for any number of queries.
 """
 
 import functools
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tallycast.llm.memory import release_freed_memory
 STRIP_WORDS = 16
 _TERM_BITS = 20
 NO_TERM = 1 << _TERM_BITS
+MAX_COLUMNS = 1 << 13
 
 _OVERSAMPLING = 16
 _CACHED_ROWS = 256
@@ -74,9 +76,10 @@ class Passages:
 
 @dataclass(frozen=True)
 class Projection:
-    """A linear map from TF-IDF vectors to a few dimensions: one row of ``basis`` per term."""
+    """A linear map from TF-IDF vectors to a few dimensions: one row of ``basis`` per column."""
 
     terms: np.ndarray
+    term_columns: np.ndarray
     idf: np.ndarray
     basis: np.ndarray
 
@@ -95,9 +98,9 @@ class Projection:
 
         # List the strips of each term, in rows as wide as a strip, padded with the empty last one.
         columns = self._columns[passages.strips].ravel()
-        used = np.flatnonzero(columns < len(self.terms))
+        used = np.flatnonzero(columns < len(self.basis))
         by_column = np.sort(columns[used].astype(np.int64) << 32 | used // STRIP_WORDS)
-        counts = np.bincount(columns[used], minlength=len(self.terms))
+        counts = np.bincount(columns[used], minlength=len(self.basis))
         offsets = offsets_of(-(-counts // STRIP_WORDS))
         listed = np.full(offsets[-1] * STRIP_WORDS, len(passages.strips))
         listed[ranges(offsets[:-1] * STRIP_WORDS, counts)] = by_column & 0xFFFFFFFF
@@ -105,56 +108,87 @@ class Projection:
 
         product = np.zeros(self.basis.shape)
         product[counts > 0] = np.add.reduceat(sums, offsets[:-1][counts > 0])
-        return product * self.idf[self.terms, None]
+        return product * self.column_idf[:, None]
+
+    @functools.cached_property
+    def column_idf(self) -> np.ndarray:
+        """The mean weight of the terms in each column."""
+        return np.bincount(self.term_columns, self.idf[self.terms]) / np.bincount(self.term_columns)
 
     @functools.cached_property
     def _columns(self) -> np.ndarray:
-        columns = np.full(NO_TERM + 1, len(self.terms), np.int32)
-        columns[self.terms] = np.arange(len(self.terms))
+        columns = np.full(NO_TERM + 1, len(self.basis), np.int16)
+        columns[self.terms] = self.term_columns
         return columns
 
     @functools.cached_property
     def _weighted_basis(self) -> np.ndarray:
-        rows = self.basis * self.idf[self.terms, None]
+        rows = self.basis * self.column_idf[:, None]
         return np.vstack((rows, np.zeros(self.basis.shape[1]))).astype(np.float32, order="C")
 
 
-def inverse_frequencies(corpus: DataFrame) -> np.ndarray:
-    """``1 + ln((1 + passages) / (1 + passages with the term))`` over all packed ``words``."""
+def passage_counts(texts: DataFrame) -> np.ndarray:
+    """How many passages of the packed ``words`` hold each term, and at ``NO_TERM`` their number."""
 
     def count(passages: Passages) -> np.ndarray:
         counts = np.bincount(_distinct_in_rows(passages.terms()).ravel(), minlength=NO_TERM + 1)
         counts[NO_TERM] = len(passages.first)
         return counts
 
-    counts = sum_over_passages(corpus, count, NO_TERM + 1)
-    idf = 1 + np.log((1 + counts[NO_TERM]) / (1 + counts))
-    idf[NO_TERM] = 0
-    return idf.astype(np.float32)
+    return sum_over_passages(texts, count, NO_TERM + 1)
 
 
 def randomised_svd(
-    corpus: DataFrame, queries: Passages, idf: np.ndarray, rank: int, power_iterations: int
+    corpus: DataFrame, queries: DataFrame, rank: int, power_iterations: int
 ) -> tuple[Projection, np.ndarray]:
     """The leading right singular vectors and values of the corpus and query passages together.
 
-    The corpus as a whole weighs as much as the queries, or its mass would crowd out the directions
-    that tell queries apart. It is read once, and once more per power iteration.
+    A term weighs ``1 + ln((1 + passages) / (1 + passages with the term))``, counted in the corpus.
+    The corpus as a whole weighs as much as the queries, and all columns are scaled to about equal
+    length. Otherwise the corpus and its commonest words would crowd out the directions that tell
+    queries apart. Both tables are read twice, and once more per power iteration.
     """
-    terms = np.setdiff1d(queries.strips, [NO_TERM])
-    product = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
+    in_corpus, in_queries = passage_counts(corpus), passage_counts(queries)
+    idf = (1 + np.log((1 + in_corpus[NO_TERM]) / (1 + in_corpus))).astype(np.float32)
+    idf[NO_TERM] = 0
+    weight = in_queries[NO_TERM] / max(in_corpus[NO_TERM], 1)
+
+    terms = np.flatnonzero(in_queries[:NO_TERM])
+    terms = terms[np.argsort(idf[terms], kind="stable")]
+    columns = _shared_columns(len(terms))
+    squares = np.square(idf[terms]) * (in_queries[terms] + weight * in_corpus[terms])
+    scale = np.bincount(columns, squares)[:, None] ** -0.5
+
+    product = np.random.default_rng(0).standard_normal((len(scale), rank + _OVERSAMPLING))
     for _ in range(1 + power_iterations):
         test = np.linalg.qr(product).Q
-        shared = corpus.sparkSession.sparkContext.broadcast(Projection(terms, idf, test))
-        total = sum_over_passages(corpus, functools.partial(_sketch, shared), test.size + 1)
-        weight = len(queries.first) / max(total[-1], 1)
-        product = shared.value.gram_product(queries) + weight * total[:-1].reshape(test.shape)
+        scaled = Projection(terms, columns, idf, scale * test)
+        shared = corpus.sparkSession.sparkContext.broadcast(scaled)
+        of_corpus, of_queries = (
+            sum_over_passages(texts, functools.partial(_sketch, shared), test.size)
+            for texts in (corpus, queries)
+        )
+        product = scale * (of_queries + weight * of_corpus).reshape(test.shape)
         shared.destroy()
     # The Nyström form factors the Gram matrix from the last product, with no further pass.
     values, vectors = np.linalg.eigh(test.T @ product)
     solid = values > 1e-5 * values[-1]
     factors = np.linalg.svd(product @ vectors[:, solid] / np.sqrt(values[solid]), False)
-    return Projection(terms, idf, factors.U[:, :rank].astype(np.float32)), factors.S[:rank]
+    return Projection(terms, columns, idf, factors.U[:, :rank].astype(np.float32)), factors.S[:rank]
+
+
+def levelled(space: Projection, queries: DataFrame) -> Projection:
+    """The space with the directions in which the queries vary most shrunk to the average.
+
+    A few directions hold all that passages have in common, whereas the others hold a small sample
+    of what sets them apart. Left as they are, the few would bring all passages close.
+    """
+    rank, shared = space.basis.shape[1], queries.sparkSession.sparkContext.broadcast(space)
+    moments = sum_over_passages(queries, functools.partial(_second_moments, shared), rank * rank)
+    shared.destroy()
+    variances, directions = np.linalg.eigh(moments.reshape(rank, rank))
+    shrunk = directions / np.sqrt(np.maximum(variances / variances.mean(), 1))
+    return replace(space, basis=(space.basis @ shrunk).astype(np.float32))
 
 
 def sum_over_passages(
@@ -191,7 +225,18 @@ def sum_over_passages(
 
 
 def _sketch(test: Broadcast, passages: Passages) -> np.ndarray:
-    return np.append(test.value.gram_product(passages), len(passages.first))
+    return test.value.gram_product(passages).ravel()
+
+
+def _second_moments(space: Broadcast, passages: Passages) -> np.ndarray:
+    images = space.value.apply(passages) / passages.norms(space.value.idf)[:, None]
+    return (images.T @ images).ravel()
+
+
+def _shared_columns(n_terms: int) -> np.ndarray:
+    """The column of each term, the commonest first. Half the columns are never shared."""
+    places, half = np.arange(n_terms), MAX_COLUMNS // 2
+    return np.minimum(places, half + (places - half) * half // max(n_terms - half, half))
 
 
 def _distinct_in_rows(terms: np.ndarray) -> np.ndarray:

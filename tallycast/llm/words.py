@@ -15,6 +15,9 @@ _KIND_OF_BYTE = bytes(
     _UNSURE if byte in _LEAD_BYTES else _LETTER if byte > 127 or chr(byte).isalnum() else _GAP
     for byte in range(256)
 )
+# Scripts that are written without spaces. All their characters take three bytes or more.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_THREE_BYTE_LEAD = 0xE0
 _CHUNK = 8
 _MASKS = np.array([(1 << 8 * length) - 1 for length in range(_CHUNK + 1)], np.uint64)
 
@@ -23,9 +26,13 @@ def word_ids(texts: pa.Array) -> Ragged:
     """A 32-bit hash of every lower-cased word of each text; the texts must not be null.
 
     Words are what lies between spaces and punctuation, so neither layout nor case changes them.
+    In scripts without spaces, every character is a word.
     """
+    texts = texts.cast(pa.string())
+    if Ragged.unpack(texts, np.uint8).values.max(initial=0) >= _THREE_BYTE_LEAD:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
     # The padding parts the texts, and lets every word be read in whole chunks.
-    padded = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " " * _CHUNK)
+    padded = pc.binary_join_element_wise(pc.utf8_lower(texts), "", " " * _CHUNK)
     data, text_offsets = Ragged.unpack(padded, np.uint8)
     edges = np.flatnonzero(np.diff(_inside_words(data), prepend=False))
     starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
