@@ -7,7 +7,8 @@ those links. The classes are found without listing the pairs of a bucket:
 1. Each text is compared with the pivot of each of its buckets, the member with the most common
    wording. That is linear, and joins up nearly all of a large group of copies.
 2. In buckets that still span several classes, the members outside the largest class are compared
-   with all others. That loses no link between classes.
+   with all others. That loses no link between classes. Two texts that both have too much wording
+   of their own cannot be linked and are not compared, so pages of one template cost linear work.
 
 Both steps run in tiles of bounded size, and return only links that join two classes.
 """
@@ -151,12 +152,15 @@ def _linked_components(vectors: DataFrame, settings: NearDedup) -> DataFrame:
         for of in ("pivot.", "")
     )
     links = _verified_links(DataFrame.union(*sides).distinct(), vectors, settings)
-    alone = vectors.selectExpr("node", "node AS component")
+    own, total = F.col("own_weight"), F.col("total_weight")
+    # Of two linked texts, the one with less weight of its own would also be linked to its like.
+    may_lead = total - own >= (settings.threshold - _TOLERANCE) * (total + own)
+    alone = vectors.select("node", F.col("node").alias("component"), may_lead.alias("may_lead"))
     components = stored(merge_components(alone, connected_components(links)))
 
     placed = followers.select("bucket", "node", "n_shared").join(components, "node")
     links = _verified_links(_unsettled_buckets(stored(placed)), vectors, settings)
-    return merge_components(components, connected_components(links))
+    return merge_components(components.drop("may_lead"), connected_components(links))
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], settings: NearDedup) -> Iterator[pa.RecordBatch]:
@@ -179,7 +183,11 @@ def _buckets(batches: Iterator[pa.RecordBatch], settings: NearDedup) -> Iterator
 
 
 def _unsettled_buckets(placed: DataFrame) -> DataFrame:
-    """The members of buckets with several classes; those outside the largest also as probes."""
+    """The members of buckets with several classes, in two groups per bucket.
+
+    Those outside the largest class probe all members if they may lead a pair, and otherwise only
+    the members of the largest class that may.
+    """
     largest = (
         placed.groupBy("bucket", "component")
         .count()
@@ -188,11 +196,20 @@ def _unsettled_buckets(placed: DataFrame) -> DataFrame:
         .where("value.count < n_rows")
     )
     is_outside = F.col("component") != F.col("largest.component")
-    roles = F.when(is_outside, F.lit([False, True])).otherwise(F.lit([False]))
+    may_lead = F.col("may_lead")
+
+    def role(has_leading_probes: Column, is_probe: bool) -> Column:
+        group = F.xxhash64("bucket", has_leading_probes)
+        return F.struct(group.alias("group"), F.lit(is_probe).alias("is_probe"))
+
+    roles = F.array(
+        role(F.lit(True), False),
+        F.when(is_outside, role(may_lead, True)).when(may_lead, role(F.lit(False), False)),
+    )
     return (
         look_up_skewed(placed, F.col("bucket"), stored(largest), "largest", F.col("node"))
         .where(F.isnotnull("largest"))
-        .withColumns({"group": F.col("bucket"), "is_probe": F.explode(roles)})
+        .select("*", F.inline(F.array_compact(roles)))
     )
 
 
@@ -217,6 +234,7 @@ def _verified_links(members: DataFrame, vectors: DataFrame, settings: NearDedup)
     link_cell = functools.partial(_links_in_cell, least=settings.threshold - _TOLERANCE)
     return (
         look_up_skewed(members, F.col("group"), stored(tilings), "tiling", F.col("node"))
+        .where("tiling.probes > 0 AND tiling.others > 0")
         .join(vectors.select("node", "shingles", "weights", "total_weight"), "node")
         .withColumn("probe_tile", tiles("tiling.probes", is_probe))
         .withColumn("other_tile", tiles("tiling.others", ~is_probe))

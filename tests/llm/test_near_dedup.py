@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from tallycast.llm import jobs
+from tallycast.llm import jobs, near_dedup
 from tallycast.llm.near_dedup import NearDedup, drop_near_duplicates, find_near_duplicates
 from tallycast.llm.weighted_minhash import draw_samples
 from tests.compare import rows_of
@@ -74,6 +74,28 @@ def test_wording_that_all_texts_have_does_not_make_them_copies(spark):
     assert rows_of(found, "class_size") == [(1,)] * len(texts)
 
 
+def test_pages_of_one_template_are_compared_only_with_the_few_that_may_lead(spark, monkeypatch):
+    texts = [prose(1, 300) + "\n" + prose(n, 22) for n in range(2, 302)]
+    docs, sizes = list(enumerate([*texts, reworded(texts[0], 1, 0)])), []
+    verify = near_dedup._verified_links
+
+    def counting(members, *further):
+        sides = collections.Counter(rows_of(members, "group", "is_probe"))
+        sizes.extend(n * sides[group, False] for (group, is_probe), n in sides.items() if is_probe)
+        return verify(members, *further)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    assert rows_of(find_near_duplicates(documents(spark, docs))) == brute_force(docs)
+    assert sum(sizes) < 40 * len(docs)
+
+
+def test_a_pair_exactly_on_the_threshold_is_linked_and_no_rows_give_none(spark):
+    # They have only the one shingle: four, five and three times.
+    found = find_near_duplicates(documents(spark, [(1, "ba " * 8), (2, "ba " * 9), (3, "ba " * 7)]))
+    assert rows_of(found, "doc_id", "class_id") == [(1, 1), (2, 1), (3, 3)]
+    assert find_near_duplicates(documents(spark, [])).isEmpty()
+
+
 @pytest.mark.parametrize("wrong", [{"threshold": 0}, {"threshold": 1.1}, {"idf_smoothing": -1}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
