@@ -1,5 +1,6 @@
 """Converting legacy ARC web archives, versions 1 and 2, to WARC."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.archives import MAX_LINE_BYTES, parse_files, split_http
+from tallycast.llm.archives import FIELDS_MIME, MAX_LINE_BYTES, parse_files, split_http
 from tallycast.llm.rows import look_up_skewed
 from tallycast.sources.scratch import stored
 
@@ -25,7 +26,10 @@ HEADER_FIELDS = {
 }
 # Where year, month, day, hour, minute and second start in a date, and their lengths.
 _DATE_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-_VERSION_BLOCK = "filedesc://"
+_VERSION_BLOCK = b"filedesc://"
+_LINE_ENDS = (b"\n", b"\r\n")
+_STARTS_LIKE_A_URL = re.compile(rb"[a-z]+:")
+_LIKE_A_HEADER = re.compile(rb"\n[a-z]++:[^\n]* [0-9]++\r?\n")
 _CAPTURE = {
     "offset": pa.int64(),
     "version": pa.int32(),
@@ -38,9 +42,11 @@ _CAPTURE = {
 def read_arc(files: DataFrame) -> DataFrame:
     """One row per capture in ARC files, given as ``path`` and ``content``, plain or gzipped.
 
-    A record is as long as its header line declares, whatever it contains. Unreadable lines give one
-    row with an ``error``, and reading goes on at the next header line; a record that the file's end
-    cuts short gives such a row too. A null or empty file has no records.
+    A record is as long as its header line declares, whatever it contains, if it can end there.
+    If not, or if the file ends first, it gives a row with an ``error``, and so does a stretch of
+    unreadable lines. Reading goes on at the next header line, so one wrong length costs one record.
+    A length that stops short on a line end looks like a whole record and then unreadable lines, and
+    is reported as that. A null or empty file has no records.
     """
     return parse_files(files, _captures, _CAPTURE)
 
@@ -48,7 +54,7 @@ def read_arc(files: DataFrame) -> DataFrame:
 def convert_arc(
     files: DataFrame, precedence: Column | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> DataFrame:
-    """The WARC records, ready for ``write_warc``, of every readable capture in ARC files.
+    """The WARC records, ready for ``write_warc``, of every capture in ARC files.
 
     A record's id is a name-based UUID of its file, offset and digest, so converting again gives the
     same ids. HTTP captures become responses and others resources. Of the responses with an equal
@@ -58,16 +64,24 @@ def convert_arc(
     twice, first for the digests alone.
 
     Short dates are filled up to the start of their period, and unreadable ones become 1970. Empty
-    and very long payloads are kept whole. Rows of ``read_arc`` with an error are left out. A file
-    given twice is converted twice, under the same ids, and a null path counts as empty. Other
-    columns are ignored, and no files give no records.
+    and very long payloads are kept whole. Each error of ``read_arc`` becomes a metadata record that
+    says what was lost and where. A file given twice is converted twice, under the same ids, and a
+    null path counts as empty. Other columns are ignored, and no files give no records.
     """
-    records = read_arc(files).where(F.isnull("error")).withColumn("digest", F.sha1("payload"))
+    is_lost, place = F.isnotnull("error"), F.concat_ws("#", "path", "offset")
+    note = F.format_string("error: %s\r\nsource: %s\r\n", "error", place).cast("binary")
+    records = (
+        read_arc(files)
+        .withColumn("payload", F.when(is_lost, note).otherwise(F.col("payload")))
+        .withColumn("content_type", F.when(is_lost, FIELDS_MIME).otherwise(F.col("content_type")))
+        .withColumn("digest", F.sha1("payload"))
+    )
+    kind = F.when(is_lost, "metadata").when(F.isnull("http_headers"), "resource")
     filled_date = F.concat("date", F.substr(F.lit("00000101000000"), F.length("date") + 1))
     parts = (filled_date.substr(*span).cast("int") for span in _DATE_PARTS)
     records = records.select(
         _record_id(F.concat_ws("#", "path", "offset", "digest")).alias("record_id"),
-        F.when(F.isnull("http_headers"), "resource").otherwise("response").alias("record_type"),
+        kind.otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.coalesce(F.try_make_timestamp_ntz(*parts), F.expr("TIMESTAMP_NTZ'1970'")).alias("date"),
         F.when(~F.col("ip").isin("-", "0", "0.0.0.0"), F.col("ip")).alias("ip_address"),
@@ -107,33 +121,76 @@ def _record_id(name: Column) -> Column:
     return F.regexp_replace(F.overlay(digest, variant, 17), groups, "urn:uuid:$1-$2-5$3-$4-$5")
 
 
-def _captures(stream: BinaryIO) -> Iterator[dict]:
-    version, end, is_lost = 1, 0, False
-    while line := stream.readline(MAX_LINE_BYTES):
-        offset, end = end, end + len(line)
-        text = line.rstrip(b"\r\n").decode(errors="replace")
-        if not text:
+class _Rereadable:
+    """A stream that takes back what was read too far, and knows its position."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._returned, self.position = stream, io.BytesIO(), 0
+
+    def read(self, length: int) -> bytes:
+        start = self._returned.read(length)
+        return self._counted(start + self._stream.read(length - len(start)))
+
+    def read_line(self) -> bytes:
+        line = self._returned.readline()
+        rest = b"" if line.endswith(b"\n") else self._stream.readline(MAX_LINE_BYTES)
+        return self._counted(line + rest)
+
+    def take_back(self, content: bytes) -> None:
+        self._returned = io.BytesIO(content + self._returned.read())
+        self.position -= len(content)
+
+    def _counted(self, content: bytes) -> bytes:
+        self.position += len(content)
+        return content
+
+
+def _captures(source: BinaryIO) -> Iterator[dict]:
+    stream, version, is_lost = _Rereadable(source), 1, False
+    while line := stream.read_line():
+        if not line.rstrip(b"\r\n"):
             continue
-        describes_file = text.startswith(_VERSION_BLOCK)
-        # The version is stated only after this line, whose last field is the length in both.
-        header = _header(text, 2) or _header(text, 1) if describes_file else _header(text, version)
+        header = _header_of(line, version)
+        record = {**(header or {}), "offset": stream.position - len(line), "version": version}
         if header is None:
             if not is_lost:
-                yield {"offset": offset, "version": version, "error": "unreadable header line"}
+                yield {**record, "error": "unreadable header line"}
             is_lost = True
             continue
         block = stream.read(int(header["length"]))
-        end, is_lost = end + len(block), False
-        record = {**header, "offset": offset, "version": version}
-        if len(block) < int(header["length"]):
-            yield {**record, "error": "record is cut short"}
-        elif describes_file:
+        is_short = len(block) < int(header["length"])
+        if describes_file := line.startswith(_VERSION_BLOCK):
             version = 2 if block.startswith(b"2") else 1
-        else:
+        if is_lost := is_short or not _is_at_boundary(stream, block, version):
+            stream.take_back(block)
+            yield {**record, "error": "record is cut short" if is_short else "wrong record length"}
+        elif not describes_file:
             http_headers, payload = split_http(block)
             yield {**record, "http_headers": http_headers, "payload": payload}
 
 
+def _is_at_boundary(stream: _Rereadable, block: bytes, version: int) -> bool:
+    """Whether a line end, the file's end or a header line follows a block.
+
+    A line end may follow by chance, so a block that seems to hold other records needs more.
+    """
+    line = stream.read_line()
+    if line in _LINE_ENDS and not _LIKE_A_HEADER.search(block):
+        return True
+    while line in _LINE_ENDS:
+        line = stream.read_line()
+    stream.take_back(line)
+    return not line or bool(_STARTS_LIKE_A_URL.match(line) and _header_of(line, version))
+
+
+def _header_of(line: bytes, version: int) -> dict | None:
+    text = line.rstrip(b"\r\n").decode(errors="replace")
+    # The version is stated only after this line, whose last field is the length in both.
+    if line.startswith(_VERSION_BLOCK):
+        return _header(text, 2) or _header(text, 1)
+    return _header(text, version)
+
+
 def _header(line: str, version: int) -> dict | None:
     """The fields of a header line. They are counted from the right, as old URLs may hold spaces."""
     names = HEADER_FIELDS[version]

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallycast.sources.workers import prepare_workers
 
+FIELDS_MIME = "application/warc-fields"
 MAX_LINE_BYTES = 1 << 24
 _BATCH_BYTES = 4 << 20
 _RECORD_BYTES = 512

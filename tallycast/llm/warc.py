@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.llm.archives import MAX_LINE_BYTES, parse_files, split_http
+from tallycast.llm.archives import FIELDS_MIME, MAX_LINE_BYTES, parse_files, split_http
+from tallycast.llm.rows import look_up_skewed
 from tallycast.operators.concurrency import run_concurrently
 from tallycast.sources.filesystem import Folder
+from tallycast.sources.scratch import stored
 from tallycast.sources.workers import prepare_workers
 
 FILE_BYTES = 16 << 20
@@ -45,7 +47,8 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> N
     The columns are those of ``HEADERS``, with ``mime``, ``http_headers`` and ``payload``. Null
     headers are left out, and a null payload is empty. Each file opens with a warcinfo record, and
     each record is its own gzip member, so it can be read from its offset. Files pass through
-    Spark's commit protocol, so a task that is run again leaves no second copy.
+    Spark's commit protocol, so a task that is run again leaves no second copy. Repeated rows are
+    each written, other columns are ignored, and no rows give a folder without records.
     """
 
     def pack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +83,7 @@ def read_warc(files: DataFrame) -> DataFrame:
 
     ``payload_digest`` is the stated SHA-1 in hex. A block that does not match its stated digest has
     an ``error``. A record that is unreadable or cut short ends its file with such a row. A null or
-    empty file has no records.
+    empty file has no records, a repeated one is read twice, and other columns are ignored.
     """
     fields = dict.fromkeys([*HEADERS, "mime"], pa.string())
     blocks = dict.fromkeys(["http_headers", "payload"], pa.binary())
@@ -88,6 +91,20 @@ def read_warc(files: DataFrame) -> DataFrame:
     return records.withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in _DATES})
 
 
+def with_revisited(records: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add as ``name`` the ``value`` of the record that each revisit refers to, such as its payload.
+
+    It is null for other records, and for a revisit whose original is missing. One original may have
+    most of the revisits. The records are read three times, and should be stored.
+    """
+    counts = records.groupBy(F.col("refers_to").alias("key")).agg(F.count("*").alias("n_rows"))
+    values = records.select(F.col("record_id").alias("key"), value.alias("value"))
+    originals = stored(counts.join(values, "key").dropDuplicates(["key"]))
+    # Records that refer to nothing get keys of their own, so that they do not meet in one task.
+    key = F.coalesce("refers_to", F.concat(F.lit(" "), "record_id"))
+    return look_up_skewed(records, key, originals, name, spread_by=F.col("record_id"))
+
+
 def _file_row(members: list[bytes]) -> pa.RecordBatch:
     """A file as one line for the text writer, which passes bytes through and adds a zero byte.
 
@@ -104,7 +121,7 @@ def _info_record(first: dict) -> dict:
         "record_type": "warcinfo",
         "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"warcinfo#{first['record_id']}").urn,
         "date": first["date"],
-        "mime": "application/warc-fields",
+        "mime": FIELDS_MIME,
         "payload": _INFO,
     }
 
