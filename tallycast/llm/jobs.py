@@ -127,6 +127,7 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
         F.sha2(pii.describe_spans(plain), 256).alias("base_sha256"),
         pii.describe_spans(F.col("pii")).alias("spans"),
+        (F.size("pii") > 0).alias("has_personal_data"),
     )
 
 

@@ -39,7 +39,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     they may overlap.
 
     Null and empty texts have no spans. Texts of any length are searched whole, in linear time.
-    Rows are independent and never shuffled, so repeated rows stay and no rows give no rows.
+    Rows are independent and never shuffled, so repeated rows stay and no rows give no rows. An
+    input column named ``pii`` is replaced.
     """
     prepare_workers(docs.sparkSession)
 
@@ -53,7 +54,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(found: DataFrame) -> DataFrame:
     """Replace the ``pii`` spans in ``text`` with ``<EMAIL>`` and the like.
 
-    Spans that overlap become one mask, named after the first. A null text stays null.
+    Spans that overlap become one mask, named after the first. A null text stays null. Rows are
+    independent, so repeated rows stay and no rows give no rows.
     """
     prepare_workers(found.sparkSession)
 

@@ -41,12 +41,24 @@ _DIGIT_NEXT = re.compile(rf" (?:{_DIGITS}|{_DOT_NAMES})\b|-(?:{_DIGITS})\b")
 _BRACKETED = regex.compile(rf"[(\[{{<] ?(?:({_AT_NAMES}|@)|{_DOT_NAMES}|\.) ?[)\]}}>] ?")
 _BARE_DOT = re.compile(rf" (?:{_DOT_NAMES}|\.) (?=[a-z0-9])")
 _BARE_AT = re.compile(rf" (?:{_AT_NAMES}|@) (?=[a-z0-9])")
-# Common endings of domains. A bare "at" is an everyday word, so it needs one of them after it.
-_ENDINGS = "com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es"
-_SPELLED_DOMAIN = regex.compile(
-    rf"(?:[a-z0-9-]++(?:\.| (?:{_DOT_NAMES}) | ?[(\[{{<] ?(?:{_DOT_NAMES}|\.) ?[)\]}}>] ?| \. ))+"
-    rf"(?:{_ENDINGS})\M"
+# Domains end in a country's two letters, or in one of the common generic endings.
+_ENDINGS = "[a-z]{2}|app|biz|com|dev|edu|gov|info|int|mil|name|net|online|org|pro|shop|site|xyz"
+# For each way of writing the at sign, the names of the dot in the languages that write it so.
+_DOTS_AFTER = {"at": "dot|punkt", "arobase": "point", "arroba": "punto", "@": _DOT_NAMES}
+_BRACKETED_DOT = rf" ?[(\[{{<] ?(?:{_DOT_NAMES}|\.) ?[)\]}}>] ?"
+_SPELLED_DOMAINS = {
+    at: regex.compile(
+        rf"(?!the )(?:[a-z0-9-]++(?:\.| (?:{dots}|\.) |{_BRACKETED_DOT}))+(?:{_ENDINGS})\M"
+    )
+    for at, dots in _DOTS_AFTER.items()
+}
+# A bare "at" is a preposition after a determiner and its noun, and after these everyday words.
+_DETERMINERS = "a|an|her|his|its|my|our|that|the|their|this|your"
+_EVERYDAY = (
+    "are|available|be|found|her|here|him|hosted|is|it|located|look|looking|me|more|now|online"
+    "|published|them|there|up|us|was|were|work|working|works|you"
 )
+_PROSE_BEFORE = regex.compile(rf"(?<=(?<!\S)(?:(?:{_DETERMINERS}) [a-z]{{1,30}}|{_EVERYDAY}))")
 _MAILBOX_BEFORE = regex.compile(r"(?<=[a-z][0-9._+][a-z0-9._+-]{0,62}|@ )(?<!\.)")
 
 
@@ -114,13 +126,12 @@ def read_bare_at(text: str) -> Iterator[Edit]:
     """``jo at example dot org`` to ``jo@example dot org``; ``look at example.org`` is prose."""
     lowered = _lowered(text)
     for match in _BARE_AT.finditer(lowered):
-        domain = _SPELLED_DOMAIN.match(lowered, match.end())
-        if domain and (
-            "@" in match[0]
-            or not regex.fullmatch(r"[a-z0-9.-]+", domain[0])
-            or _MAILBOX_BEFORE.match(lowered, match.start())
-        ):
-            yield *match.span(), "@"
+        start, end = match.span()
+        if domain := _SPELLED_DOMAINS[match[0].strip()].match(lowered, end):
+            is_spelled = not regex.fullmatch(r"[a-z0-9.-]+", domain[0])
+            is_evident = "@" in match[0] or _MAILBOX_BEFORE.match(lowered, start)
+            if is_evident or (is_spelled and not _PROSE_BEFORE.match(lowered, start)):
+                yield start, end, "@"
 
 
 def read_bracketed_signs(text: str) -> Iterator[Edit]:
