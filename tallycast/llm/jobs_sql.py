@@ -9,12 +9,13 @@ urls AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_extract(host, '([^@]*?)[.]?(:[0-9]*)?$', 1) AS site
     FROM pages
 ),
 judged AS (
     SELECT u.*, r.host || r.path AS rule, r.verdict,
-        EXISTS (FROM listed l WHERE ends_with('.' || u.host, '.' || l.host)) AS host_listed
+        EXISTS (FROM listed l WHERE ends_with('.' || u.site, '.' || l.host)) AS host_listed
     FROM urls u
     LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1

@@ -19,6 +19,8 @@ ALLOW, BLOCK = "allow", "block"
 _LISTED = "hosts"
 _KIND_LENGTH = 5
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# What may surround a host without changing the site: a user, a final dot and a port.
+_AROUND_SITE = r"(?s)\A.*@|\.?:[0-9]*+\z|\.\z"
 _SHAPES = "array<struct<kind: string, n_labels: int, path_length: int>>"
 
 
@@ -38,12 +40,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if
     the URL's path starts with the rule's. The longest fitting rule decides; at equal length block
     wins, and then the rule that sorts last. Without a rule, a URL is blocked exactly if its host
-    is, or lies under, a ``host`` of ``blocked_hosts``.
+    is, or lies under, a ``host`` of ``blocked_hosts``, whatever user, port or final dot it has.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. A rule's null
     path fits every path. Entries without a host, with another verdict, or with a path that does
     not start with ``/`` fit nothing. Repeated entries count once; repeated pages are each judged.
-    Empty lists allow everything, and URLs may have any length.
+    Empty lists allow everything, URLs may have any length, and no pages give no rows. Input columns
+    named like the added ones are replaced.
 
     Entries too many for one broadcast are split among several cascades, applied in turn.
     """
@@ -99,7 +102,9 @@ def _candidate_keys(entries: DataFrame) -> Column:
     shapes = entries.agg(F.to_json(F.collect_set("shape"))).first()[0]
 
     def key_of(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["n_labels"])
+        site = F.regexp_replace("host", _AROUND_SITE, "")
+        host = F.when(shape["kind"] == _LISTED, site).otherwise(F.col("host"))
+        host = F.call_function("substring_index", host, F.lit("."), -shape["n_labels"])
         return F.concat(shape["kind"], host, F.left("path", shape["path_length"]))
 
     return F.transform(F.from_json(F.lit(shapes), _SHAPES), key_of)

@@ -1,5 +1,6 @@
 """URL rules through the Bloom cascade."""
 
+import itertools
 import re
 
 import duckdb
@@ -36,6 +37,9 @@ CASES = {
     "x://a.net/fr/#://b.com/": ("net/fr/", "block"),
     "http://internet/es/": (None, "allow"),
     "http://a.adult-x.example.net/de/": (None, "block"),
+    "http://jo:x@adult-x.example.net.:8080/": (None, "block"),
+    "http://adult-x.example.net./": (None, "block"),
+    "http://adult-x.example.net@a.org/": (None, "allow"),
     "http://free-bets.example.com/de/": ("com/", "allow"),
     "http://tie.org": ("tie.org", "block"),
     "http://a.org/": (None, "allow"),
@@ -67,6 +71,24 @@ def test_the_longest_fitting_rule_decides(spark, setting, plan_of, keys_per_casc
     assert not re.search("Join|Exchange|Python", plan_of(judged))
 
 
+def test_verdicts_equal_a_plain_scan_of_the_rules(spark):
+    labels = ["a", "aa", "b"]
+    hosts = [".".join(x) for n in (1, 2, 3, 4) for x in itertools.product(labels, repeat=n)]
+    urls = list(itertools.product(hosts, ["", "/", "/x", "/x/y", "/xy"]))
+    rules = [(["allow", "block"][n % 2], *urls[n]) for n in range(1, 200, 13)]
+    listed = hosts[5::17]
+
+    def verdict(host: str, path: str) -> str:
+        fitting = [x for x in rules if f".{host}".endswith(f".{x[1]}") and path.startswith(x[2])]
+        by_list = "block" if any(f".{host}".endswith(f".{x}") for x in listed) else "allow"
+        return max(fitting, key=lambda x: (len(x[1] + x[2]), x[0]), default=[by_list])[0]
+
+    pages = table(spark, PAGES, enumerate(f"http://{host}{path}" for host, path in urls))
+    blocked = table(spark, {"host": pa.string()}, zip(listed))
+    judged = judge_urls(pages, table(spark, RULES, rules), blocked)
+    assert rows_of(judged, "page_id", "verdict") == [*enumerate(itertools.starmap(verdict, urls))]
+
+
 def test_no_pages_and_no_entries(spark):
     rules, no_hosts = table(spark, RULES, jobs.URL_RULES), table(spark, {"host": pa.string()}, [])
     assert judge_urls(table(spark, PAGES, []), rules, no_hosts).isEmpty()
