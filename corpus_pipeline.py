@@ -19,12 +19,19 @@ from tallycast.sources.outputs import Outputs
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it.
+
+    A value on a fence stays, repeated rows share a verdict, and long texts are measured whole.
+    """
     return keep_good_documents(docs.select(*DOCUMENT_COLUMNS))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated windows of lines and count ``n_chars`` anew; drop what this leaves blank."""
+    """Cut repeated windows of lines and count ``n_chars`` anew; drop what this leaves blank.
+
+    The lowest id keeps a window, a null id before all. Null and empty texts stay as they are, rows
+    equal in id and text are cut alike, and long texts are read whole.
+    """
     was_cut = F.col("n_removed_lines") > 0
     return (
         remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
@@ -35,17 +42,28 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of exact and near copies, that with the lowest id."""
+    """Keep one row of every group of exact and near copies, that with the lowest id.
+
+    Null ids come last. Null and empty texts form one group, repeated rows become one, a pair on the
+    threshold is linked, and long texts are compared whole.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay, repeated rows share a verdict, a match on a threshold counts, and
+    long texts are searched whole.
+    """
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and decode it again to confirm that its ids lose nothing."""
+    """Encode every document, and decode it again to confirm that its ids lose nothing.
+
+    Null and empty texts have no tokens, repeated rows stay, and long texts are encoded whole.
+    """
     return default_tokenizer(spark).round_trip(docs).select(
         "doc_id",
         "lang",

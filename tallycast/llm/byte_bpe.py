@@ -252,7 +252,8 @@ class Tokenizer:
 
     ``token_ids`` is binary: little-endian unsigned 32-bit ids, as training loaders map them.
     Null counts as empty in both directions, and gives an empty result. Texts of any length are
-    encoded whole. Rows are independent, so repeated rows stay and no rows give no rows.
+    encoded whole. Rows are independent, so repeated rows stay and no rows give no rows. Input
+    columns named like the added ones are replaced.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):

@@ -23,7 +23,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     Null and empty texts, and texts with fewer lines than a window, stay as they are. A text that
     is cut entirely becomes empty. A null id comes first, and equal ids are ordered by a hash of
     the text. Rows equal in id and text are one document, and all get its result. The work is
-    linear in the length of a text.
+    linear in the length of a text. No rows give no rows, and input columns named like the added
+    ones are replaced.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one line, got {window}")

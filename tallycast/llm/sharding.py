@@ -42,7 +42,7 @@ def assign_shards(
 
     Placement depends on the key alone. Rows with equal keys, repeated rows among them, share a
     shard, and null is a key like any other. Nulls and texts of any length in other columns pass
-    through, and no rows give no rows.
+    through, and no rows give no rows. Input columns named ``slot`` or ``shard`` are replaced.
     """
     owners = long_array(fill_table(shards, table_size)).cast("array<int>")
     table = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(owners).alias("slot", "shard"))
