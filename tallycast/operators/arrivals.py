@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.columns import METRICS, N_LAGS, PLACE, PLACE_DAY
-from tallycast.functions.generators import let
+from tallycast.functions.generators import evaluated_once, let
 from tallycast.operators.lookups import Lookup, join_hot_keys
 from tallycast.operators.scoring import Layout, Models
 from tallycast.operators.seeds import latest_seeds
@@ -20,6 +20,9 @@ from tallycast.operators.temporal_joins import as_of_join
 from tallycast.operators.updates import VERSION
 from tallycast.sources.scratch import stored
 
+# What is kept of a day's versions besides the final one: the first arrival, the highest counts.
+_SUMMARY = ("first_arrival", "peak")
+
 
 def seeds_on_arrival(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per cleaned delivery and metric with a positive count, ``actual``: the seed known before it.
@@ -91,33 +94,20 @@ def _is_settled(day: Column, time: Column) -> Column:
 def _days_in_reach(versions: DataFrame) -> DataFrame:
     """Per place and day with deliveries: the earlier ``days`` that their seeds can draw on.
 
-    For each metric these go back until enough days were positive for good when the first delivery
-    came. A place's days are packed after its versions are reduced, so the calendar bounds them.
+    A place's days are packed after its versions are reduced, so the calendar bounds them. Of the
+    history before its first delivery, no later day needs more than that one does.
     """
+    days = F.col("days")
+    n_history = F.array_position(F.transform(days, _has_deliveries), True).cast("int") - 1
 
-    def reach(own: Column, index: Column) -> Column:
-        earlier = F.slice("days", 1, index)
-
-        def start(metric: str) -> Column:
-            def is_sure(day: Column) -> Column:
-                return (day["version"][metric] > 0) & _is_settled(day, own["first_arrival"])
-
-            return F.try_element_at(F.filter(earlier, is_sure), F.lit(-N_LAGS))["date"]
+    def without_old_history(n_history: Column) -> Column:
+        return F.concat(_needed_before(days, n_history), F.slice(days, n_history + 1, F.size(days)))
 
-        def is_needed(day: Column, starts: Column) -> Column:
-            by_metric = (
-                (day["peak"][metric] > 0) & F.coalesce(day["date"] >= starts[metric], F.lit(True))
-                for metric in METRICS
-            )
-            return functools.reduce(operator.or_, by_metric)
-
-        starts = F.struct(*(start(metric).alias(metric) for metric in METRICS))
-        needed = let(starts, lambda starts: F.filter(earlier, lambda day: is_needed(day, starts)))
-        days = F.transform(needed, lambda day: day.dropFields("first_arrival", "peak"))
-        entry = F.struct(own["date"].alias("date"), days.alias("days"))
-        return F.when(own["first_arrival"].isNotNull(), entry)
+    def reach(own: Column, index: Column) -> Column:
+        needed = F.transform(_needed_before(days, index), lambda day: day.dropFields(*_SUMMARY))
+        entry = F.struct(own["date"].alias("date"), needed.alias("days"))
+        return F.when(_has_deliveries(own), entry)
 
-    day = F.struct("date", "version", "first_arrival", "peak")
     return (
         versions.groupBy(F.xxhash64(*PLACE_DAY), *PLACE_DAY)
         .agg(
@@ -125,7 +115,36 @@ def _days_in_reach(versions: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_arrival"),
             F.struct(*(F.max(metric).alias(metric) for metric in METRICS)).alias("peak"),
         )
+        .repartition(*PLACE)
         .groupBy(F.xxhash64(*PLACE), *PLACE)
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .select(*PLACE, F.inline(F.array_compact(F.transform("days", reach))))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "version", *_SUMMARY))).alias("days"))
+        .withColumn("days", evaluated_once(let(n_history, without_old_history)))
+        .select(*PLACE, F.inline(F.array_compact(F.transform(days, reach))))
     )
+
+
+def _has_deliveries(day: Column) -> Column:
+    return day["first_arrival"].isNotNull()
+
+
+def _needed_before(days: Column, index: Column) -> Column:
+    """The days before an index that were ever positive in a metric, as far back as they can matter.
+
+    That is until enough of them were positive for good when the first delivery for the index came.
+    """
+    earlier, first_arrival = F.slice(days, 1, index), days[index]["first_arrival"]
+
+    def start(metric: str) -> Column:
+        settled = F.filter(earlier, lambda day: _is_settled(day, first_arrival))
+        sure = F.filter(settled, lambda day: day["version"][metric] > 0)
+        return F.try_element_at(sure, F.lit(-N_LAGS))["date"].alias(metric)
+
+    def is_needed(day: Column, starts: Column) -> Column:
+        by_metric = (
+            (day["peak"][metric] > 0) & F.coalesce(day["date"] >= starts[metric], F.lit(True))
+            for metric in METRICS
+        )
+        return functools.reduce(operator.or_, by_metric)
+
+    starts = F.struct(*map(start, METRICS))
+    return let(starts, lambda starts: F.filter(earlier, lambda day: is_needed(day, starts)))
