@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallycast.functions.dates import epoch_micros
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.journal import Journal
 from tallycast.sources.scratch import is_local, scratch_folder
@@ -40,7 +41,7 @@ def replay(
     if in_order_of is None:
         batch = F.pmod(F.xxhash64(rows.columns[0]), F.lit(dealing.setdefault("batches", batches)))
     else:
-        time = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970'"), in_order_of)
+        time = epoch_micros(F.col(in_order_of))
         if not dealing:
             ends = F.percentile_approx(time, [n / batches for n in range(1, batches + 1)])
             dealing["ends"] = rows.agg(ends).first()[0] or [0]
