@@ -191,8 +191,8 @@ class _Search:
         """``doc`` and the evidence for every place in a batch where an item is found."""
         words = Ragged.unpack(batch["words"], np.uint32)
         texts, evidence = [], []
-        candidates = itertools.chain(self.candidates(Passages.of(words)), self._short_copies(words))
-        for (text, number, start), cosine in candidates:
+        close = map(self.candidates, Passages.of(words).runs())
+        for (text, number, start), cosine in itertools.chain(*close, self._short_copies(words)):
             item = self._item(number)
             if found := item.check(words.row(text), start, self.settings):
                 texts.append(text)

@@ -28,6 +28,8 @@ MAX_COLUMNS = 1 << 13
 
 _OVERSAMPLING = 16
 _CACHED_ROWS = 256
+_FAN_IN = 8
+_RUN_PASSAGES = 1 << 13
 _SLICE_VALUES = 1 << 14
 _TASKS_PER_BRANCH = 1 << 10
 
@@ -62,6 +64,14 @@ class Passages:
         start = (first - offsets[text]) * STRIP_WORDS
         return cls(_distinct_in_rows(strips.reshape(-1, STRIP_WORDS)), first, text, start)
 
+    def runs(self) -> Iterator["Passages"]:
+        """The passages in runs whose images stay small, however large a batch or a text is."""
+        for at in range(0, len(self.first), _RUN_PASSAGES):
+            run = slice(at, at + _RUN_PASSAGES)
+            first = self.first[run]
+            strips = self.strips[first[0] : first[-1] + 2]
+            yield Passages(strips, first - first[0], self.text[run], self.start[run])
+
     def terms(self) -> np.ndarray:
         """The terms of both strips of each passage, sorted."""
         return np.sort(np.hstack((self.strips[self.first], self.strips[self.first + 1])))
@@ -90,25 +100,24 @@ class Projection:
 
     def gram_product(self, passages: Passages) -> np.ndarray:
         """``A.T @ A @ basis``, where the rows of ``A`` are the passages at unit length."""
+        product = np.zeros(self.basis.shape)
+        for run in passages.runs():
+            product += self._images_per_column(run)
+        product *= self.column_idf[:, None]
+        return product
+
+    def _images_per_column(self, passages: Passages) -> np.ndarray:
         images = self.apply(passages)
         images /= np.square(passages.norms(self.idf))[:, None]
         of_strip = np.zeros((len(passages.strips) + 1, self.basis.shape[1]), np.float32)
         of_strip[passages.first] = images
         of_strip[passages.first + 1] += images
 
-        # List the strips of each term, in rows as wide as a strip, padded with the empty last one.
         columns = self._columns[passages.strips].ravel()
         used = np.flatnonzero(columns < len(self.basis))
         by_column = np.sort(columns[used].astype(np.int64) << 32 | used // STRIP_WORDS)
         counts = np.bincount(columns[used], minlength=len(self.basis))
-        offsets = offsets_of(-(-counts // STRIP_WORDS))
-        listed = np.full(offsets[-1] * STRIP_WORDS, len(passages.strips))
-        listed[ranges(offsets[:-1] * STRIP_WORDS, counts)] = by_column & 0xFFFFFFFF
-        sums = _sum_rows(of_strip, listed.reshape(-1, STRIP_WORDS))
-
-        product = np.zeros(self.basis.shape)
-        product[counts > 0] = np.add.reduceat(sums, offsets[:-1][counts > 0])
-        return product * self.column_idf[:, None]
+        return _sum_lists(of_strip, by_column & 0xFFFFFFFF, counts)
 
     @functools.cached_property
     def column_idf(self) -> np.ndarray:
@@ -245,6 +254,22 @@ def _distinct_in_rows(terms: np.ndarray) -> np.ndarray:
     return terms
 
 
+def _sum_lists(table: np.ndarray, indices: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For lists of indices laid end to end, the sum of those rows of a table that ends in zeros.
+
+    Each list is added up as a tree, a few rows at a time, so short lists need little padding.
+    """
+    while lengths.max() > 1:
+        offsets = offsets_of(-(-lengths // _FAN_IN))
+        padded = np.full((offsets[-1] + 1) * _FAN_IN, len(table) - 1)
+        padded[ranges(offsets[:-1] * _FAN_IN, lengths)] = indices
+        table = _sum_rows(table, padded.reshape(-1, _FAN_IN))
+        indices, lengths = np.arange(offsets[-1]), np.diff(offsets)
+    chosen = np.full(len(lengths), len(table) - 1)
+    chosen[lengths > 0] = indices
+    return table[chosen]
+
+
 def _sum_rows(table: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """For each row of indices, the sum of those rows of the table."""
     sums = np.empty((len(indices), table.shape[1]), table.dtype)
