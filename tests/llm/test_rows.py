@@ -18,7 +18,7 @@ PIECES = ["a", "B", "abcdefgh", "É", "é", "7", "語", " ", "\n", ",", "\0", "\
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6))
 def test_words_get_equal_ids_exactly_if_they_are_equal(texts):
-    expected = [re.findall(r"\w+", text.lower()) for text in texts]
+    expected = [re.findall(r"語|[^\W語]+", text.lower()) for text in texts]
     ids = word_ids(pa.array(["cut off", *texts], pa.string())[1:])
     assert ids.lengths.tolist() == list(map(len, expected))
     pairs = set(zip(sum(expected, []), ids.values.tolist()))

@@ -1,8 +1,10 @@
 """The lookup table is even and stable, and placement follows it."""
 
 import collections
+import hashlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallycast.llm import jobs
@@ -46,6 +48,21 @@ def test_odd_rows_are_placed_by_their_key_and_written_whole(spark, tmp_path, pla
     assert write_shards(assigned.limit(0), str(tmp_path / "none")).isEmpty()
 
 
+def test_placement_equals_a_plain_replay_of_the_turns(spark):
+    shards, size, wishes, owners = [2, 3, 8], 101, {}, {}
+    for shard in shards:
+        digest = hashlib.sha256(b"%d" % shard).hexdigest()
+        first, step = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        wishes[shard] = [(first + n * step) % size for n in range(size)]
+    while len(owners) < size:
+        shard = shards[len(owners) % len(shards)]
+        owners[min(set(range(size)) - set(owners), key=wishes[shard].index)] = shard
+    hashes = (xxhash.xxh64_digest(n.to_bytes(8, "little"), seed=42) for n in range(500))
+    expected = [owners[int.from_bytes(digest, signed=True) % size] for digest in hashes]
+    placed = assign_shards(spark.range(500), F.col("id"), shards, size)
+    assert rows_of(placed, "id", "shard") == list(enumerate(expected))
+
+
 def test_the_job_places_every_document_once(spark, corpus_dir):
     docs = jobs.read_table(spark, corpus_dir, "documents")
     assert rows_of(jobs.shard_documents(spark, corpus_dir), "doc_id") == rows_of(docs, "doc_id")
