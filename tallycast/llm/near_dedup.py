@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged
 from tallycast.llm.components import connected_components, merge_components
+from tallycast.llm.count_exchange import MAX_FAN_OUT
 from tallycast.llm.rows import identity, look_up_skewed, text_or_empty, unused_name, without
 from tallycast.llm.shingle_weights import BLOCK_BYTES, weigh_shingles
 from tallycast.llm.weighted_minhash import band_keys, draw_samples
@@ -45,7 +46,8 @@ class NearDedup:
     them. The default allows for a family of a third of the corpus; weights then run from 1, for
     wording that all texts have, to 2.4, at any size of corpus.
 
-    ``block_bytes`` and ``tile_shingles`` bound a task's memory and do not change the result.
+    ``block_bytes``, ``max_fan_out`` and ``tile_shingles`` bound what a task holds at once, and do
+    not change the result.
     """
 
     threshold: float = 0.8
@@ -55,6 +57,7 @@ class NearDedup:
     block_bytes: int = BLOCK_BYTES
     tile_shingles: int = 250_000
     idf_smoothing: float = 1 / 3
+    max_fan_out: int = MAX_FAN_OUT
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -119,6 +122,7 @@ def _classified(docs: DataFrame, settings: NearDedup) -> DataFrame:
                 min_shared=settings.threshold - _TOLERANCE,
                 smoothing=settings.idf_smoothing,
                 block_bytes=settings.block_bytes,
+                max_fan_out=settings.max_fan_out,
             )
         )
 

@@ -1,9 +1,8 @@
 """TF-IDF weights of word shingles, with frequencies counted over the whole corpus.
 
 A corpus has about as many shingles as words, too many to shuffle as rows. So texts are dealt into
-blocks of a few megabytes. A block sends its distinct shingles, packed and with their counts, to
-the ranges of hashes that they fall in. A range adds up the counts and answers in the order it was
-asked. However common a shingle is, it travels once per block.
+blocks of a few megabytes. Each block counts its own shingles, and learns their totals through a
+``CountExchange``.
 """
 
 import functools
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.arrays import Ragged, mix, offsets_of, ranges
+from tallycast.llm.count_exchange import MAX_FAN_OUT, CountExchange, totals_in
 from tallycast.llm.memory import release_freed_memory
 from tallycast.llm.words import word_ids
 
@@ -26,12 +26,8 @@ WEIGHTS_SCHEMA = (
     "node binary, shingles binary, weights binary, n_shared bigint, "
     "own_weight double, total_weight double, rarity double"
 )
-_QUESTIONS_SCHEMA = "range bigint, asker bigint, keys binary, counts binary"
-_ANSWERS_SCHEMA = "range bigint, asker bigint, holders binary"
 
 _MAX_REMEMBERED = 1 << 18
-# The high bits of a hash pick its range, within which the low six bytes tell shingles apart.
-_SENT_BYTES = 6
 
 
 def weigh_shingles(
@@ -42,6 +38,7 @@ def weigh_shingles(
     min_shared: float,
     smoothing: float,
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """One row of ``WEIGHTS_SCHEMA`` per distinct ``node``, the digest of a row's ``text``.
 
@@ -55,7 +52,7 @@ def weigh_shingles(
     not its own. Texts where that share is below ``min_shared`` are left out, and no pair is lost.
     """
     n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
-    shingler = _Shingler(width, n_blocks, n_texts, min_shared, smoothing)
+    shingler = _Shingler(width, n_texts, min_shared, smoothing)
     words = texts.select("node", "text").mapInArrow(_hash_words, "node binary, words binary")
     blocks = (
         words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)))
@@ -63,11 +60,8 @@ def weigh_shingles(
         .dropDuplicates(["block", "node"])
         .groupBy("block")
     )
-    questions = blocks.applyInArrow(lambda block: shingler.ask(block), _QUESTIONS_SCHEMA)
-    answers = questions.groupBy("range").applyInArrow(
-        lambda asked: shingler.answer(asked), _ANSWERS_SCHEMA
-    )
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+    answers = CountExchange.among(n_blocks, max_fan_out).answers(blocks, shingler.count)
+    return blocks.cogroup(answers).applyInArrow(
         lambda block, answered: shingler.weigh(block, answered), WEIGHTS_SCHEMA
     )
 
@@ -112,41 +106,20 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class _Shingler:
     width: int
-    n_ranges: int
     n_texts: int
     min_shared: float
     smoothing: float
 
-    def ask(self, block: pa.Table) -> pa.Table:
-        """One row per range: the block's shingles in it, and how many of its texts hold each."""
+    def count(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A block's distinct shingles, sorted, and how many of its texts hold each."""
         words = Ragged.unpack(block["words"], np.uint32)
-        distinct, counts = np.unique(shingles_of(words, self.width)[0].values, return_counts=True)
-        hash_ranges, sizes = np.unique((distinct >> 32) * self.n_ranges >> 32, return_counts=True)
-        offsets = offsets_of(sizes)
-        keys = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].ravel()
-        return pa.table(
-            {
-                "range": hash_ranges.astype(np.int64),
-                "asker": np.full(len(hash_ranges), block["block"][0].as_py()),
-                "keys": Ragged(keys, offsets * _SENT_BYTES).pack(),
-                "counts": Ragged(counts.astype(np.uint32), offsets).pack(),
-            }
-        )
-
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """How many texts of the corpus hold each shingle that a range was asked about."""
-        counts, offsets = Ragged.unpack(questions["counts"], np.uint32)
-        sent = Ragged.unpack(questions["keys"], np.uint8).values.reshape(-1, _SENT_BYTES)
-        keys = np.pad(sent, ((0, 0), (0, 8 - _SENT_BYTES)))
-        _, shingle = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        holders = Ragged(np.bincount(shingle, counts).astype(np.float32)[shingle], offsets)
-        return questions.select(["range", "asker"]).append_column("holders", holders.pack())
+        return np.unique(shingles_of(words, self.width)[0].values, return_counts=True)
 
     def weigh(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The weights of those texts of a block that share enough with other texts."""
         shingles, counts = shingles_of(Ragged.unpack(texts["words"], np.uint32), self.width)
         _, asked_at = np.unique(shingles.values, return_inverse=True)
-        holders = Ragged.unpack(answers.sort_by("range")["holders"], np.float32).values[asked_at]
+        holders = totals_in(answers)[asked_at]
         weights, is_shared = (counts * self._idf(holders)).astype(np.float32), holders > 1
 
         owner = np.repeat(np.arange(len(texts)), shingles.lengths)

@@ -47,14 +47,15 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     assert agreeing.mean() == pytest.approx(expected, abs=0.03)
 
 
-def test_classes_are_exact_across_many_blocks_and_tiles(spark, no_broadcasts):
+@pytest.mark.parametrize("max_fan_out", [NearDedup().max_fan_out, 2])
+def test_classes_are_exact_across_many_blocks_and_tiles(spark, no_broadcasts, max_fan_out):
     original, long_run = prose(1, 150), words(2, 400)
     texts = [reworded(original, 1 + n % 3, n) for n in range(150)]
     texts += [" ".join(long_run[at : at + 200]) for at in range(0, 200, 12)]
     texts += [prose(3)] * 40 + [prose(3).upper(), prose(3) + "\n" + prose(3)]
     texts += [prose(n, 40) + prose(4, 60) for n in range(10, 40)]
     docs = list(enumerate(reversed(texts)))
-    settings = NearDedup(block_bytes=30_000, tile_shingles=5_000)
+    settings = NearDedup(block_bytes=30_000, tile_shingles=5_000, max_fan_out=max_fan_out)
     expected = brute_force(docs)
     assert rows_of(find_near_duplicates(documents(spark, docs), settings)) == expected
     assert {1, 17, 41} < {size for _, _, size, _ in expected}
