@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and passing changes to its settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +19,14 @@ SETTINGS = {
 def create_session(app_name: str = "tallycast") -> SparkSession:
     """Return the running session or start one. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting another value for the actions inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,12 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The whole address, escaped, for readers that do not know Hadoop's defaults."""
+        qualified = self._file_system().makeQualified(self._hadoop_path()).toUri()
+        host, path = qualified.getRawAuthority() or "", quote(qualified.getPath())
+        return f"{qualified.getScheme()}://{host}{path}"
+
     def create(self) -> "Folder":
         """Make the folder and its parents."""
         self._file_system().mkdirs(self._hadoop_path())

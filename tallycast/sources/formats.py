@@ -1,10 +1,11 @@
 """The file formats in which tables are stored."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,14 @@ class FileFormat:
         """A writer set up for this format."""
         return rows.write.format(self.name).options(**self.write_options)
 
+    def load(self, spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows that were saved under these paths."""
+        return self.reader(spark).schema(schema).load(list(paths))
+
+    def save(self, rows: DataFrame, path: str) -> None:
+        """Write the rows to a path that does not exist yet."""
+        self.writer(rows).save(path)
+
 
 class _Parquet(FileFormat):
     def writer(self, rows: DataFrame) -> DataFrameWriter:

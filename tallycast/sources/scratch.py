@@ -4,18 +4,24 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.session import changed_setting
 from tallycast.sources.filesystem import Folder
+from tallycast.sources.formats import FileFormat
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PLAIN_PARQUET = FileFormat("parquet")
 
 # The folder that this process has made for itself in each shared root.
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+# The tables that this thread has stored within its innermost ``freeing_tables``.
+_to_free: ContextVar[list[Folder]] = ContextVar("to_free")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -51,9 +57,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, file_format: FileFormat = _PLAIN_PARQUET) -> DataFrame:
     """Compute the rows once, into Parquet, so that later reads prune columns and know the size."""
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    _to_free.get([]).append(folder)
+    return _written(rows, folder, file_format)
+
+
+@contextmanager
+def freeing_tables() -> Iterator[Callable[[], None]]:
+    """Free what this thread has :func:`stored` inside: at the end, and at each call before it."""
+    folders: list[Folder] = []
+
+    def free() -> None:
+        while folders:
+            folders.pop().remove()
+
+    outer = _to_free.set(folders)
+    try:
+        yield free
+    finally:
+        _to_free.reset(outer)
+        free()
 
 
 @contextmanager
@@ -63,7 +88,7 @@ def rewritable(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
 
     def rewrite(rows: DataFrame) -> DataFrame:
         versions.append(scratch_folder(spark, "version"))
-        rows = _written(rows, versions[-1])
+        rows = _written(rows, versions[-1], _PLAIN_PARQUET)
         while len(versions) > 1:
             versions.pop(0).remove()
         return rows
@@ -75,15 +100,9 @@ def rewritable(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
             folder.remove()
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action inside as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return changed_setting(spark, _SHUFFLE_CLEANUP_SETTING, True)
 
 
 @contextmanager
@@ -96,6 +115,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _written(rows: DataFrame, folder: Folder, file_format: FileFormat) -> DataFrame:
+    file_format.save(rows, folder.path)
+    return file_format.load(rows.sparkSession, rows.schema, [folder.path])

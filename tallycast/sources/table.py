@@ -151,8 +151,8 @@ class Table:
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.folder.spark.range(0).select(*nulls)
-        reader = self._format.reader(self.folder.spark).schema(schema)
-        return reader.load([str(self.folder / path) for path in paths])
+        folders = [str(self.folder / path) for path in paths]
+        return self._format.load(self.folder.spark, schema, folders)
 
     def _size(self, names: Iterable[str]) -> int:
         return sum((self.folder / name).size() for name in names)
@@ -181,7 +181,7 @@ class Table:
         target = self.folder / name
         retention.note_own(self.folder, name)
         if self._partition is None or not partitioned:
-            self._format.writer(rows).save(target.path)
+            self._format.save(rows, target.path)
             return {name: _UNPARTITIONED}
         writer = self._format.writer(rows.withColumn(_PARTITION, self._partition))
         writer.partitionBy(_PARTITION).save(target.path)
