@@ -9,15 +9,14 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.llm.archives import FIELDS_MIME, MAX_LINE_BYTES, parse_files, split_http
+from tallycast.llm.file_sets import write_files
 from tallycast.llm.rows import look_up_skewed
-from tallycast.operators.concurrency import run_concurrently
-from tallycast.sources.filesystem import Folder
 from tallycast.sources.scratch import stored
-from tallycast.sources.workers import prepare_workers
 
 FILE_BYTES = 16 << 20
 COMPRESSION_LEVEL = 4
@@ -41,17 +40,24 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _INFO = b"software: tallycast\r\nformat: WARC File Format 1.1\r\n"
 
 
-def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+def write_warc(
+    records: DataFrame,
+    path: str,
+    file_bytes: int = FILE_BYTES,
+    file_system: FileSystem | None = None,
+) -> None:
     """Write records as ``.warc.gz`` files of about ``file_bytes`` into the new folder ``path``.
 
     The columns are those of ``HEADERS``, with ``mime``, ``http_headers`` and ``payload``. Null
     headers are left out, and a null payload is empty. Each file opens with a warcinfo record, and
-    each record is its own gzip member, so it can be read from its offset. Files pass through
-    Spark's commit protocol, so a task that is run again leaves no second copy. Repeated rows are
-    each written, other columns are ignored, and no rows give a folder without records.
+    each record is its own gzip member, so it can be read from its offset. Repeated rows are each
+    written, other columns are ignored, and no rows give a folder without records.
+
+    The files form a set with a manifest, and ``file_system`` is that of ``file_sets.write_files``.
+    List them with ``file_sets.read_files``, which leaves out what a lost or repeated task wrote.
     """
 
-    def pack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         members, size = [], 0
         for record in (record for batch in batches for record in batch.to_pylist()):
             if not members:
@@ -59,23 +65,13 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> N
             members.append(_member(record))
             size += len(members[-1])
             if size >= file_bytes:
-                yield _file_row(members)
+                yield b"".join(members)
                 members, size = [], 0
         if members:
-            yield _file_row(members)
+            yield b"".join(members)
 
-    spark = records.sparkSession
-    prepare_workers(spark)
     chosen = records.select(*HEADERS, "mime", "http_headers", "payload")
-    files = chosen.mapInArrow(pack_files, "content binary").select(F.col("content").cast("string"))
-    files.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\0")
-
-    folder = Folder(spark, path)
-
-    def name_as_warc(name: str) -> None:
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
-
-    run_concurrently(spark, name_as_warc, folder.names())
+    write_files(chosen, pack, path, ".warc.gz", file_system)
 
 
 def read_warc(files: DataFrame) -> DataFrame:
@@ -105,17 +101,6 @@ def with_revisited(records: DataFrame, value: Column, name: str) -> DataFrame:
     return look_up_skewed(records, key, originals, name, spread_by=F.col("record_id"))
 
 
-def _file_row(members: list[bytes]) -> pa.RecordBatch:
-    """A file as one line for the text writer, which passes bytes through and adds a zero byte.
-
-    A gzip member ends with its length, lowest byte first, and so in that zero unless it is huge.
-    """
-    content = b"".join(members)
-    if content[-1]:
-        content += gzip.compress(b"", mtime=0)
-    return pa.record_batch({"content": [content[:-1]]})
-
-
 def _info_record(first: dict) -> dict:
     return {
         "record_type": "warcinfo",
