@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.decontamination import drop_contaminated
-from tallycast.llm.jobs import DOCUMENT_COLUMNS, default_tokenizer, read_table
+from tallycast.llm.jobs import DOCUMENT_COLUMNS, default_tokenizer, read_table, table_path
+from tallycast.llm.layout import lay_out
 from tallycast.llm.line_dedup import remove_repeated_lines
 from tallycast.llm.near_dedup import drop_near_duplicates
 from tallycast.llm.quality_rules import keep_good_documents
 from tallycast.llm.rows import text_or_empty
+from tallycast.sources.filesystem import Folder
 from tallycast.sources.outputs import Outputs
+from tallycast.sources.scratch import freeing_tables, releasing_shuffles
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,8 +89,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored as Parquet and read back by the next."""
+    """Apply the stages to ``documents``. Each is stored as Parquet and read back by the next.
+
+    The texts are shuffled once, into buckets that every stage keeps. However many decisions a stage
+    makes, only they move. Its working tables are freed when it ends.
+    """
     outputs, docs = Outputs(spark, out_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = outputs.table(name).replace(stage(spark, docs, sf_dir))
+    n_bytes = Folder(spark, table_path(sf_dir, "documents")).size()
+    with freeing_tables() as free_working_tables:
+        docs, layout = lay_out(docs.select(*DOCUMENT_COLUMNS), n_bytes)
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = outputs.table(name, file_format=layout).replace(result)
+            free_working_tables()
     return docs

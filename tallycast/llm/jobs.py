@@ -38,9 +38,14 @@ BLOCKED_HOSTS = tuple(
 )
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def default_tokenizer(spark: SparkSession, rank_file: str | None = None) -> byte_bpe.Tokenizer:

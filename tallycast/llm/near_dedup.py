@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallycast.llm.arrays import Ragged
 from tallycast.llm.components import connected_components, merge_components
 from tallycast.llm.count_exchange import MAX_FAN_OUT
-from tallycast.llm.rows import identity, look_up_skewed, text_or_empty, unused_name, without
+from tallycast.llm.rows import among, identity, look_up_skewed, text_or_empty, unused_name, without
 from tallycast.llm.shingle_weights import BLOCK_BYTES, weigh_shingles
 from tallycast.llm.weighted_minhash import band_keys, draw_samples
 from tallycast.sources.scratch import releasing_shuffles, stored
@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) ->
     if repeated.isEmpty():
         return single
     key = unused_name(docs, "key")
-    rows = docs.withColumn(key, identity()).join(repeated.toDF(key), key, "left_semi")
+    rows = among(docs, identity(), repeated).withColumn(key, identity())
     return single.union(rows.dropDuplicates([key]).drop(key))
 
 

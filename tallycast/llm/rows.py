@@ -38,20 +38,17 @@ def long_array(values) -> Column:
     return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<bigint>")
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the ``value`` that the table holds under each row's ``key``, or null.
-
-    This is for keys that few rows share.
-    """
+def look_up(rows: DataFrame, doc: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the ``value`` whose ``key`` is a row's :func:`identity` ``doc``, or null."""
     key_name = unused_name(rows, f"{name}_key")
-    values = _measured(table.select(F.col("key").alias(key_name), F.col("value").alias(name)))
-    return rows.withColumn(key_name, key).join(values, key_name, "left").drop(key_name)
+    values = table.select(F.col("key").alias(key_name), F.col("value").alias(name))
+    return _join_decisions(rows, doc, values, "left").drop(key_name)
 
 
 def look_up_skewed(
     rows: DataFrame, key: Column, table: DataFrame, name: str, spread_by: Column
 ) -> DataFrame:
-    """``look_up`` for keys of which one may hold most rows; the table counts them in ``n_rows``.
+    """``look_up`` for any keys, of which one may hold most rows; ``table.n_rows`` counts them.
 
     Hot keys are answered by a broadcast of fewer than ``MAX_HOT_KEYS`` rows, and their rows are
     scattered by ``spread_by`` in the shuffle that answers all other keys. The table is read three
@@ -72,18 +69,34 @@ def look_up_skewed(
     )
 
 
-def without(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in the only column of ``keys``."""
-    key_name = unused_name(rows, "key")
-    return rows.join(_measured(keys.toDF(key_name)), key == F.col(key_name), "left_anti")
+def without(rows: DataFrame, doc: Column, listed: DataFrame) -> DataFrame:
+    """The rows whose :func:`identity` ``doc`` is not in the only column of ``listed``."""
+    return _join_decisions(rows, doc, listed.toDF(unused_name(rows, "key")), "left_anti")
+
 
+def among(rows: DataFrame, doc: Column, listed: DataFrame) -> DataFrame:
+    """The rows whose :func:`identity` ``doc`` is in the only column of ``listed``."""
+    return _join_decisions(rows, doc, listed.toDF(unused_name(rows, "key")), "left_semi")
 
-def _measured(table: DataFrame) -> DataFrame:
-    """The table as stored: to be broadcast if it is measured to fit, or else to be shuffled.
 
-    Spark's own threshold ignores the other side, and would move all texts for a few decisions.
+def _join_decisions(rows: DataFrame, doc: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """Join on the decisions' first column: by broadcast if they are measured to fit, or by shuffle.
+
+    Spark's own threshold ignores the other side, and would move all texts for a few decisions. The
+    shuffle matches the bare ``doc_id``, so rows that lie in buckets of it stay where they are. Null
+    ids do not match that way, and get a join of their own.
     """
-    table = stored(table)
-    row_size = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_size)).first()[0] or 0
-    return table.hint("broadcast" if size <= broadcast_limit(table.sparkSession) else "merge")
+    decisions, decided = stored(decisions), F.col(decisions.columns[0])
+    row_size = F.octet_length(F.to_json(F.struct(*decisions.columns))) + _ROW_OVERHEAD_BYTES
+    size, n_without_id = decisions.agg(F.sum(row_size), F.count_if(decided.doc_id.isNull())).first()
+    if (size or 0) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(decisions), doc == decided, how)
+
+    def merged(rows: DataFrame, decisions: DataFrame, *fields: str) -> DataFrame:
+        return rows.join(decisions.hint("merge"), [doc[x] == decided[x] for x in fields], how)
+
+    if not n_without_id:
+        return merged(rows, decisions, "doc_id", "content")
+    return merged(rows.where(doc.doc_id.isNotNull()), decisions, "doc_id", "content").union(
+        merged(rows.where(doc.doc_id.isNull()), decisions.where(decided.doc_id.isNull()), "content")
+    )

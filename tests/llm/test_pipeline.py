@@ -2,17 +2,37 @@
 
 import collections
 import hashlib
+import re
 
 import pytest
 
 import corpus_pipeline
 from tallycast.llm.jobs import DOCUMENT_COLUMNS
+from tallycast.sources.buckets import BucketedParquet
 from tallycast.sources.outputs import Outputs
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, reworded
 
 
-def test_each_stage_removes_what_it_is_for(spark, tmp_path, out_dir):
+@pytest.fixture
+def saved_plans(monkeypatch, plan_of):
+    """The plan of everything that is saved in buckets, under the settings of that write."""
+    plans, writer = [], BucketedParquet.writer
+
+    def recording(layout, rows):
+        plans.append(plan_of(rows))
+        return writer(layout, rows)
+
+    monkeypatch.setattr(BucketedParquet, "writer", recording)
+    return plans
+
+
+@pytest.mark.parametrize("decisions_fit", [True, False])
+def test_each_stage_removes_what_it_is_for(
+    spark, tmp_path, out_dir, request, saved_plans, decisions_fit
+):
+    if not decisions_fit:
+        request.getfixturevalue("no_broadcasts")
     item, footer, one_line = prose(900, 40, 40), prose(901, 36), prose(902, 300, 300)
     clean = [(n, prose(n)) for n in range(60)] + [(60, f"{prose(60)}\n{footer}"), (61, one_line)]
     planted = [
@@ -38,6 +58,11 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, out_dir):
     assert rows_of(kept, "doc_id", "text", "n_chars") == expected
     assert rows_of(tokens, "doc_id", "round_trip_ok") == [(row[0], True) for row in expected]
 
+    # The texts are dealt once. After that, a stage shuffles its decisions at most.
+    shuffles = [re.findall(r"Exchange hashpartitioning\((\w+)#", plan) for plan in saved_plans]
+    of_stages = [[]] * 4 if decisions_fit else [["key"], ["cuts_key"], ["key"], ["key"]]
+    assert shuffles == [["doc_id"], *of_stages, []]
+
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name):
