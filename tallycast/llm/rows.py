@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.llm.row_bits import PlacedRows
 from tallycast.operators.lookups import broadcast_limit
 from tallycast.sources.scratch import stored
 
@@ -82,15 +83,19 @@ def among(rows: DataFrame, doc: Column, listed: DataFrame) -> DataFrame:
 def _join_decisions(rows: DataFrame, doc: Column, decisions: DataFrame, how: str) -> DataFrame:
     """Join on the decisions' first column: by broadcast if they are measured to fit, or by shuffle.
 
-    Spark's own threshold ignores the other side, and would move all texts for a few decisions. The
-    shuffle matches the bare ``doc_id``, so rows that lie in buckets of it stay where they are. Null
-    ids do not match that way, and get a join of their own.
+    Spark's own threshold ignores the other side, and would move all texts for a few decisions. A
+    filter on a Parquet scan gets a second chance to fit, as one bit a row. The shuffle matches the
+    bare ``doc_id``, so rows that lie in buckets of it stay where they are. Null ids do not match
+    that way, and get a join of their own.
     """
     decisions, decided = stored(decisions), F.col(decisions.columns[0])
     row_size = F.octet_length(F.to_json(F.struct(*decisions.columns))) + _ROW_OVERHEAD_BYTES
     size, n_without_id = decisions.agg(F.sum(row_size), F.count_if(decided.doc_id.isNull())).first()
-    if (size or 0) <= broadcast_limit(rows.sparkSession):
+    limit = broadcast_limit(rows.sparkSession)
+    if (size or 0) <= limit:
         return rows.join(F.broadcast(decisions), doc == decided, how)
+    if how != "left" and (placed := PlacedRows.of(rows, limit)):
+        return placed.filtered(doc, decisions, how)
 
     def merged(rows: DataFrame, decisions: DataFrame, *fields: str) -> DataFrame:
         return rows.join(decisions.hint("merge"), [doc[x] == decided[x] for x in fields], how)
