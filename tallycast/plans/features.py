@@ -30,7 +30,7 @@ from tallycast.plans.steps import (
     load_training_rows,
     store_features,
 )
-from tallycast.sources.formats import LOSSLESS_CSV
+from tallycast.sources.formats import GZIPPED_CSV
 from tallycast.sources.inputs import Inputs
 from tallycast.sources.outputs import Outputs
 
@@ -101,13 +101,13 @@ def build_features_by_province(
 def reload_feature_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, exports: int = 2
 ) -> DataFrame:
-    """Hand the feature tables over as CSV, and return what the receiving job reads.
+    """Hand the feature tables over as gzipped CSV, and return what the receiving job reads.
 
     By default they are exported twice, as on two days, so that the result also shows whether an
     export replaces the one before it.
     """
     histories = load_histories(Inputs(spark, data_dir))
-    table = Outputs(spark, out_dir).per_metric("feature_files", LOSSLESS_CSV)
+    table = Outputs(spark, out_dir).per_metric("feature_files", GZIPPED_CSV)
     for _ in range(exports):
         store_features(table, histories)
     features = table.read()

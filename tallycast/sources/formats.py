@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -71,3 +71,13 @@ LOSSLESS_CSV = FileFormat(
     },
     write_options={**_CSV_DIALECT, "lineSep": "\n"},
 )
+
+# The same in gzip files. Records that may span lines are read a file at a time in any case.
+GZIPPED_CSV = replace(
+    LOSSLESS_CSV,
+    write_options={
+        **LOSSLESS_CSV.write_options,
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+    },
+)
