@@ -49,6 +49,7 @@ _CSV_DIALECT = {
 }
 
 PARQUET = _Parquet("parquet")
+COMPACT_PARQUET = _Parquet("parquet", write_options={"compression": "zstd"})
 JSON_LINES = FileFormat("json", read_options={"mode": "FAILFAST"})
 TEXT = FileFormat("text")
 

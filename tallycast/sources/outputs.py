@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.sources.filesystem import Folder
-from tallycast.sources.formats import PARQUET, FileFormat
+from tallycast.sources.formats import COMPACT_PARQUET, PARQUET, FileFormat
 from tallycast.sources.journal import Journal
 from tallycast.sources.registry import ModelRegistry
 from tallycast.sources.scratch import scratch_folder
@@ -29,13 +29,13 @@ class Outputs:
         """The table of that name."""
         return Table(self.folder / name, partition_by, file_format)
 
-    def per_metric(self, name: str, file_format: FileFormat = PARQUET) -> Table:
+    def per_metric(self, name: str, file_format: FileFormat = COMPACT_PARQUET) -> Table:
         """A table with one folder per metric, so that one metric is read without the others."""
         return self.table(name, F.col("metric"), file_format)
 
     def per_month(self, name: str) -> Table:
         """A table with one folder per month, so that some months are read without the others."""
-        return self.table(name, F.trunc("date", "month"))
+        return self.table(name, F.trunc("date", "month"), COMPACT_PARQUET)
 
     def features(self) -> Table:
         """The feature tables that training and the country forecast read."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.session import changed_setting
 from tallycast.sources import retention
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import PARQUET, FileFormat
@@ -28,6 +29,9 @@ Stamp = str | int | dict | None
 _DATA_PREFIX = "data-"
 _PARTITION = "part"
 _UNPARTITIONED = ""
+# With a file open per partition, a task need not sort, and spill, its rows before it writes them.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 24
 
 
 class Table:
@@ -184,7 +188,8 @@ class Table:
             self._format.save(rows, target.path)
             return {name: _UNPARTITIONED}
         writer = self._format.writer(rows.withColumn(_PARTITION, self._partition))
-        writer.partitionBy(_PARTITION).save(target.path)
+        with changed_setting(rows.sparkSession, _OPEN_FILES_SETTING, _MAX_OPEN_FILES):
+            writer.partitionBy(_PARTITION).save(target.path)
         return {f"{name}/{child}": child.partition("=")[2] for child in target.names()}
 
 

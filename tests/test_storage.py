@@ -3,7 +3,9 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallycast.sources.filesystem import Folder
@@ -39,6 +41,21 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert len(table.unused_paths()) == 1
 
 
+def test_metrics_are_written_side_by_side_into_compact_files(spark, outputs, monkeypatch):
+    name, save, limits = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def watched_save(writer, path):
+        limits.append(int(spark.conf.get(name)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    rows = spark.range(0, 30, 1, 1).withColumn("metric", F.col("id") % 3)
+    assert rows_of(outputs.per_metric("numbers").replace(rows)) == rows_of(rows)
+    assert limits[0] > 3 and spark.conf.get(name) == "0"
+    files = map(pq.read_metadata, Path(outputs.folder.path).rglob("part-*"))
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 3
+
+
 def test_a_failed_write_leaves_the_old_contents(spark, table):
     table.replace(spark.range(2), stamp="old")
     failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
