@@ -20,13 +20,15 @@ SPLIT_SEED = 231451
 ROLLING_DAYS = (7, 14, 28)
 
 
-def coded_histories(reports: DataFrame, countries: DataFrame, grain: Grain) -> DataFrame:
+def coded_histories(
+    reports: DataFrame, countries: DataFrame, grain: Grain, is_summed: bool = False
+) -> DataFrame:
     """Each series' history with its country's facts and codes.
 
     The codes depend on which countries have a history, so the histories are computed once and
     read twice. The join then touches one row per series instead of one per day.
     """
-    histories = materialize(series_histories(reports, grain))
+    histories = materialize(series_histories(reports, grain, is_summed))
     return with_codes(histories, country_codes(count_days(histories), countries))
 
 

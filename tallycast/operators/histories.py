@@ -16,8 +16,11 @@ from tallycast.operators.totals import Grain, totals_at_grain
 ARRAYS = ("dates", "values")
 
 
-def series_histories(reports: DataFrame, grain: Grain) -> DataFrame:
-    """One row per series that has a positive day. Missing days are not filled in."""
+def series_histories(reports: DataFrame, grain: Grain, is_summed: bool = False) -> DataFrame:
+    """One row per series that has a positive day. Missing days are not filled in.
+
+    ``is_summed`` promises one report per province and day, which saves a shuffle.
+    """
 
     def positive_days(metric: str) -> Column:
         day = F.struct("date", F.col(metric).alias("value"))
@@ -28,7 +31,7 @@ def series_histories(reports: DataFrame, grain: Grain) -> DataFrame:
     # Partial lists would be no smaller than their rows, so the totals are moved as they are.
     # Spark sorts to build lists, and sorts much faster when a number leads the key.
     return (
-        totals_at_grain(reports, grain)
+        totals_at_grain(reports, grain, is_summed)
         .repartition(*finest_place)
         .groupBy(F.xxhash64(*PLACE), *PLACE)
         .agg(F.array(*map(positive_days, grain)).alias("series"))

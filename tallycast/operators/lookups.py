@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.sources.key_filter import screen
 from tallycast.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.tallycast.maxBroadcastBytes"
@@ -62,6 +63,12 @@ class Lookup:
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
+    def keep(self, facts: DataFrame) -> DataFrame:
+        """A semi join that shuffles little more than the matching facts, if it has to shuffle."""
+        if not self.is_small:
+            facts, _ = screen(facts, self.rows, self.key)
+        return self.join(facts, "left_semi")
+
 
 def join_hot_keys(
     facts: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]

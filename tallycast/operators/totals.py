@@ -19,17 +19,25 @@ PROVINCE_GRAIN: Grain = dict.fromkeys(METRICS, PER_PROVINCE)
 MIXED_GRAIN: Grain = {"confirmed": PER_PROVINCE, "deaths": PER_COUNTRY, "recovered": PER_COUNTRY}
 
 
+def by_place(grain: Grain) -> dict[tuple[str, ...], Grain]:
+    """For each kind of place in a grain, the metrics that are summed over it."""
+    return {place: {m: p for m, p in grain.items() if p == place} for place in grain.values()}
+
+
 def daily_totals(reports: DataFrame, place: Sequence[str]) -> DataFrame:
     """The sum of each count, and ``n_reports``, per place and day. Also works on a stream."""
     return reports.groupBy(*place, "date").agg(*_sums(METRICS), F.count("*").alias("n_reports"))
 
 
-def totals_at_grain(reports: DataFrame, grain: Grain) -> DataFrame:
+def totals_at_grain(reports: DataFrame, grain: Grain, is_summed: bool = False) -> DataFrame:
     """Daily totals with one column per metric, null in the rows of another grain than its own.
 
     Rows for a whole country have the province ``all``. All grains share one scan and one shuffle.
+    With ``is_summed``, the reports are one per province and day, so only countries need a shuffle.
     """
     places = set(grain.values())
+    if places == {PER_PROVINCE} and is_summed:
+        return reports.select(*PLACE_DAY, *grain)
     if places == {PER_PROVINCE}:
         return reports.groupBy(*PLACE_DAY).agg(*_sums(grain))
     if places == {PER_COUNTRY}:
@@ -37,6 +45,9 @@ def totals_at_grain(reports: DataFrame, grain: Grain) -> DataFrame:
         return totals.withColumn("province", F.lit(WHOLE_COUNTRY))
     if places != {PER_PROVINCE, PER_COUNTRY}:
         raise ValueError(f"a metric is summed per province or per country, not as in {grain}")
+    if is_summed:
+        one, other = (totals_at_grain(reports, part, True) for part in by_place(grain).values())
+        return one.unionByName(other, allowMissingColumns=True)
 
     totals = reports.groupingSets([PLACE_DAY, ("country", "date")], *PLACE_DAY).agg(*_sums(grain))
     is_at = {PER_PROVINCE: F.col("province").isNotNull(), PER_COUNTRY: F.col("province").isNull()}

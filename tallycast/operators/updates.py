@@ -4,24 +4,53 @@ Every merge here gives the same table when it is repeated, so a retried job or b
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import CODES, METRICS, PLACE_DAY, SERIES
+from tallycast.columns import CODES, METRICS, PLACE_DAY, SERIES, SERIES_DAY
 from tallycast.operators.cleaning import unkeyed_reports
 from tallycast.operators.concurrency import union_all
 from tallycast.operators.features import feature_rows
 from tallycast.operators.histories import series_histories
 from tallycast.operators.labels import CODE_KEY, count_days, country_codes, with_codes
 from tallycast.operators.lookups import Lookup
-from tallycast.operators.totals import PROVINCE_GRAIN, Grain, as_series_rows, totals_at_grain
-from tallycast.sources.scratch import materialize
-from tallycast.sources.table import Table
+from tallycast.operators.totals import (
+    PROVINCE_GRAIN,
+    Grain,
+    as_series_rows,
+    by_place,
+    totals_at_grain,
+)
+from tallycast.sources.scratch import materialize, stored
+from tallycast.sources.table import Stamp, Table
 
 # Of two versions of a place and day, the greater in these columns wins. Null is the least.
 VERSION = ("last_update", "update_id")
 TOTALS_COLUMNS = (*PLACE_DAY, *METRICS, "update_id")
+# Beyond this share of a table, finding and storing single rows costs more than writing all anew.
+MAX_DELTA_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class FeatureChanges:
+    """What updates do to a feature table, in two forms of which only one gets computed."""
+
+    # The rows to add (``sign`` 1) and to remove (-1).
+    net: DataFrame
+    # The table's rows after these inserts, updates and deletes.
+    outcome: DataFrame
+    # The share of those rows that lie in a rebuilt or renumbered series.
+    share: float
+
+    def apply(self, table: Table, stamp: Stamp) -> None:
+        """Commit the changes: as a delta, or in new files if they reach most of the table."""
+        if self.share > MAX_DELTA_SHARE:
+            table.replace(self.outcome, stamp)
+        else:
+            net = stored(self.net)
+            table.merge(net.where("sign > 0"), SERIES_DAY, net, stamp)
 
 
 def starting_totals(reports: DataFrame) -> DataFrame:
@@ -93,32 +122,42 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def feature_changes(
     features: DataFrame, totals: DataFrame, changes: DataFrame, countries: DataFrame, grain: Grain
-) -> DataFrame:
-    """The feature rows to add (``sign`` 1) and to remove (-1) after ``changes`` to ``totals``.
+) -> FeatureChanges:
+    """How the feature rows change after ``changes`` to ``totals``, the sums per province and day.
 
     Only the series that a change falls in are rebuilt. Other rows are affected only if a new or
     vanished label has renumbered their country or region.
     """
     touched = Lookup.of_keys(as_series_rows(changes, grain), SERIES)
-    untouched = touched.join(features, "left_anti")
+    series = features.groupBy(*SERIES, *CODES).agg(F.count("*").alias("n_rows"))
+    untouched = materialize(touched.join(series, "left_anti"))
     rebuilt = materialize(_touched_histories(totals, changes, grain))
 
-    old_codes = materialize(untouched.groupBy(*CODE_KEY, *CODES).agg(F.count("*").alias("n_rows")))
-    counts = old_codes.drop(*CODES).union(count_days(rebuilt))
+    counts = untouched.select(*CODE_KEY, "n_rows").union(count_days(rebuilt))
     codes = country_codes(counts.groupBy(*CODE_KEY).agg(F.sum("n_rows").alias("n_rows")), countries)
-    moved = Lookup.of_keys(old_codes.join(codes.rows, [*CODE_KEY, *CODES], "left_anti"), CODE_KEY)
+    moved = materialize(untouched.join(codes.rows, [*CODE_KEY, *CODES], "left_anti"))
+    n_all, n_untouched, n_moved = (
+        rows.agg(F.sum("n_rows")).first()[0] or 0 for rows in (codes.rows, untouched, moved)
+    )
+
+    def recoded(rows: DataFrame) -> DataFrame:
+        return with_codes(rows.drop(*set(codes.rows.columns) - set(CODE_KEY)), codes)
 
-    old, new = [touched.join(features, "left_semi")], [feature_rows(with_codes(rebuilt, codes))]
-    if not moved.rows.isEmpty():
-        old.append(moved.join(untouched, "left_semi", spread_by=["province"]))
-        new.append(with_codes(old[-1].drop(*set(codes.rows.columns) - set(CODE_KEY)), codes))
+    fresh = feature_rows(with_codes(rebuilt, codes))
+    old, new = [touched.keep(features)], [fresh]
+    if n_moved:
+        old.append(Lookup.of_keys(moved, SERIES).keep(features))
+        new.append(recoded(old[-1]))
     signed = (
         rows.select(*features.columns, F.lit(sign).alias("sign"))
         for sign, parts in ((-1, old), (1, new))
         for rows in parts
     )
     net = union_all(signed).groupBy(*features.columns).agg(F.sum("sign").alias("sign"))
-    return net.where("sign != 0")
+    kept = recoded(Lookup.of_keys(untouched, SERIES).keep(features))
+    outcome = union_all(rows.select(*features.columns) for rows in (kept, fresh))
+    share = 1 - (n_untouched - n_moved) / max(n_all, 1)
+    return FeatureChanges(net.where("sign != 0"), outcome, share)
 
 
 def _earlier_winners(totals: DataFrame, winners: Lookup) -> DataFrame:
@@ -127,9 +166,9 @@ def _earlier_winners(totals: DataFrame, winners: Lookup) -> DataFrame:
 
 def _touched_histories(totals: DataFrame, changes: DataFrame, grain: Grain) -> DataFrame:
     parts = []
-    for place in dict.fromkeys(grain.values()):
+    for place, part in by_place(grain).items():
         # A country has rows without bound, a province at most one per day.
         spread_by = () if "province" in place else ("province",)
         touched = Lookup.of_keys(changes, place).join(totals, "left_semi", spread_by)
-        parts.append(series_histories(touched, {m: p for m, p in grain.items() if p == place}))
+        parts.append(series_histories(touched, part, is_summed=True))
     return union_all(parts)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.columns import FEATURE_COLUMNS, METRICS, SERIES_DAY
+from tallycast.columns import FEATURE_COLUMNS, METRICS
 from tallycast.operators.cleaning import keyed_reports
 from tallycast.operators.countries import country_list, keep_listed
 from tallycast.operators.features import coded_histories, feature_rows, trainable
@@ -147,10 +147,10 @@ def open_features(inputs: Inputs, outputs: Outputs) -> Table:
     same_inputs = isinstance(have, dict) and have["inputs"] == due["inputs"]
     if same_inputs and have["revision"] < due["revision"]:
         since = stored(rows.where(F.col("revision") > have["revision"]))
-        changes = stored(feature_changes(features.read(), rows, since, countries, MIXED_GRAIN))
-        features.merge(changes.where("sign > 0"), SERIES_DAY, changes, due)
+        feature_changes(features.read(), rows, since, countries, MIXED_GRAIN).apply(features, due)
     else:
-        store_features(features, coded_histories(rows, countries, MIXED_GRAIN), due)
+        histories = coded_histories(rows, countries, MIXED_GRAIN, is_summed=totals is not None)
+        store_features(features, histories, due)
     return features
 
 

@@ -20,6 +20,7 @@ from tallycast.sources import retention
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import PARQUET, FileFormat
 from tallycast.sources.journal import Journal
+from tallycast.sources.key_filter import is_broadcast_anyway, screen
 
 MAX_DELTAS = 6
 MAX_APPENDS = 16
@@ -131,6 +132,10 @@ class Table:
         deltas = entry.get("deltas", [])
         layers = [load(entry["parts"]), *(load(delta["rows"]) for delta in deltas)]
         rows = layers.pop()
+        key_writes = _writes(path for delta in deltas for path in delta["keys"])
+        if key_writes and not is_broadcast_anyway(self.folder.spark, self._size(key_writes)):
+            layers[0], unchanged = screen(layers[0], self._keys(entry, deltas), entry["key"])
+            rows = rows.unionByName(unchanged)
         for number, layer in enumerate(layers):
             outlasting = layer.join(self._keys(entry, deltas[number:]), entry["key"], "left_anti")
             rows = rows.unionByName(outlasting)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.sources.filesystem import Folder
 from tallycast.sources.formats import JSON_LINES, LOSSLESS_CSV, PARQUET
 from tallycast.sources.journal import Journal
+from tallycast.sources.key_filter import screen
 from tallycast.sources.outputs import Outputs
 from tallycast.sources.retention import RETENTION_SETTING
 from tallycast.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_root
@@ -77,6 +78,22 @@ def test_a_merge_adds_and_removes_rows_without_touching_stored_files(spark, tabl
     assert (ids(table), table.read().dtypes, table.paths()) == ([], [("id", "bigint")], [])
 
 
+def test_a_screen_passes_every_match_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr("tallycast.sources.key_filter.MAX_WORDS", 16)
+    keys = spark.range(200).selectExpr("CAST(id AS int) AS id")
+    passed, others = map(rows_of, screen(spark.range(5_000), keys, ["id"]))
+    assert passed[:200] == rows_of(keys) and 200 < len(passed) < 1_000
+    assert sorted(passed + others) == rows_of(spark.range(5_000))
+
+
+def test_deltas_too_large_to_broadcast_apply_exactly(spark, table, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("tallycast.sources.key_filter.MAX_WORDS", 2)
+    table.replace(spark.range(500))
+    table.merge(spark.range(10), ["id"], replaced=spark.range(50))
+    table.merge(spark.range(0), ["id"], replaced=spark.range(5, 60))
+    assert ids(table) == [*range(5), *range(60, 500)]
+
+
 @pytest.mark.parametrize("n_stored", [10, 50_000], ids=["into the table", "into one delta"])
 def test_many_merges_are_folded(spark, out_dir, monkeypatch, setting, n_stored):
     monkeypatch.setattr("tallycast.sources.table.MAX_DELTAS", 2)

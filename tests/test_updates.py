@@ -88,6 +88,21 @@ def test_a_refresh_moves_later_lags_and_renumbers_untouched_rows(spark, tables,
     assert_same_rows(updates.refresh_features(spark, folder, out_dir), refreshed)
 
 
+def test_a_refresh_of_most_series_stores_each_row_once(spark, tables, outputs, out_dir):
+    folder = tables(observation_updates=CORRECTIONS)
+    table = open_features(Inputs(spark, folder), outputs)
+    before = stored_row_count(table.folder)
+    n_rows = updates.refresh_features(spark, folder, out_dir).count()
+    assert stored_row_count(table.folder) - before == n_rows
+    assert sum(map(stored_row_count, table.paths())) == n_rows
+
+
+def test_a_delta_renumbers_untouched_rows_too(spark, tables, monkeypatch):
+    monkeypatch.setattr("tallycast.operators.updates.MAX_DELTA_SHARE", 1)
+    folder = tables(observation_updates=CORRECTIONS)
+    assert_same_rows(updates.refresh_features(spark, folder), run_sql(REFRESH_FEATURES_SQL, folder))
+
+
 def test_a_refresh_keeps_what_earlier_feeds_changed(spark, tables, out_dir):
     updates.refresh_features(spark, tables(observation_updates=CORRECTIONS), out_dir)
     refreshed = updates.refresh_features(spark, tables(observation_updates=FEBRUARY), out_dir)
