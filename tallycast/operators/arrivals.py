@@ -18,6 +18,7 @@ from tallycast.operators.scoring import Layout, Models
 from tallycast.operators.seeds import latest_seeds
 from tallycast.operators.temporal_joins import as_of_join
 from tallycast.operators.updates import VERSION
+from tallycast.sources.key_filter import screen
 from tallycast.sources.scratch import stored
 
 # What is kept of a day's versions besides the final one: the first arrival, the highest counts.
@@ -32,9 +33,11 @@ def seeds_on_arrival(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
     before the delivery's own; without any, its ``seed_date`` is null.
     """
     deliveries = stored(deliveries.select(*PLACE_DAY, *METRICS, *VERSION, "received_at"))
-    totals = Lookup.of_keys(deliveries, PLACE).join(totals, "left_semi")
-    versions = deliveries.unionByName(totals.select(*PLACE_DAY, *METRICS), allowMissingColumns=True)
-    asking = stored(join_hot_keys(deliveries, _days_in_reach(versions), PLACE_DAY, ["update_id"]))
+    totals, _ = screen(totals.select(*PLACE_DAY, *METRICS), deliveries, PLACE)
+    contested, quiet = screen(totals, deliveries, PLACE_DAY)
+    versions = deliveries.unionByName(contested, allowMissingColumns=True)
+    in_reach = _days_in_reach(versions, quiet)
+    asking = stored(join_hot_keys(deliveries, in_reach, PLACE_DAY, ["update_id"]))
 
     def is_settled(day: Column) -> Column:
         return _is_settled(day, F.col("received_at"))
@@ -91,11 +94,12 @@ def _is_settled(day: Column, time: Column) -> Column:
     return F.coalesce(day["version"]["received_at"] < time, F.lit(True))
 
 
-def _days_in_reach(versions: DataFrame) -> DataFrame:
+def _days_in_reach(versions: DataFrame, quiet: DataFrame) -> DataFrame:
     """Per place and day with deliveries: the earlier ``days`` that their seeds can draw on.
 
     A place's days are packed after its versions are reduced, so the calendar bounds them. Of the
-    history before its first delivery, no later day needs more than that one does.
+    history before its first delivery, no later day needs more than that one does. ``quiet`` holds
+    totals of days without another version, which need no reducing and move as bare counts.
     """
     days = F.col("days")
     n_history = F.array_position(F.transform(days, _has_deliveries), True).cast("int") - 1
@@ -108,16 +112,26 @@ def _days_in_reach(versions: DataFrame) -> DataFrame:
         entry = F.struct(own["date"].alias("date"), needed.alias("days"))
         return F.when(_has_deliveries(own), entry)
 
+    reduced = versions.groupBy(F.xxhash64(*PLACE_DAY), *PLACE_DAY).agg(
+        F.max(_version()).alias("version"),
+        F.min("received_at").alias("first_arrival"),
+        F.struct(*(F.max(metric).alias(metric) for metric in METRICS)).alias("peak"),
+    )
+    types = dict(versions.dtypes)
+    day = F.struct(
+        "date",
+        F.coalesce("version", _version()).alias("version"),
+        "first_arrival",
+        F.coalesce("peak", F.struct(*METRICS)).alias("peak"),
+    )
     return (
-        versions.groupBy(F.xxhash64(*PLACE_DAY), *PLACE_DAY)
-        .agg(
-            F.max(_version()).alias("version"),
-            F.min("received_at").alias("first_arrival"),
-            F.struct(*(F.max(metric).alias(metric) for metric in METRICS)).alias("peak"),
-        )
+        reduced.select(*PLACE_DAY, "version", *_SUMMARY)
+        .unionByName(quiet, allowMissingColumns=True)
         .repartition(*PLACE)
+        .withColumns({name: F.lit(None).cast(types[name]) for name in (*VERSION, "received_at")})
         .groupBy(F.xxhash64(*PLACE), *PLACE)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "version", *_SUMMARY))).alias("days"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .where(F.exists(days, _has_deliveries))
         .withColumn("days", evaluated_once(let(n_history, without_old_history)))
         .select(*PLACE, F.inline(F.array_compact(F.transform(days, reach))))
     )

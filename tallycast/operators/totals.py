@@ -59,19 +59,19 @@ def totals_at_grain(reports: DataFrame, grain: Grain, is_summed: bool = False) -
     )
 
 
-def series_totals(reports: DataFrame, grain: Grain) -> DataFrame:
+def series_totals(reports: DataFrame, grain: Grain, is_summed: bool = False) -> DataFrame:
     """One ``value`` per series and day, whatever its sign."""
     return (
-        totals_at_grain(reports, grain)
+        totals_at_grain(reports, grain, is_summed)
         .unpivot(list(PLACE_DAY), list(grain), "metric", "value")
         .where(F.col("value").isNotNull())
         .select(*SERIES_DAY, "value")
     )
 
 
-def positive_values(reports: DataFrame, grain: Grain) -> DataFrame:
+def positive_values(reports: DataFrame, grain: Grain, is_summed: bool = False) -> DataFrame:
     """The values that get modelled: days whose total, after summing, is above zero."""
-    return series_totals(reports, grain).where(F.col("value") > 0)
+    return series_totals(reports, grain, is_summed).where(F.col("value") > 0)
 
 
 def as_series_rows(rows: DataFrame, grain: Grain) -> DataFrame:

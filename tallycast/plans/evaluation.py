@@ -109,7 +109,7 @@ def score_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = stored(totals_at_grain(load_reports(inputs), PROVINCE_GRAIN))
     seeds = seeds_on_arrival(totals, keyed_reports(inputs.live_updates()))
     seeds = with_country_facts(seeds, countries, spread_by=["update_id"])
-    labels = report_dictionaries(totals, countries, PROVINCE_GRAIN)
+    labels = report_dictionaries(totals, countries, PROVINCE_GRAIN, is_summed=True)
     return with_forecast_error(with_stored_codes(seeds, labels, ["update_id"]), models).select(
         "update_id", *SERIES_DAY, "actual", "seed_date", "step", "forecast", "error"
     )

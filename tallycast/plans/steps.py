@@ -75,9 +75,12 @@ def load_dictionaries(inputs: Inputs) -> DataFrame:
     return report_dictionaries(load_reports(inputs), load_country_list(inputs), MIXED_GRAIN)
 
 
-def report_dictionaries(reports: DataFrame, countries: DataFrame, grain: Grain) -> DataFrame:
+def report_dictionaries(
+    reports: DataFrame, countries: DataFrame, grain: Grain, is_summed: bool = False
+) -> DataFrame:
     """The codes that feature tables of these reports would use, without building the tables."""
-    return dictionaries(country_codes(count_rows(positive_values(reports, grain)), countries).rows)
+    counts = count_rows(positive_values(reports, grain, is_summed))
+    return dictionaries(country_codes(counts, countries).rows)
 
 
 def load_models(inputs: Inputs) -> Models:

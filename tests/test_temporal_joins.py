@@ -115,3 +115,11 @@ def test_scores_equal_all_pairs_on_a_feed_of_corrections(spark, tables, no_broad
     ]
     folder = tables(observations=history, live_updates=live, model_trees=TELLTALE)
     assert_same_rows(score_reports_on_arrival(spark, folder), run_sql(ARRIVAL_SCORES_SQL, folder))
+
+
+def test_scores_stay_exact_when_the_filter_of_delivered_days_is_full(spark, tables, monkeypatch):
+    monkeypatch.setattr("tallycast.sources.key_filter.MAX_WORDS", 1)
+    days = [(f"1/{n}/20", str(place), "US", n, 0, 9) for place in range(90) for n in range(1, 9)]
+    live = [(n, f"1/{n % 9 + 3}/20", str(n % 40), "US", at(1), 9, 1, 0, at(n)) for n in range(60)]
+    folder = tables(observations=reports(*days), live_updates=live, model_trees=TELLTALE)
+    assert_same_rows(score_reports_on_arrival(spark, folder), run_sql(ARRIVAL_SCORES_SQL, folder))
